@@ -30,6 +30,10 @@ def is_missing(c: str | Column) -> Column:
 
 
 def any_missing(cols: Iterable[str | Column]) -> Column:
+    cols = list(cols)
+    if cols and all(isinstance(c, str) for c in cols):
+        names = ["`" + c.replace("`", "``") + "`" for c in cols]
+        return F.expr(" OR ".join(f"({n} IS NULL OR isnan({n}))" for n in names))
     cond = F.lit(False)
     for c in cols:
         cond = cond | is_missing(c)
@@ -59,18 +63,32 @@ def sigmoid(logit: str | Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-as_col(logit)))
 
 
+def _double(value: float) -> str:
+    """A Spark SQL double literal that parses back to exactly ``value``."""
+    return f"({float(value)!r}D)"
+
+
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def linear_logit(intercept: float, coefficients: Sequence[tuple[str, float]]) -> Column:
     """intercept + sum of value * feature, summed in the given order, as one
-    expression with literal coefficients (no join, no UDF)."""
-    expr = F.lit(float(intercept))
+    expression with literal coefficients (no join, no UDF).  It is written as
+    one SQL expression, which Spark parses once on the driver."""
+    text = _double(intercept)
     for name, value in coefficients:
-        expr = expr + F.lit(float(value)) * F.col(name)
-    return expr
+        text = f"({text} + {_double(value)} * {_name(name)})"
+    return F.expr(text)
 
 
 def guarded_logit(intercept: float, coefficients: Sequence[tuple[str, float]]) -> Column:
     """The linear logit, null when a feature it uses is null or NaN."""
-    used = [name for name, _ in coefficients]
-    return F.when(any_missing(used), F.lit(None).cast("double")).otherwise(
-        linear_logit(intercept, coefficients)
-    )
+    used = [_name(name) for name, _ in coefficients]
+    if not used:
+        return linear_logit(intercept, coefficients)
+    missing = " OR ".join(f"({c} IS NULL OR isnan({c}))" for c in used)
+    text = _double(intercept)
+    for name, value in coefficients:
+        text = f"({text} + {_double(value)} * {_name(name)})"
+    return F.expr(f"CASE WHEN {missing} THEN CAST(NULL AS DOUBLE) ELSE {text} END")

@@ -68,15 +68,16 @@ def ranked_curve(
 def with_rates(curve: DataFrame, label_col: str = "label") -> DataFrame:
     """recall, precision, fpr, ap_term, auc_term, change_recall on a ranked curve."""
     y = F.col(label_col)
-    recall = _div(F.col("tp"), F.col("_P"))
-    return (
-        curve.withColumn("recall", recall)
-        .withColumn("precision", _div(F.col("tp"), F.col("rank")))
-        .withColumn("fp", (F.col("rank") - F.col("tp")).cast("bigint"))
-        .withColumn("fpr", _div(F.col("rank") - F.col("tp"), F.col("_N")))
-        .withColumn("change_recall", _div(y, F.col("_P")))
-        .withColumn("ap_term", _div(F.col("tp") * y, F.col("rank") * F.col("_P")))
-        .withColumn("auc_term", _div(F.col("tp") * (F.lit(1) - y), F.col("_P") * F.col("_N")))
+    return curve.withColumns(
+        {
+            "recall": _div(F.col("tp"), F.col("_P")),
+            "precision": _div(F.col("tp"), F.col("rank")),
+            "fp": (F.col("rank") - F.col("tp")).cast("bigint"),
+            "fpr": _div(F.col("rank") - F.col("tp"), F.col("_N")),
+            "change_recall": _div(y, F.col("_P")),
+            "ap_term": _div(F.col("tp") * y, F.col("rank") * F.col("_P")),
+            "auc_term": _div(F.col("tp") * (F.lit(1) - y), F.col("_P") * F.col("_N")),
+        }
     )
 
 

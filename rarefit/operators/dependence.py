@@ -144,7 +144,7 @@ def linear_partial_dependence(
                 a, b, w = quantile_positions(n, p)
                 targets += [(j, a), (j, b)]
                 keys.append((j, p, w))
-        vals = kth_smallest(long, r_cols, targets)
+        vals = kth_smallest(long, r_cols, targets, [n] * len(explain))
         for idx, (j, p, w) in enumerate(keys):
             bounds[(j, p)] = (vals[2 * idx], vals[2 * idx + 1], w)
 
@@ -179,7 +179,7 @@ def pd_point(
     if approximate:
         lo, hi = scored.agg(F.percentile_approx("_p", [LOWER, UPPER], ACCURACY)).first()[0]
     else:
-        lo, hi = exact_quantiles(scored, F.col("_p"), [LOWER, UPPER])
+        lo, hi = exact_quantiles(scored, F.col("_p"), [LOWER, UPPER], n)
     return spark.createDataFrame(
         [(n, float(agg["m"]), float(lo), float(hi))], "rows bigint, mean_prob double, lower double, upper double"
     )

@@ -8,8 +8,7 @@ would not give standard errors.
 
 MLlib has no convergence flag and stops when no coefficient moves by more
 than ``tol``.  A fit counts as converged when it stopped before ``max_iter``
-with finite coefficients, a finite deviance and an invertible information
-matrix.  Separable classes drive coefficients to infinity, so they show up as
+with finite coefficients and an invertible information matrix.  Separable classes drive coefficients to infinity, so they show up as
 a fit that runs out of iterations.
 """
 
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
@@ -40,12 +39,26 @@ class LogisticFit:
     coefficients: list[float]
     std_errors: list[float] | None
     p_values: list[float] | None
-    deviance: float
-    null_deviance: float
-    rows: int
     iterations: int
     converged: bool
     weighted: bool
+    summary: object = field(default=None, repr=False)
+    _stats: dict = field(default_factory=dict, repr=False)
+
+    def _stat(self, name: str) -> float:
+        """Deviance-type statistics each cost a pass over the training rows,
+        so they are computed only when a report asks for them."""
+        if name not in self._stats:
+            self._stats[name] = math.nan if self.summary is None else float(getattr(self.summary, name))
+        return self._stats[name]
+
+    @property
+    def deviance(self) -> float:
+        return self._stat("deviance")
+
+    @property
+    def null_deviance(self) -> float:
+        return self._stat("nullDeviance")
 
     def terms(self) -> list[tuple[str, float]]:
         return [(INTERCEPT, self.intercept)] + list(zip(self.features, self.coefficients))
@@ -110,12 +123,9 @@ def fit_logistic(
             if require_convergence:
                 raise FitDidNotConverge(f"the solver failed: {exc}") from exc
             return LogisticFit(features, math.nan, [math.nan] * len(features), None, None,
-                               math.nan, math.nan, data.count(), max_iter, False, bool(weight_col))
+                               max_iter, False, bool(weight_col))
         summary = model.summary
         iterations = int(summary.numIterations)
-        rows = int(summary.residualDegreeOfFreedomNull) + 1
-        deviance = float(summary.deviance)
-        null_deviance = float(summary.nullDeviance)
         coefs = [float(c) for c in model.coefficients]
         intercept = float(model.intercept)
         try:
@@ -127,12 +137,10 @@ def fit_logistic(
             std_errors = p_values = None
     finally:
         data.unpersist()
-    finite = all(math.isfinite(v) for v in coefs + [intercept, deviance])
+    finite = all(math.isfinite(v) for v in coefs + [intercept])
     se_ok = std_errors is not None and all(math.isfinite(v) and v > 0 for v in std_errors)
     converged = iterations < max_iter and finite and se_ok
     if require_convergence and not converged:
-        raise FitDidNotConverge(
-            f"logistic fit did not converge after {iterations} iterations (deviance {deviance})"
-        )
-    return LogisticFit(features, intercept, coefs, std_errors, p_values, deviance, null_deviance,
-                       rows, iterations, converged, bool(weight_col))
+        raise FitDidNotConverge(f"logistic fit did not converge after {iterations} iterations")
+    return LogisticFit(features, intercept, coefs, std_errors, p_values, iterations, converged,
+                       bool(weight_col), summary)

@@ -37,8 +37,10 @@ def transactions(raw: DataFrame, id_col: str = "txn_id", label_source: str = "cl
     de-duplication is one hash aggregate on the id with a map-side partial
     step; later projections prune the columns it carries.
     """
-    df = lowercase_columns(raw)
-    return df.dropDuplicates([id_col]).withColumn("label", cast_label(F.col(label_source)))
+    df = lowercase_columns(raw).withColumn("label", cast_label(F.col(label_source)))
+    # The label is cast before de-duplicating: when later steps need only
+    # numbers, the string column is pruned and the aggregate can hash.
+    return df.dropDuplicates([id_col])
 
 
 def complete_rows(

@@ -164,10 +164,11 @@ def rank_rows(
         totals = work.groupBy(g, "_rank_bucket").agg(*aggs)
 
     w = Window.partitionBy(g, "_rank_bucket").orderBy("_rank_key", id_col)
-    work = work.withColumn("_rank_local", F.row_number().over(w))
+    local = {"_rank_local": F.row_number().over(w)}
     if running_col is not None:
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        work = work.withColumn("_run_local", F.sum(running_col).over(frame))
+        local["_run_local"] = F.sum(running_col).over(frame)
+    work = work.withColumns(local)
 
     if totals is not None:
         before = Window.partitionBy(g).orderBy("_rank_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -177,14 +178,16 @@ def rank_rows(
             offsets = offsets.withColumn("_off_run", F.coalesce(F.sum("_b_run").over(before), F.lit(0)))
             keep.append("_off_run")
         work = work.join(F.broadcast(offsets.select(*keep)), [g, "_rank_bucket"])
-        work = work.withColumn(rank_name, (F.col("_rank_local") + F.col("_off_rows")).cast("bigint"))
+        final = {rank_name: (F.col("_rank_local") + F.col("_off_rows")).cast("bigint")}
         if running_col is not None:
-            work = work.withColumn(running_name, F.col("_run_local") + F.col("_off_run"))
+            final[running_name] = F.col("_run_local") + F.col("_off_run")
+        work = work.withColumns(final)
         drop = ["_off_rows", "_off_run"]
     else:
-        work = work.withColumn(rank_name, F.col("_rank_local").cast("bigint"))
+        final = {rank_name: F.col("_rank_local").cast("bigint")}
         if running_col is not None:
-            work = work.withColumn(running_name, F.col("_run_local"))
+            final[running_name] = F.col("_run_local")
+        work = work.withColumns(final)
         drop = []
     drop += ["_rank_key", "_rank_bucket", "_rank_local", "_run_local"]
     if not grouped:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.columns import draw_hash
 from rarefit.operators.ranking import rank_rows
-from rarefit.operators.selection import kth_smallest
+from rarefit.operators.selection import kth_smallest_pair
 
 
 def class_totals(rows: DataFrame, label: str = "label") -> tuple[int, int]:
@@ -55,7 +55,7 @@ def sample_with_replacement(
 
 
 def smallest_by_hash(
-    rows: DataFrame, m: int, seed: str = "under", id_col: str = "txn_id"
+    rows: DataFrame, m: int, seed: str = "under", id_col: str = "txn_id", size: int | None = None
 ) -> DataFrame:
     """The ``m`` rows with the smallest ``(H(seed, id), id)``, with the hash
     as ``draw_hash``.  Exact selection finds the cut-off pair; the rows are
@@ -63,16 +63,13 @@ def smallest_by_hash(
     hashed = rows.withColumn("draw_hash", draw_hash(seed, F.col(id_col)))
     if m <= 0:
         return hashed.limit(0)
-    total = hashed.count()
+    total = hashed.count() if size is None else size
     if m >= total:
         return hashed
-    h = F.col("draw_hash").cast("double")
-    cut_hash = int(kth_smallest(hashed, [h], [(0, m)])[0])
-    below = hashed.filter(F.col("draw_hash") < F.lit(cut_hash)).count()
-    tied = hashed.filter(F.col("draw_hash") == F.lit(cut_hash))
-    need = m - below
-    cut_id = int(kth_smallest(tied, [F.col(id_col).cast("double")], [(0, need)])[0])
-    keep = (F.col("draw_hash") < F.lit(cut_hash)) | (
-        (F.col("draw_hash") == F.lit(cut_hash)) & (F.col(id_col) <= F.lit(cut_id))
+    cut_hash, cut_id = kth_smallest_pair(
+        hashed, F.col("draw_hash").cast("double"), F.col(id_col), m, total
+    )
+    keep = (F.col("draw_hash") < F.lit(int(cut_hash))) | (
+        (F.col("draw_hash") == F.lit(int(cut_hash))) & (F.col(id_col) <= F.lit(cut_id))
     )
     return hashed.filter(keep)

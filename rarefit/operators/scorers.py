@@ -47,13 +47,14 @@ class LinearScorer:
 
 
 def load_scorers(terms: DataFrame, features: list[str] = FEATURES) -> dict[str, LinearScorer]:
-    """Read the coefficient table into scorers.  Repeated (model, term) rows
-    are copies.  The table has at most one row per model and term, so its
-    size is bounded by the number of models times (features + 1)."""
-    n_models = terms.select("model_tag").distinct().count()
-    if n_models > MAX_MODELS:
-        raise ValueError(f"{n_models} scorers exceed the limit of {MAX_MODELS}")
-    rows = terms.dropDuplicates(["model_tag", "term"]).collect()
+    """Read the coefficient table into scorers (one job).  Repeated (model,
+    term) rows are copies.  Only known terms are allowed, so the table holds
+    at most (features + 1) rows per model; more than ``MAX_MODELS`` models is
+    refused before anything large reaches the driver."""
+    limit = MAX_MODELS * (len(features) + 1)
+    rows = terms.dropDuplicates(["model_tag", "term"]).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} coefficient rows: not a table of scorers")
     by_model: dict[str, dict[str, float]] = {}
     for r in rows:
         by_model.setdefault(r["model_tag"], {})[r["term"].lower()] = float(r["value"])

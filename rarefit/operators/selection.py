@@ -37,6 +37,7 @@ class _Target:
     below: int = 0  # exact count of values < lo
     upto: int = 0  # exact count of values <= hi
     answer: float | None = None
+    pair: tuple[float, int] | None = None
 
 
 def _inside(c: Column, t: _Target) -> Column:
@@ -48,14 +49,25 @@ def _inside(c: Column, t: _Target) -> Column:
     return cond
 
 
-def kth_smallest(df: DataFrame, columns: Sequence[Column], targets: Sequence[tuple[int, int]]) -> list[float]:
+def kth_smallest(
+    df: DataFrame,
+    columns: Sequence[Column],
+    targets: Sequence[tuple[int, int]],
+    counts: Sequence[int] | None = None,
+) -> list[float]:
     """Exact k-th smallest value (1-based k) of ``columns[i]`` for each
-    ``(i, k)`` in ``targets``.  Nulls are ignored; values must not be NaN."""
-    cols = list(columns)
-    counts = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    ``(i, k)`` in ``targets``.  Nulls are ignored; values must not be NaN.
+    ``counts`` (non-null values per column), when known, saves a pass."""
+    return [t.answer for t in _settle(df, list(columns), targets, counts)]
+
+
+def _settle(df, cols, targets, counts=None, pairs_id: Column | None = None) -> list[_Target]:
+    if counts is None:
+        row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+        counts = [int(row[f"n{i}"]) for i in range(len(cols))]
     ts: list[_Target] = []
     for i, k in targets:
-        n = int(counts[f"n{i}"])
+        n = int(counts[i])
         if not 1 <= k <= n:
             raise ValueError(f"rank {k} is outside 1..{n}")
         ts.append(_Target(i, k, upto=n))
@@ -64,41 +76,55 @@ def kth_smallest(df: DataFrame, columns: Sequence[Column], targets: Sequence[tup
         open_ts = [t for t in ts if t.answer is None]
         if not open_ts:
             break
-        sizes = [t.upto - t.below for t in open_ts]
-        small = [t for t, s in zip(open_ts, sizes) if s <= COLLECT_LIMIT]
-        if small:
-            _collect(df, cols, small)
-        big = [t for t, s in zip(open_ts, sizes) if s > COLLECT_LIMIT]
-        if big:
-            _narrow(df, cols, big)
+        brackets = {(t.col, t.lo, t.hi): t.upto - t.below for t in open_ts}
+        if sum(brackets.values()) <= COLLECT_LIMIT:
+            _collect(df, cols, open_ts, pairs_id)
+        else:
+            _narrow(df, cols, open_ts)
     missing = [t for t in ts if t.answer is None]
     if missing:
         raise RuntimeError("order statistics did not settle; the data may hold NaN")
-    return [float(t.answer) for t in ts]
+    return ts
+
+
+def kth_smallest_pair(df: DataFrame, key: Column, ident: Column, k: int, n: int | None = None) -> tuple[float, int]:
+    """The k-th smallest ``(key, id)`` pair (ids unique).  A bracket on the key
+    is narrowed until it is small, then its pairs are read and ordered; a key
+    tie too large to read is settled by selecting among its ids."""
+    (t,) = _settle(df, [key], [(0, k)], None if n is None else [n], pairs_id=ident)
+    if t.pair is not None:
+        return t.pair
+    tied = df.filter(key == F.lit(t.answer))
+    below = df.filter(key < F.lit(t.answer)).count()
+    (cut_id,) = kth_smallest(tied, [ident.cast("double")], [(0, k - below)])
+    return t.answer, int(cut_id)
 
 
-def _collect(df: DataFrame, cols: list[Column], ts: list[_Target]) -> None:
+def _collect(df: DataFrame, cols: list[Column], ts: list[_Target], pairs_id: Column | None = None) -> None:
     brackets: dict[tuple[int, float, float], int] = {}
     for t in ts:
         brackets.setdefault((t.col, t.lo, t.hi), len(brackets))
     picks = []
     for (col, lo, hi), j in brackets.items():
         probe = _Target(col, 1, lo, hi)
-        picks.append(F.when(_inside(cols[col], probe), F.struct(F.lit(j).alias("t"), cols[col].alias("v"))))
-    rows = (
-        df.select(F.explode(F.array(*picks)).alias("p"))
-        .filter(F.col("p").isNotNull())
-        .select("p.t", "p.v")
-        .collect()
-    )
-    values: dict[int, list[float]] = {}
+        fields = [F.lit(j).alias("t"), cols[col].alias("v")]
+        if pairs_id is not None:
+            fields.append(pairs_id.alias("i"))
+        picks.append(F.when(_inside(cols[col], probe), F.struct(*fields)))
+    rows = df.select(F.explode(F.array(*picks)).alias("p")).filter(F.col("p").isNotNull()).select("p.*").collect()
+    values: dict[int, list] = {}
     for r in rows:
-        values.setdefault(r[0], []).append(float(r[1]))
+        values.setdefault(r[0], []).append((float(r[1]), int(r[2])) if pairs_id is not None else float(r[1]))
     for v in values.values():
         v.sort()
     for t in ts:
         vals = values.get(brackets[(t.col, t.lo, t.hi)], [])
-        t.answer = vals[t.k - t.below - 1]
+        got = vals[t.k - t.below - 1]
+        if pairs_id is not None:
+            t.pair = got
+            t.answer = got[0]
+        else:
+            t.answer = got
 
 
 def _narrow(df: DataFrame, cols: list[Column], ts: list[_Target]) -> None:
@@ -142,9 +168,10 @@ def quantile_positions(n: int, p: float) -> tuple[int, int, float]:
     return lo + 1, hi + 1, h - lo
 
 
-def exact_quantiles(df: DataFrame, col: Column, probs: Sequence[float]) -> list[float]:
+def exact_quantiles(df: DataFrame, col: Column, probs: Sequence[float], n: int | None = None) -> list[float]:
     """Linearly interpolated quantiles (position (n-1)*p) of one column."""
-    n = int(df.agg(F.count(col)).first()[0])
+    if n is None:
+        n = int(df.agg(F.count(col)).first()[0])
     if n == 0:
         return [None] * len(probs)
     targets, weights = [], []
@@ -152,7 +179,7 @@ def exact_quantiles(df: DataFrame, col: Column, probs: Sequence[float]) -> list[
         a, b, w = quantile_positions(n, p)
         targets += [(0, a), (0, b)]
         weights.append(w)
-    vals = kth_smallest(df, [col], targets)
+    vals = kth_smallest(df, [col], targets, [n])
     out = []
     for j, w in enumerate(weights):
         a, b = vals[2 * j], vals[2 * j + 1]

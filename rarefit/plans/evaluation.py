@@ -19,18 +19,21 @@ from rarefit.sources.tables import read_scorer_terms, read_txn_scores
 FULL_SCORER = "fraud_full_v3"
 
 
-def scored_transactions(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
-    """One row per (model_tag, distinct txn_id): keep columns, logit, prob."""
+def scored_transactions(
+    spark: SparkSession, folder: str, keep: list[str] | None = None, model: str | None = None
+) -> DataFrame:
+    """One row per (model_tag, distinct txn_id): keep columns, logit, prob.
+    With ``model`` only that scorer is evaluated."""
     scorers = load_scorers(read_scorer_terms(spark, folder))
+    if model is not None:
+        scorers = {model: scorers[model]}
     txns = load_transactions(spark, folder)
     return score_long(txns, scorers, keep or ["txn_id"])
 
 
 def labelled_scores(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Scored transactions with a label and a probability (the ranked rows)."""
-    scored = scored_transactions(spark, folder, ["txn_id", "label"])
-    if model is not None:
-        scored = scored.filter(F.col("model_tag") == model)
+    scored = scored_transactions(spark, folder, ["txn_id", "label"], model)
     return scored.filter(F.col("label").isNotNull() & F.col("prob").isNotNull()).select(
         "model_tag", "txn_id", "prob", "label"
     )

@@ -31,7 +31,7 @@ from rarefit.operators.logistic import FitDidNotConverge, LogisticFit, fit_logis
 from rarefit.operators.neighbours import minority_knn
 from rarefit.operators.profile import class_balance, missing_counts
 from rarefit.operators.sampling import class_totals, sample_with_replacement, smallest_by_hash
-from rarefit.operators.smote import smote_synthetic, smote_table
+from rarefit.operators.smote import copies_per_positive, smote_synthetic, smote_table
 from rarefit.operators.weights import with_class_weights
 from rarefit.plans.common import load_complete, load_transactions, output_dir, write_table
 from rarefit.sources.tables import read_card_txn
@@ -62,7 +62,7 @@ def undersampled(complete: DataFrame, totals: tuple[int, int], features=FEATURES
     """All positives plus the min(P, N) negatives of smallest hash."""
     p, n = totals
     positives = complete.filter(F.col("label") == 1)
-    negatives = smallest_by_hash(complete.filter(F.col("label") == 0), min(p, n), "under", "txn_id")
+    negatives = smallest_by_hash(complete.filter(F.col("label") == 0), min(p, n), "under", "txn_id", size=n)
     return positives.select("txn_id", *features, "label").unionByName(
         negatives.select("txn_id", *features, "label")
     )
@@ -91,9 +91,18 @@ def _prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, tuple[int, i
     return complete, class_totals(complete)
 
 
-def _train_counts(ts: TrainingSet) -> tuple[int, int]:
-    r = ts.rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
-    return int(r["n"]), int(r["p"])
+def _train_counts(ts: TrainingSet, totals: tuple[int, int]) -> tuple[int, int]:
+    """Rows and positives of a training set.  The draws are exact, so the
+    sizes follow from P and N without counting the rows again."""
+    p, n = totals
+    if ts.strategy == "oversample":
+        return (2 * n, n) if p else (n, 0)
+    if ts.strategy == "undersample":
+        return p + min(p, n), p
+    if ts.strategy == "smote":
+        extra = p * copies_per_positive(p, n)
+        return p + n + extra, p + extra
+    return p + n, p
 
 
 def strategy_job(spark: SparkSession, folder: str, strategy: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +115,7 @@ def strategy_job(spark: SparkSession, folder: str, strategy: str, out_dir: str |
     if ts.weight_col:
         write_table(ts.rows, f"{out}/training")
     fit = fit_strategy(ts)
-    n_train, p_train = _train_counts(ts)
+    n_train, p_train = _train_counts(ts, totals)
     scored = complete.select(F.lit(strategy).alias("type"), "txn_id", "label", fit.prob().alias("prob"))
     curve = ranked_curve(scored, "prob", "type")
     written = write_table(curve.select("type", "txn_id", "prob", "label", "rank", "tp", "_P", "_N"), f"{out}/curve")
@@ -208,7 +217,7 @@ def fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
             fit = fit_strategy(ts, require_convergence=False)
         except FitDidNotConverge:
             fit = None
-        n_train, _ = _train_counts(ts)
+        n_train, _ = _train_counts(ts, totals)
         if fit is None:
             rows.append((s, n_train, None, None, n_train - 1, n_train - 31, None, False))
             continue
@@ -305,7 +314,7 @@ def sample_without_replacement_job(spark: SparkSession, folder: str) -> DataFram
     """The undersampling draw: the min(P, N) negatives of smallest hash."""
     complete, (p, n) = _prepared(spark, folder)
     negatives = complete.filter(F.col("label") == 0).select("txn_id")
-    return smallest_by_hash(negatives, min(p, n), "under", "txn_id").select("txn_id", "draw_hash")
+    return smallest_by_hash(negatives, min(p, n), "under", "txn_id", size=n).select("txn_id", "draw_hash")
 
 
 def oversample_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ per trigger), keeps its progress in a checkpoint folder, and writes through
 overwrite.  A batch replayed after a failure rewrites exactly its own
 partition, so restarts neither lose nor repeat rows.  Running totals are
 snapshot tables: batch b writes totals(b) = totals(latest before b) +
-counts(batch b), and readers take the latest snapshot.
+counts(batch b), and readers take the latest snapshot.  The score upsert
+instead keeps one table partitioned by a hash bucket of its key and rewrites
+only the buckets a batch touches; its merge is idempotent.
 
 Re-delivered transactions are dropped across batches with
 ``dropDuplicatesWithinWatermark`` on ``txn_id`` over ``ingested_at``.  Copies
@@ -185,19 +187,50 @@ def stream_ingest_lines(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 UPSERT_SCHEMA = "txn_id bigint, model_tag string, score double, scored_at timestamp"
+UPSERT_BUCKETS = 64
 
 
-def stream_score_upsert(spark: SparkSession, folder: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def stream_score_upsert(
+    spark: SparkSession, folder: str, out_dir: str | None = None, source: str | None = None,
+    buckets: int = UPSERT_BUCKETS,
+) -> DataFrame:
     """Merge arriving outside scores into a table keyed by (txn_id, model_tag)
-    that keeps the latest score."""
+    that keeps the latest score.
+
+    The target is partitioned by a hash bucket of the key.  Each batch reads
+    only the buckets it touches, merges (greatest ``scored_at`` wins) and
+    rewrites just those buckets with dynamic partition overwrite.  The merge
+    is idempotent, so a batch replayed after a failure changes nothing more."""
     out = _out(spark, out_dir, "stream_upsert")
     path = f"{out}/target"
     stream = read_stream(spark, folder, "txn_scores", source)
+    bucket = F.pmod(F.xxhash64("txn_id", "model_tag"), F.lit(buckets)).cast("int")
+
+    def current_rows(touched: list[int]) -> DataFrame:
+        try:
+            t = spark.read.parquet(path)
+        except Exception:
+            return spark.createDataFrame([], UPSERT_SCHEMA)
+        return t.filter(F.col("bucket").isin(touched)).select("txn_id", "model_tag", "score", "scored_at")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        prev = latest_snapshot(spark, path, UPSERT_SCHEMA, before=batch_id)
-        merged = latest_scores(prev.unionByName(df.select("txn_id", "model_tag", "score", "scored_at")))
-        _write_batch(merged.drop("deliveries"), path, batch_id)
+        batch = df.select("txn_id", "model_tag", "score", "scored_at")
+        touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
+        if not touched:
+            return
+        merged = latest_scores(current_rows(touched).unionByName(batch)).drop("deliveries")
+        staging = f"{out}/_staging/batch={batch_id}"
+        merged.withColumn("bucket", bucket).write.mode("overwrite").parquet(staging)
+        (
+            spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(path)
+        )
 
     _run(stream, handle, f"{out}/_checkpoint")
-    return latest_snapshot(spark, path, UPSERT_SCHEMA)
+    try:
+        return spark.read.parquet(path).drop("bucket")
+    except Exception:
+        return spark.createDataFrame([], UPSERT_SCHEMA)

@@ -100,3 +100,13 @@ def test_sampling_counts_are_exact_and_repeat(spark):
     assert len(low) == 13 and len({r.txn_id for r in low}) == 13
     all_h = sorted((r.draw_hash, r.txn_id) for r in smallest_by_hash(df, 97, "under", "txn_id").collect())
     assert sorted((r.draw_hash, r.txn_id) for r in low) == all_h[:13]
+
+
+def test_kth_pair_inside_a_large_tie(spark, monkeypatch):
+    monkeypatch.setattr(selection, "COLLECT_LIMIT", 30)
+    rows = [(i, 5.0 if i % 3 else float(i)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, key double")
+    expected = sorted((k, i) for i, k in rows)
+    for k in [1, 150, 399, 400, 401, 600]:
+        got = selection.kth_smallest_pair(df, F.col("key"), F.col("id"), k)
+        assert got == expected[k - 1]
