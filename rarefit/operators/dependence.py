@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.functions.columns import linear_logit, sigmoid
-from rarefit.operators.selection import ACCURACY, exact_quantiles, kth_smallest, quantile_positions
+from rarefit.operators.selection import ACCURACY, exact_quantiles, kth_smallest_by_key, quantile_positions
 
 PD_SCHEMA = "var_name string, grid_index int, var_value double, mean_prob double, lower double, upper double"
 GRID_SCHEMA = "var_name string, grid_index int, mean double, sd double, var_value double"
@@ -54,15 +54,20 @@ def grid_values(mean: float, sd: float, length: int) -> list[float]:
 
 
 def feature_stats(rows: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Mean and sample standard deviation of each feature, in one aggregate."""
-    aggs = []
-    for f in features:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_samp(f).alias(f"s_{f}")]
-    r = rows.agg(*aggs).first()
+    """Mean and sample standard deviation of each feature: one grouped
+    aggregate over the long form (feature, value), so the generated code
+    stays small however many features there are."""
+    features = list(features)
+    long = rows.select(
+        F.inline(F.array(*[F.struct(F.lit(j).alias("_j"), F.col(f).cast("double").alias("_x")) for j, f in enumerate(features)]))
+    )
+    got = {r["_j"]: r for r in long.groupBy("_j").agg(F.avg("_x").alias("m"), F.stddev_samp("_x").alias("s")).collect()}
     out = {}
-    for f in features:
-        sd = r[f"s_{f}"]
-        out[f] = (float(r[f"m_{f}"]), float(sd) if sd is not None and not math.isnan(sd) else 0.0)
+    for j, f in enumerate(features):
+        r = got.get(j)
+        m = float(r["m"]) if r is not None and r["m"] is not None else math.nan
+        sd = r["s"] if r is not None else None
+        out[f] = (m, float(sd) if sd is not None and not math.isnan(sd) else 0.0)
     return out
 
 
@@ -110,14 +115,14 @@ def linear_partial_dependence(
             ]
         )
     )
-    long = full.select(rest)
+    long = full.select(rest).withColumn("_j", F.col("_j").cast("bigint"))
     shifts = F.array(
         *[
             F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(coef.get(f, 0.0) * g).alias("_bg")) for i, g in enumerate(grids[f])])
             for f in explain
         ]
     )
-    points = long.select("_j", "_r", F.inline(F.element_at(shifts, F.col("_j") + 1)))
+    points = long.select("_j", "_r", F.inline(F.element_at(shifts, (F.col("_j") + 1).cast("int"))))
     mean_rows = points.groupBy("_j", "_i").agg(
         F.avg(sigmoid(F.col("_r") + F.col("_bg"))).alias("_mean"), F.count(F.lit(1)).alias("_n")
     ).collect()
@@ -126,7 +131,6 @@ def linear_partial_dependence(
     means = {(r["_j"], r["_i"]): float(r["_mean"]) for r in mean_rows}
     n = int(mean_rows[0]["_n"])
 
-    r_cols = [F.when(F.col("_j") == F.lit(j), F.col("_r")) for j in range(len(explain))]
     bounds: dict[tuple[int, float], tuple[float, float, float]] = {}
     if approximate:
         qa = {
@@ -144,7 +148,7 @@ def linear_partial_dependence(
                 a, b, w = quantile_positions(n, p)
                 targets += [(j, a), (j, b)]
                 keys.append((j, p, w))
-        vals = kth_smallest(long, r_cols, targets, [n] * len(explain))
+        vals = kth_smallest_by_key(long, "_j", "_r", targets, {j: n for j in range(len(explain))})
         for idx, (j, p, w) in enumerate(keys):
             bounds[(j, p)] = (vals[2 * idx], vals[2 * idx + 1], w)
 

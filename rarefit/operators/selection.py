@@ -8,10 +8,11 @@ expressions at once.  Each round narrows a bracket around every target:
 2. One aggregate counts exactly how many values lie below and up to the
    proposed ends; a proposal is kept only when it still holds the target.
 
-When a bracket holds at most ``COLLECT_LIMIT`` values, those values (and
-only those) are read to the driver and the answer is picked exactly.  All
-targets share the same passes, so 120 quantiles cost what one does.  Large
-ties are handled: a bracket whose ends are equal has found its value.
+When all open brackets together hold at most ``COLLECT_LIMIT`` values,
+those values (and only those) are read to the driver and every answer is
+picked exactly; otherwise another round narrows them.  All targets share
+the same passes, so 120 quantiles cost what one does.  Large ties are
+handled: a bracket whose ends are equal has found its value.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
-COLLECT_LIMIT = 50_000
+COLLECT_LIMIT = 1_000_000
 MAX_ROUNDS = 12
 
 
@@ -111,10 +112,14 @@ def _collect(df: DataFrame, cols: list[Column], ts: list[_Target], pairs_id: Col
         if pairs_id is not None:
             fields.append(pairs_id.alias("i"))
         picks.append(F.when(_inside(cols[col], probe), F.struct(*fields)))
-    rows = df.select(F.explode(F.array(*picks)).alias("p")).filter(F.col("p").isNotNull()).select("p.*").collect()
+    # The bracket values (a bounded number) travel as Arrow columns.
+    table = df.select(F.explode(F.array(*picks)).alias("p")).filter(F.col("p").isNotNull()).select("p.*").toArrow()
+    tags = table.column("t").to_pylist()
+    vals_col = table.column("v").to_pylist()
+    ids = table.column("i").to_pylist() if pairs_id is not None else None
     values: dict[int, list] = {}
-    for r in rows:
-        values.setdefault(r[0], []).append((float(r[1]), int(r[2])) if pairs_id is not None else float(r[1]))
+    for j, tag in enumerate(tags):
+        values.setdefault(tag, []).append((float(vals_col[j]), int(ids[j])) if ids is not None else float(vals_col[j]))
     for v in values.values():
         v.sort()
     for t in ts:
@@ -185,3 +190,81 @@ def exact_quantiles(df: DataFrame, col: Column, probs: Sequence[float], n: int |
         a, b = vals[2 * j], vals[2 * j + 1]
         out.append(a + w * (b - a))
     return out
+
+
+GRID = 1000
+
+
+def kth_smallest_by_key(
+    long: DataFrame, key_col: str, value_col: str, targets: Sequence[tuple[int, int]], counts: dict[int, int]
+) -> list[float]:
+    """Exact k-th smallest ``value_col`` among rows with ``key_col == key`` for
+    each ``(key, k)`` in ``targets``, over a long table (one value per row).
+
+    Brackets live in a small table joined to the rows by key (broadcast; one
+    row per open bracket).  Narrowing reads a fixed grid of approximate
+    quantiles per bracket and keeps a proposal only after exact counts."""
+    spark = long.sparkSession
+    ts = [_Target(key, k, upto=int(counts[key])) for key, k in targets]
+    for t in ts:
+        if not 1 <= t.k <= t.upto:
+            raise ValueError(f"rank {t.k} is outside 1..{t.upto}")
+    v = F.col(value_col)
+    for _ in range(MAX_ROUNDS):
+        open_ts = [t for t in ts if t.answer is None]
+        if not open_ts:
+            break
+        brackets: dict[tuple[int, float, float], int] = {}
+        for t in open_ts:
+            brackets.setdefault((t.col, t.lo, t.hi), len(brackets))
+        table = spark.createDataFrame(
+            [(key, tag, lo, hi) for (key, lo, hi), tag in brackets.items()],
+            f"{key_col} bigint, _tag int, _lo double, _hi double",
+        )
+        inside = long.join(F.broadcast(table), key_col).filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
+        sizes = {brackets[(t.col, t.lo, t.hi)]: t.upto - t.below for t in open_ts}
+        if sum(sizes.values()) <= COLLECT_LIMIT:
+            got = inside.select("_tag", v.alias("_v")).toArrow()
+            values: dict[int, list[float]] = {}
+            for tag, val in zip(got.column("_tag").to_pylist(), got.column("_v").to_pylist()):
+                values.setdefault(tag, []).append(float(val))
+            for vals in values.values():
+                vals.sort()
+            for t in open_ts:
+                t.answer = values[brackets[(t.col, t.lo, t.hi)]][t.k - t.below - 1]
+            break
+        grid = [i / GRID for i in range(GRID + 1)]
+        approx = {
+            r["_tag"]: r["_q"]
+            for r in inside.groupBy("_tag").agg(F.percentile_approx(v, grid, ACCURACY).alias("_q")).collect()
+        }
+        cands = []
+        for j, t in enumerate(open_ts):
+            q = approx[brackets[(t.col, t.lo, t.hi)]]
+            size = t.upto - t.below
+            pos = (t.k - t.below - 0.5) / size
+            margin = 4.0 / ACCURACY + 2.0 / size
+            lo = float(q[max(0, math.floor((pos - margin) * GRID))])
+            hi = float(q[min(GRID, math.ceil((pos + margin) * GRID))])
+            cands.append((t.col, j, lo, hi))
+        ctable = spark.createDataFrame(cands, f"{key_col} bigint, _j int, _clo double, _chi double")
+        exact = {
+            r["_j"]: (int(r["_b"]), int(r["_u"]))
+            for r in long.join(F.broadcast(ctable), key_col)
+            .groupBy("_j")
+            .agg(F.count_if(v < F.col("_clo")).alias("_b"), F.count_if(v <= F.col("_chi")).alias("_u"))
+            .collect()
+        }
+        for key, j, lo, hi in cands:
+            t = open_ts[j]
+            below, upto = exact.get(j, (0, 0))
+            if below < t.k:
+                t.lo, t.below = lo, below
+            if upto >= t.k:
+                t.hi, t.upto = hi, upto
+            if t.lo == t.hi:
+                t.answer = t.lo
+    missing = [t for t in ts if t.answer is None]
+    if missing:
+        raise RuntimeError("order statistics did not settle; the data may hold NaN")
+    return [float(t.answer) for t in ts]

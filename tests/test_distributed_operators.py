@@ -110,3 +110,14 @@ def test_kth_pair_inside_a_large_tie(spark, monkeypatch):
     for k in [1, 150, 399, 400, 401, 600]:
         got = selection.kth_smallest_pair(df, F.col("key"), F.col("id"), k)
         assert got == expected[k - 1]
+
+
+def test_keyed_selection_narrows_exactly(spark, monkeypatch):
+    monkeypatch.setattr(selection, "COLLECT_LIMIT", 50)
+    rnd = np.random.default_rng(4)
+    data = {0: rnd.standard_t(3, 2000), 1: np.round(rnd.normal(0, 1, 1500), 1), 2: np.full(700, -2.0)}
+    rows = [(k, float(v)) for k, vs in data.items() for v in vs]
+    long = spark.createDataFrame(rows, "key long, v double")
+    targets = [(0, 1), (0, 50), (0, 1999), (1, 700), (1, 1500), (2, 350)]
+    got = selection.kth_smallest_by_key(long, "key", "v", targets, {k: len(v) for k, v in data.items()})
+    assert got == [float(np.sort(data[k])[i - 1]) for k, i in targets]
