@@ -151,17 +151,28 @@ def _narrow(df: DataFrame, cols: list[Column], ts: list[_Target]) -> None:
         checks += [
             F.count_if(c < F.lit(lo)).alias(f"b{j}"),
             F.count_if(c <= F.lit(hi)).alias(f"u{j}"),
+            F.count_if(c <= F.lit(lo)).alias(f"bl{j}"),
+            F.count_if(c < F.lit(hi)).alias(f"uh{j}"),
         ]
     exact = df.agg(*checks).first()
     for j, t in enumerate(ts):
         lo, hi = cand[j]
-        below, upto = int(exact[f"b{j}"]), int(exact[f"u{j}"])
-        if below < t.k:
-            t.lo, t.below = lo, below
-        if upto >= t.k:
-            t.hi, t.upto = hi, upto
-        if t.lo == t.hi:
-            t.answer = t.lo
+        _update(t, lo, hi, int(exact[f"b{j}"]), int(exact[f"u{j}"]), int(exact[f"bl{j}"]), int(exact[f"uh{j}"]))
+
+
+def _update(t: _Target, lo: float, hi: float, below: int, upto: int, upto_lo: int, below_hi: int) -> None:
+    """Keep the proposed ends that still hold the target; an end whose own
+    copies span the target rank is the answer (this settles large ties)."""
+    if below < t.k:
+        t.lo, t.below = lo, below
+        if upto_lo >= t.k:
+            t.answer = lo
+    if upto >= t.k:
+        t.hi, t.upto = hi, upto
+        if t.answer is None and below_hi < t.k:
+            t.answer = hi
+    if t.answer is None and t.lo == t.hi:
+        t.answer = t.lo
 
 
 def quantile_positions(n: int, p: float) -> tuple[int, int, float]:
@@ -249,21 +260,20 @@ def kth_smallest_by_key(
             cands.append((t.col, j, lo, hi))
         ctable = spark.createDataFrame(cands, f"{key_col} bigint, _j int, _clo double, _chi double")
         exact = {
-            r["_j"]: (int(r["_b"]), int(r["_u"]))
+            r["_j"]: (int(r["_b"]), int(r["_u"]), int(r["_bl"]), int(r["_uh"]))
             for r in long.join(F.broadcast(ctable), key_col)
             .groupBy("_j")
-            .agg(F.count_if(v < F.col("_clo")).alias("_b"), F.count_if(v <= F.col("_chi")).alias("_u"))
+            .agg(
+                F.count_if(v < F.col("_clo")).alias("_b"),
+                F.count_if(v <= F.col("_chi")).alias("_u"),
+                F.count_if(v <= F.col("_clo")).alias("_bl"),
+                F.count_if(v < F.col("_chi")).alias("_uh"),
+            )
             .collect()
         }
         for key, j, lo, hi in cands:
-            t = open_ts[j]
-            below, upto = exact.get(j, (0, 0))
-            if below < t.k:
-                t.lo, t.below = lo, below
-            if upto >= t.k:
-                t.hi, t.upto = hi, upto
-            if t.lo == t.hi:
-                t.answer = t.lo
+            below, upto, upto_lo, below_hi = exact.get(j, (0, 0, 0, 0))
+            _update(open_ts[j], lo, hi, below, upto, upto_lo, below_hi)
     missing = [t for t in ts if t.answer is None]
     if missing:
         raise RuntimeError("order statistics did not settle; the data may hold NaN")
