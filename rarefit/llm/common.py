@@ -47,11 +47,19 @@ def text_key(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(0)).otherwise(F.xxhash64(text))
 
 
+#: Rejected rows that may be broadcast: 16 bytes each.
+BROADCAST_ROWS = 2_000_000
+
+
 def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose (doc_id, text key) is in ``rejected``.
 
-    ``rejected`` has the columns ``doc_id`` and ``text_key``.  Rows with a null
-    id compare as equal to null.  The columns of ``docs`` stay as they are.
+    ``rejected`` has the columns ``doc_id`` and ``text_key``.  A null id equals
+    a null id.  The columns of ``docs`` stay as they are.  A short list is
+    broadcast; a longer one is left to a shuffled join.
     """
     r = rejected.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct()
+    r = keep_written(r, "rejected-rows")
+    if r.count() <= BROADCAST_ROWS:
+        r = F.broadcast(r)
     return docs.join(r, docs["doc_id"].eqNullSafe(r["__id"]) & (text_key(docs["text"]) == r["__key"]), "left_anti")

@@ -20,6 +20,8 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 PIECE = 4096
 #: Below this margin the text's distinct words are encoded once more, with shorter matches allowed.
 LOOK_AGAIN = 0.01
+#: Texts with fewer bytes of letters hardly compress, so a narrow margin says nothing against them.
+TOO_SHORT = 100
 
 
 def letters_only(text: str | None) -> bytes:
@@ -88,7 +90,7 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes], least_marg
     of the smallest encoding (the more frequent one on a tie), ``und`` for null texts and texts
     without a letter, or if no language was learned.  ``score`` is 0 for those and otherwise grows from
     0.5 to 1 with the margin to the next language; ``accepted`` says that the
-    margin is at least ``least_margin`` of the next encoding.  Only doc_id and
+    margin is at least ``least_margin`` of the next encoding, or the text too short to tell.  Only doc_id and
     text are read.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,7 +107,7 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes], least_marg
                 if margin < LOOK_AGAIN:
                     words = b" ".join(dict.fromkeys(plain.split()))
                     best, margin = closest(encoded_sizes(words, fine))
-                rows.append((coders[best][0], 1 - 0.5 * float(np.exp(-20 * margin)), bool(margin >= least_margin)))
+                rows.append((coders[best][0], 1 - 0.5 * float(np.exp(-20 * margin)), bool(margin >= least_margin or len(plain) < TOO_SHORT)))
             out = pd.DataFrame(rows, columns=["lang_pred", "score", "accepted"])
             out.insert(0, "doc_id", b["doc_id"].to_numpy())
             out.insert(1, "text_key", b["text_key"].to_numpy())

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefit.llm.common import keep_written, text_key
+from rarefit.llm.common import drop_rows, keep_written, text_key
 from rarefit.llm.components import connected_components
 
 SEED = 42
@@ -112,11 +112,13 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> D
     found = keep_written(near_duplicates(docs, shingle_words, max_bits), "near-duplicates")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     group = F.coalesce("component_id", "fp")
-    kept = found.groupBy(F.col("component_id").isNull(), group).agg(F.min(order).alias("k"), F.count("*").alias("n"))
+    kept = found.groupBy(F.col("component_id").isNull(), group).agg(F.min(order).alias("k"))
     kept = kept.select(F.col("k.doc_id").alias("__id"), F.col("k.text_key").alias("__key"))
-    same = docs["doc_id"].eqNullSafe(kept["__id"]) & (text_key(docs["text"]) == kept["__key"])
-    rows = docs.join(kept, same, "left_semi")
+    same = found["doc_id"].eqNullSafe(kept["__id"]) & (found["text_key"] == kept["__key"])
+    rows = drop_rows(docs, found.join(kept, same, "left_anti"))
     repeated = found.groupBy("doc_id", "text_key").count().where("count > 1").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    if repeated.isEmpty():
+        return rows
     twice = rows["doc_id"].eqNullSafe(repeated["__id"]) & (text_key(rows["text"]) == repeated["__key"])
     once = rows.join(repeated, twice, "left_semi").withColumn("__key", text_key(F.col("text"))).dropDuplicates(["doc_id", "__key"])
     return rows.join(repeated, twice, "left_anti").union(once.drop("__key"))
