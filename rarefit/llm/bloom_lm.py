@@ -176,7 +176,7 @@ def _merge(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_language_model(
-    docs: DataFrame, learn: Column, most_filter_bytes: int = 256 << 20, frequent_words: int = 3_000_000, weight_texts: int = 2_000
+    docs: DataFrame, learn: Column, most_filter_bytes: int = 256 << 20, frequent_words: int = 2_000_000, weight_texts: int = 2_000
 ) -> tuple[LanguageModel, DataFrame]:
     """Count every word and word pair of the texts in ``learn``.
 
@@ -223,26 +223,28 @@ def fit_language_model(
             break
         least = r.n
 
-    def chosen(frequent: bool):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                for w, c in zip(b["words"], b["counts"]):
-                    words, counts = np.frombuffer(w, np.int64), np.frombuffer(c, np.int64)
-                    own = (counts >= least) == frequent
-                    yield pd.DataFrame({"word": words[own], "n": counts[own]})
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            keep = [np.frombuffer(c, np.int64) >= least for c in b["counts"]]
+            yield pd.DataFrame({k: [np.frombuffer(v, np.int64)[own].tobytes() for v, own in zip(b[k], keep)] for k in ("words", "counts")})
 
-        return built.select("words", "counts").mapInPandas(run, "word long, n long")
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for w, c in zip(b["words"], b["counts"]):
+                words, counts = np.frombuffer(w, np.int64), np.frombuffer(c, np.int64)
+                yield pd.DataFrame({"word": words[counts < least], "n": counts[counts < least]})
 
-    known = chosen(True).toPandas()
-    words = known["word"].to_numpy(np.int64).view(np.uint64)
+    stored = built.select("words", "counts")
+    known = [(np.frombuffer(r.words, np.uint64), np.frombuffer(r.counts, np.int64)) for r in stored.mapInPandas(packed, "words binary, counts binary").toLocalIterator()]
+    words, counts = (np.concatenate([np.empty(0, kind), *v]) for kind, v in zip((np.uint64, np.int64), zip(*known))) if known else (np.empty(0, np.uint64), np.empty(0, np.int64))
     order = np.argsort(words)
     pieces = dict(built.select("segment", "bits").toLocalIterator())
     sizes = [len(pieces.get(s, b"\0")) for s in range(segments)]
     data = np.frombuffer(b"".join(pieces.get(s, b"\0") for s in range(segments)), np.uint8)
     del pieces
     table = CountFilter(data, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
-    model = LanguageModel(table, words[order], known["n"].to_numpy(np.int64)[order], int(n_tokens), int(n_types), np.full(len(LEVELS) + 1, 0.5))
-    return LanguageModel(**{**vars(model), "unseen": _unseen_shares(train, model, weight_texts)}), chosen(False)
+    model = LanguageModel(table, words[order], counts[order], int(n_tokens), int(n_types), np.full(len(LEVELS) + 1, 0.5))
+    return LanguageModel(**{**vars(model), "unseen": _unseen_shares(train, model, weight_texts)}), stored.mapInPandas(others, "word long, n long")
 
 
 def _unseen_shares(train: DataFrame, model: LanguageModel, weight_texts: int) -> np.ndarray:
