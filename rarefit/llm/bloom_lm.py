@@ -22,7 +22,7 @@ END = np.uint64(xxhash.xxh64_intdigest(b"", SEED))
 LEVELS = np.unique(np.round(1.2 ** np.arange(0, 190)).astype(np.int64))
 PROBES, BITS_PER_ENTRY = 4, 10
 #: Characters of text turned into tokens at a time, and tokens counted before they are passed on.
-TEXT_BLOCK, TOKEN_BLOCK = 8_000_000, 2_000_000
+TEXT_BLOCK, TOKEN_BLOCK = 4_000_000, 2_000_000
 TEXT_PER_SEGMENT = 4_000_000
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -176,12 +176,13 @@ def _merge(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_language_model(
-    docs: DataFrame, learn: Column, most_filter_bytes: int = 256 << 20, frequent_words: int = 2_000_000, weight_texts: int = 2_000
+    docs: DataFrame, learn: Column, most_filter_bytes: int = 256 << 20, frequent_words: int = 4_000_000, weight_texts: int = 2_000
 ) -> tuple[LanguageModel, DataFrame]:
     """Count every word and word pair of the texts in ``learn``.
 
     Returns the model, which is small enough to broadcast, and a table (word,
-    n) with the exact counts of the words that are not among its frequent ones.
+    n) with the exact counts of the words that are not among its up to
+    ``frequent_words`` most frequent ones (16 bytes each).
 
     The filter grows with the n-grams up to ``most_filter_bytes``; past that
     the rarest pairs are left to the single-word part.  All counts are gathered by segments
