@@ -189,7 +189,7 @@ def _find(docs: DataFrame, rows: list, least_cosine: float, least_common: float,
     texts = keep_written(plain.mapInPandas(number, "doc_id long, text_key long, words binary"), "numbered-words")
     weight = inverse_frequencies(texts, len(vocabulary))
     axes = latent_axes(texts, weight) * weight[:, None]
-    latent = np.array([axes[i.words].sum(axis=0) for i in items]).reshape(len(items), -1)
+    latent = np.array([axes[i.words].sum(axis=0) for i in items]).reshape(len(items), axes.shape[1])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rarefit.llm.common import keep_written, text_key
+from rarefit.llm.common import keep_written
 
 #: Bits by which a stretch of the key order is cut in each pass: the first, the later ones.
 FIRST_BITS, MORE_BITS = 12, 6
@@ -139,8 +139,8 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     Groups of equal texts are atomic and are ordered by a hash of the text.
     Returns one row per document: doc_id, size (UTF-8 bytes of the text plus 8
     for the id), text_crc32, shard (from 0) and slot (from 0 without gaps in
-    each shard, in an order that depends on doc_id alone).  A null text has no
-    bytes and checksum 0 and goes with the other null texts; repeated rows
+    each shard, in an order that depends on doc_id alone).  A null text counts
+    as an empty one, of no bytes and checksum 0; repeated rows
     count as rows of their own.  Fewer groups than shards leave shards empty; an
     empty table gives an empty result.  Other columns are ignored.
     """
@@ -150,7 +150,7 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
             F.col("doc_id").alias("doc_id"),
             (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
             F.coalesce(F.crc32(text.cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
-            text_key(text).alias("key"),
+            F.xxhash64(F.coalesce(text, F.lit(""))).alias("key"),
         ),
         "shard-sizes",
     )

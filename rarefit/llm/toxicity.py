@@ -175,7 +175,7 @@ def fit_toxicity(
     both = F.col("toxic") + F.col("clean")
     part = lambda k, expected: F.when(F.col(k) > 0, F.col(k) * F.log(F.col(k) / (both * expected))).otherwise(0.0)
     evidence = part("toxic", rate) + part("clean", 1 - rate)
-    told = counts.where(F.col("toxic") > 4 * rate * both).withColumn("e", evidence).where("e > 11")
+    told = counts.where(F.col("toxic") > min(4 * rate, (1 + rate) / 2) * both).withColumn("e", evidence).where("e > 11")
     bad = told.orderBy(F.desc("e"), "word").limit(landmarks * 4).collect()
     good = [r.word for r in counts.where("toxic = 0 or clean > 3 * toxic").orderBy(F.desc("clean"), F.xxhash64("word")).limit(clean_words).collect()]
     if not bad or not good:
