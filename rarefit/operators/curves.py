@@ -75,8 +75,9 @@ def with_rates(curve: DataFrame, label_col: str = "label") -> DataFrame:
             "fp": (F.col("rank") - F.col("tp")).cast("bigint"),
             "fpr": _div(F.col("rank") - F.col("tp"), F.col("_N")),
             "change_recall": _div(y, F.col("_P")),
-            "ap_term": _div(F.col("tp") * y, F.col("rank") * F.col("_P")),
-            "auc_term": _div(F.col("tp") * (F.lit(1) - y), F.col("_P") * F.col("_N")),
+            # Products of counts would pass 64 bits on large tables, so each factor is divided first.
+            "ap_term": _div(F.col("tp"), F.col("rank")) * _div(y, F.col("_P")),
+            "auc_term": _div(F.col("tp"), F.col("_P")) * _div(F.lit(1) - y, F.col("_N")),
         }
     )
 
@@ -88,7 +89,7 @@ def curve_summary(curve: DataFrame, group_col: str, label_col: str = "label", ex
         F.count(F.lit(1)).alias("rows"),
         F.sum(y).cast("bigint").alias("positives"),
         F.sum(F.when(y == 1, F.col("tp") / F.col("rank"))).alias("_ap_sum"),
-        F.sum(F.when(y == 0, F.col("tp"))).alias("_neg_tp"),
+        F.sum(F.when(y == 0, F.col("tp").cast("decimal(19,0)"))).alias("_neg_tp"),
     ] + (extra or [])
     s = curve.groupBy(group_col).agg(*aggs)
     negatives = F.col("rows") - F.col("positives")

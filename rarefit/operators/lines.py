@@ -31,9 +31,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = lines.withColumn("_text", text).withColumn(
         "fields",
         F.expr(
-            "transform(split(_text, ',', -1), x -> "
-            "CASE WHEN length(trim(x)) >= 2 AND startswith(trim(x), '\"') AND endswith(trim(x), '\"') "
-            "THEN substring(trim(x), 2, length(trim(x)) - 2) ELSE trim(x) END)"
+            "transform(transform(split(_text, ',', -1), f -> btrim(f, ' \\t\\r\\n')), x -> "
+            "CASE WHEN length(x) >= 2 AND startswith(x, '\"') AND endswith(x, '\"') "
+            "THEN substring(x, 2, length(x) - 2) ELSE x END)"
         ),
     )
     numbers = F.slice(F.col("fields"), 1, N_FIELDS - 1)

@@ -7,7 +7,7 @@ Curves rank per model with the bucketed global ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.operators.curves import curve_buckets, curve_summary, ranked_curve, thin_curve, with_rates
@@ -98,6 +98,11 @@ def _all_models(spark: SparkSession, folder: str, summary: DataFrame) -> DataFra
     )
 
 
+def _if_both_classes() -> Column:
+    """The average precision, null if a model's rows are all of one class."""
+    return F.when(F.col("positives") < F.col("rows"), F.col("average_precision")).alias("average_precision")
+
+
 def average_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Step-wise average precision per fixed scorer, ties not merged."""
     s = _all_models(spark, folder, _summary(spark, folder))
@@ -113,7 +118,7 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 def fixed_scorer_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, positives, mean probability, average precision and AUC per scorer."""
     s = _all_models(spark, folder, _summary(spark, folder))
-    return s.select("model_tag", F.col("rows").cast("bigint"), "positives", "mean_prob", "average_precision", "auc")
+    return s.select("model_tag", F.col("rows").cast("bigint"), "positives", "mean_prob", _if_both_classes(), "auc")
 
 
 def curve_bucket_job(spark: SparkSession, folder: str, model: str = FULL_SCORER) -> DataFrame:
@@ -176,4 +181,4 @@ def external_score_curve(spark: SparkSession, folder: str) -> DataFrame:
 def external_score_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Average precision and AUC of each outside model, ties ranked by id."""
     s = curve_summary(_external_curve(spark, folder), "model_tag")
-    return s.select("model_tag", F.col("rows").cast("bigint"), "positives", "average_precision", "auc")
+    return s.select("model_tag", F.col("rows").cast("bigint"), "positives", _if_both_classes(), "auc")

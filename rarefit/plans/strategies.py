@@ -22,7 +22,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit import FEATURES
@@ -206,6 +206,14 @@ def strategy_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "type string, term string, estimate double")
 
 
+def residual_deviance(rows: DataFrame, logit: Column, weight_col: str | None = None) -> float | None:
+    """-2 log likelihood of 0/1 labels, taken from the logit so that
+    probabilities next to 0 and 1 keep their exact weight."""
+    softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
+    weight = F.col(weight_col) if weight_col else F.lit(1.0)
+    return rows.agg(F.sum(2 * weight * (softplus - F.col("label") * logit))).first()[0]
+
+
 def fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Deviances, degrees of freedom, AIC and convergence of each strategy's fit.
     A fit that does not converge still reports, with ``converged`` false."""
@@ -221,8 +229,9 @@ def fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
         if fit is None:
             rows.append((s, n_train, None, None, n_train - 1, n_train - 31, None, False))
             continue
-        aic = None if ts.weight_col else fit.deviance + 2 * (len(FEATURES) + 1)
-        rows.append((s, n_train, fit.null_deviance, fit.deviance, n_train - 1, n_train - len(FEATURES) - 1, aic, fit.converged))
+        deviance = residual_deviance(ts.rows, fit.logit(), ts.weight_col)
+        aic = None if ts.weight_col or deviance is None else deviance + 2 * (len(FEATURES) + 1)
+        rows.append((s, n_train, fit.null_deviance, deviance, n_train - 1, n_train - len(FEATURES) - 1, aic, fit.converged))
     complete.unpersist()
     return spark.createDataFrame(
         rows,

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ from rarefit.operators.scorers import load_scorers, score_long
 from rarefit.session import fresh_dir
 from rarefit.sources.tables import SCHEMAS, read_scorer_terms
 
-DEDUP_DELAY = "1 hour"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -42,12 +44,14 @@ def stream_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, source: str | None = None) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source or stream_path(folder, name))
-    )
+def read_stream(
+    spark: SparkSession, folder: str, name: str, source: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files of a table as they arrive; a batch takes all new ones unless ``files_per_batch`` limits it."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source or stream_path(folder, name))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -61,10 +65,16 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A written table, or an empty one if no batch has written it yet.  Any
+    other trouble with the storage is an error: taking it for an empty table would
+    reset what has been gathered."""
+    schema += ", batch_id bigint"
     try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id bigint")
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
@@ -79,8 +89,16 @@ def latest_snapshot(spark: SparkSession, path: str, schema: str, before: int | N
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    """Process all that has arrived.  The keys seen so far are kept in RocksDB, on
+    disk, as they grow with the stream."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -88,8 +106,8 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def _deduped_transactions(spark: SparkSession, folder: str, source: str | None) -> DataFrame:
-    raw = read_stream(spark, folder, "card_txn", source)
-    return lowercase_columns(raw).withWatermark("ingested_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["txn_id"])
+    """Each transaction once, however late it or its copies arrive."""
+    return lowercase_columns(read_stream(spark, folder, "card_txn", source)).dropDuplicates(["txn_id"])
 
 
 SCORES_SCHEMA = "model_tag string, txn_id bigint, logit double, prob double, ingested_at timestamp"
@@ -197,40 +215,36 @@ def stream_score_upsert(
     """Merge arriving outside scores into a table keyed by (txn_id, model_tag)
     that keeps the latest score.
 
-    The target is partitioned by a hash bucket of the key.  Each batch reads
-    only the buckets it touches, merges (greatest ``scored_at`` wins) and
-    rewrites just those buckets with dynamic partition overwrite.  The merge
-    is idempotent, so a batch replayed after a failure changes nothing more."""
+    The target is partitioned by a hash bucket of the key.  A batch reads the
+    newest versions of the buckets it touches, merges (greatest
+    ``scored_at`` wins) and writes new versions beside them.  So a batch that
+    breaks off has changed nothing that an earlier one wrote, and its replay starts from the same versions."""
     out = _out(spark, out_dir, "stream_upsert")
     path = f"{out}/target"
     stream = read_stream(spark, folder, "txn_scores", source)
     bucket = F.pmod(F.xxhash64("txn_id", "model_tag"), F.lit(buckets)).cast("int")
 
-    def current_rows(touched: list[int]) -> DataFrame:
-        try:
-            t = spark.read.parquet(path)
-        except Exception:
-            return spark.createDataFrame([], UPSERT_SCHEMA)
-        return t.filter(F.col("bucket").isin(touched)).select("txn_id", "model_tag", "score", "scored_at")
+    def newest(before: int | None = None) -> DataFrame:
+        t = _table(spark, path, UPSERT_SCHEMA + ", bucket int")
+        if before is not None:
+            t = t.filter(F.col("batch_id") < before)
+        versions = t.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+        return t.join(F.broadcast(versions), ["bucket", "batch_id"])  # one row per bucket
 
     def handle(df: DataFrame, batch_id: int) -> None:
         batch = df.select("txn_id", "model_tag", "score", "scored_at")
         touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
         if not touched:
             return
-        merged = latest_scores(current_rows(touched).unionByName(batch)).drop("deliveries")
-        staging = f"{out}/_staging/batch={batch_id}"
-        merged.withColumn("bucket", bucket).write.mode("overwrite").parquet(staging)
+        old = newest(batch_id).filter(F.col("bucket").isin(touched)).select(*batch.columns)
+        merged = latest_scores(old.unionByName(batch)).drop("deliveries")
         (
-            spark.read.parquet(staging)
+            merged.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "bucket": bucket})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy("batch_id", "bucket")
             .parquet(path)
         )
 
     _run(stream, handle, f"{out}/_checkpoint")
-    try:
-        return spark.read.parquet(path).drop("bucket")
-    except Exception:
-        return spark.createDataFrame([], UPSERT_SCHEMA)
+    return newest().select("txn_id", "model_tag", "score", "scored_at")
