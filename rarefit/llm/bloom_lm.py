@@ -93,7 +93,9 @@ class CountFilter:
     start: np.ndarray
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised counts of n-grams, 0 if unseen, by probing level after level until one is missing."""
+        """Quantised counts of n-grams, 0 if unseen, by probing level after level
+        until one is missing.  Frequent n-grams have many levels, so each distinct one is probed once."""
+        ids, keys = pd.factorize(keys)
         segment = (keys % np.uint64(len(self.start) - 1)).astype(np.int64)
         first = self.start[segment]
         bits = ((self.start[segment + 1] - first) * 8).astype(np.uint64)
@@ -106,7 +108,7 @@ class CountFilter:
             if not len(left):
                 break
             level[left] = k
-        return np.concatenate([[0], LEVELS])[level]
+        return np.concatenate([[0], LEVELS])[level][ids]
 
 
 @dataclass(frozen=True)
