@@ -3,6 +3,7 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -44,6 +45,16 @@ def all_present(cols: Iterable[str | Column]) -> Column:
     return ~any_missing(cols)
 
 
+def if_finite(c: str | Column) -> Column:
+    """The value, or null if it is NaN or infinite."""
+    return F.when(F.abs(as_col(c)) < F.lit(math.inf), as_col(c))
+
+
+def all_finite(names: Iterable[str]) -> Column:
+    """True when every named column holds a finite number."""
+    return F.expr(" AND ".join(f"coalesce(abs({_name(n)}) < double('Infinity'), false)" for n in names))
+
+
 def draw_hash(seed: str, *key_parts: str | Column) -> Column:
     """H(seed, key): the first 13 hex digits of md5(seed || ':' || key) as an
     integer below 2^52.  Several key parts are joined with ':'.  Numbers are
@@ -68,6 +79,11 @@ def _double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """An array literal, written as one SQL expression."""
+    return F.expr(f"array({', '.join(map(_double, values))})")
+
+
 def _name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefit.functions.columns import linear_logit, sigmoid
+from rarefit.functions.columns import double_array, linear_logit, sigmoid
 from rarefit.operators.selection import ACCURACY, exact_quantiles, kth_smallest_by_key, quantile_positions
 
 PD_SCHEMA = "var_name string, grid_index int, var_value double, mean_prob double, lower double, upper double"
@@ -165,6 +165,24 @@ def linear_partial_dependence(
     return spark.createDataFrame(out, PD_SCHEMA)
 
 
+def score_partial_dependence(rows: DataFrame, score: Column, explain: Sequence[str], length: int = 10) -> DataFrame:
+    """PD of any score (a Column over ``rows``) on every feature in ``explain``:
+    each row is scored once per feature and grid value, all in the same passes."""
+    spark, explain = rows.sparkSession, list(explain)
+    stats = feature_stats(rows, explain)
+    grid = [(f, i, g) for f in explain for i, g in enumerate(grid_values(*stats[f], length))]
+    if rows.isEmpty():
+        return spark.createDataFrame([], PD_SCHEMA)
+    placed = rows.select("*", F.posexplode(double_array(g for _, _, g in grid)).alias("_k", "_g"))
+    changed = [F.expr(f"IF(_k div {length} = {explain.index(c)}, _g, `{c}`)").alias(c) if c in explain else F.col(c) for c in rows.columns]
+    scored = placed.select(F.col("_k").cast("bigint").alias("_k"), *changed).select("_k", score.alias("_p"))
+    means = {r["_k"]: (r["m"], r["n"]) for r in scored.groupBy("_k").agg(F.avg("_p").alias("m"), F.count("_p").alias("n")).collect()}
+    places = [(k, quantile_positions(n, p)) for k, (_, n) in sorted(means.items()) for p in (LOWER, UPPER)]
+    found = kth_smallest_by_key(scored, "_k", "_p", [(k, at) for k, (a, b, _) in places for at in (a, b)], {k: n for k, (_, n) in means.items()})
+    ends = [a + w * (b - a) for a, b, (_, (_, _, w)) in zip(found[::2], found[1::2], places)]
+    return spark.createDataFrame([(*point, means[k][0], ends[2 * k], ends[2 * k + 1]) for k, point in enumerate(grid)], PD_SCHEMA)
+
+
 def pd_point(
     rows: DataFrame,
     score: Column,

@@ -16,6 +16,8 @@ Other lines are rejected with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +58,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return df.withColumn("kind", kind).withColumn("reason", reason).drop("_text")
 
 
-def typed_rows(classified: DataFrame) -> DataFrame:
-    """``file_name, line_no, time, v1..v28, amount, class`` for valid lines."""
+def typed_rows(classified: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """``keep``, then ``time, v1..v28, amount, class`` for valid lines."""
     valid = classified.filter(F.col("kind") == "valid")
     values = [
         F.when(F.element_at("fields", i + 1) == "NA", F.lit(None).cast("double"))
@@ -66,7 +68,7 @@ def typed_rows(classified: DataFrame) -> DataFrame:
         for i, name in enumerate(FEATURES)
     ]
     return valid.select(
-        "file_name", "line_no", *values, F.element_at("fields", N_FIELDS).cast("int").alias("class")
+        *keep, *values, F.element_at("fields", N_FIELDS).cast("int").alias("class")
     )
 
 

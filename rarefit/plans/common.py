@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarefit import FEATURES
+from rarefit.functions.columns import all_finite
 from rarefit.operators.prepare import complete_rows, feature_rows, transactions
 from rarefit.session import fresh_dir
 from rarefit.sources.tables import read_card_txn
@@ -20,6 +21,13 @@ def load_complete(spark: SparkSession, folder: str) -> DataFrame:
     return complete_rows(load_transactions(spark, folder), FEATURES)
 
 
+def write_modelling_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The modelling rows whose features are all finite, written once for the
+    many passes of a job that fits several models."""
+    rows = load_complete(spark, folder).where(all_finite(FEATURES))
+    return write_table(rows, output_dir(spark, None, "modelling_rows"))
+
+
 def load_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions with all 30 features present, labels ignored."""
     return feature_rows(load_transactions(spark, folder), FEATURES)
