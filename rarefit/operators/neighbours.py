@@ -5,7 +5,9 @@ Exact search without comparing every pair:
 1. Points get integer cells of a common width ``w`` on the two features with
    the widest range (distance is Euclidean over raw features, so the widest
    features dominate it).  ``w`` is chosen so a cell holds about
-   ``target_occupancy`` points on average.
+   ``target_occupancy`` points on average, but no smaller than the distance at
+   which a few sampled points have their k neighbours, so that the number of
+   cells to search stays the same however many points there are.
 2. Each point is paired, by an equi-join on the cell, with the points in the
    cells within its search radius R (R = 1 at first).  The best k per point
    are kept with ``row_number() <= k``, which Spark plans as a partial group
@@ -19,7 +21,7 @@ Exact search without comparing every pair:
 
 Ties in distance are broken by the smaller neighbour id; a point never lists
 itself (compared by id, not by zero distance).  ``approximate=True`` stops
-after the first round, trading exactness for a bounded cost.
+searching for a point once it has k neighbours, without proof that they are the nearest.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from rarefit.session import work_dir
 
 TARGET_OCCUPANCY = 32
+PROBES = 32
 
 
 def _distance(a: str, b: str):
@@ -39,6 +42,16 @@ def _distance(a: str, b: str):
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
 
 
+def _typical_reach(points: DataFrame, features: Sequence[str], k: int, id_col: str) -> float:
+    """A distance within which three quarters of the points have k neighbours,
+    measured from ``PROBES`` points to all others (0 if there are too few points)."""
+    every = points.select(F.col(id_col).alias("_nid"), F.array(*[F.col(f).cast("double") for f in features]).alias("_nv"))
+    probes = every.orderBy(F.xxhash64("_nid")).limit(PROBES).select(F.col("_nid").alias("_id"), F.col("_nv").alias("_v"))
+    pairs = every.join(F.broadcast(probes), F.col("_nid") != F.col("_id")).select("_id", _distance("_v", "_nv").alias("distance"))
+    kth = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("_id").orderBy("distance"))).where(F.col("rank") == k)
+    return kth.agg(F.percentile("distance", F.lit(0.75))).first()[0] or 0.0
+
+
 def minority_knn(
     points: DataFrame,
     features: Sequence[str],
@@ -61,7 +74,8 @@ def minority_knn(
     dims = ranges[: min(2, len(features))]
     widest = stats[f"hi_{dims[0]}"] - stats[f"lo_{dims[0]}"]
     width = widest * min(1.0, target_occupancy / n) if widest > 0 else 1.0
-    width = max(width, 1e-12)
+    # Narrower cells than the neighbours' distance would only mean more cells to search.
+    width = max(width, min(widest, _typical_reach(points, features, k, id_col)), 1e-12)
     lows = [float(stats[f"lo_{d}"]) for d in dims]
 
     base = points.select(
@@ -105,7 +119,7 @@ def minority_knn(
         status = everyone.join(per_point.select("_id", "_found", "_kth"), "_id", "left").withColumn(
             "_exact",
             F.coalesce(
-                F.lit(approximate)
+                (F.lit(approximate) & (F.col("_found") == F.lit(min(k, n - 1))))
                 | ((F.col("_found") == F.lit(min(k, n - 1))) & (F.col("_kth") <= margin - F.lit(width * 1e-9)))
                 | (F.col("_r") * F.lit(width) > F.lit(widest + width)),
                 F.lit(False),
