@@ -13,25 +13,16 @@ Rates are null when their denominator is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefit.operators.ranking import DEFAULT_ROWS_PER_BUCKET, rank_rows
+from rarefit.operators.ranking import rank_rows
 
 
 def _div(a, b):
     return F.try_divide(a.cast("double"), b.cast("double"))
 
 
-def group_totals(scored: DataFrame, group_col: str, label_col: str = "label") -> list:
-    """Rows and positives per group, read to the driver (one row per group)."""
-    return (
-        scored.groupBy(group_col)
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(label_col).alias("positives"))
-        .collect()
-    )
-
-
 def ranked_curve(
     scored: DataFrame,
     score_col: str,
@@ -39,30 +30,16 @@ def ranked_curve(
     *,
     id_col: str = "txn_id",
     label_col: str = "label",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Rank, running positives and the group's P and N on every row.
 
     ``scored`` must already exclude rows with a missing score or label."""
-    totals = group_totals(scored, group_col, label_col)
-    counts = {r[group_col]: r["rows"] for r in totals}
     ranked = rank_rows(
-        scored,
-        score_col,
-        id_col=id_col,
-        group_col=group_col,
-        descending=True,
-        running_col=label_col,
-        rows_per_bucket=rows_per_bucket,
-        group_counts=counts,
-    )
-    spark = SparkSession.getActiveSession()
-    dtype = dict(scored.dtypes)[group_col]
-    small = spark.createDataFrame(
-        [(r[group_col], int(r["positives"] or 0), int(r["rows"] - (r["positives"] or 0))) for r in totals],
-        f"{group_col} {dtype}, _P bigint, _N bigint",
+        scored, score_col, id_col=id_col, group_col=group_col, running_col=label_col, group_totals=True, ranges=ranges
     )
-    return ranked.join(F.broadcast(small), group_col)
+    positives = F.col("group_sum")
+    return ranked.withColumns({"_P": positives, "_N": F.col("group_rows") - positives}).drop("group_rows", "group_sum")
 
 
 def with_rates(curve: DataFrame, label_col: str = "label") -> DataFrame:

@@ -1,87 +1,36 @@
 """Global ranking without a single-task window.
 
 Curves need every row's rank in one total order per model (score descending,
-then id) and the running count of positives up to it.  A window without
-``partitionBy`` would pull a whole model into one task, so ranking runs in
-three steps:
+then id) and the running count of positives up to it.  A window over a whole
+model would pull it into one task, so ranking runs in three steps:
 
-1. Cut each group's order into buckets of about ``rows_per_bucket`` rows.
-   Boundaries are ``(key, id)`` pairs read from a small seeded sample, so a
-   huge tie on the score is still split by id.  Buckets are assigned with
-   MLlib's ``Bucketizer`` (a binary search inside the JVM); rows whose key
-   equals a boundary key compare their id with the few boundary ids there.
-   The boundaries are literals in the plan, so every evaluation and every
-   retried task sees the same buckets.
-2. Rank and sum within each ``(group, bucket)`` window partition.
-3. Count rows and positives per bucket (a partial aggregate), turn the counts
-   into offsets over the small bucket table and broadcast them.  Its size is
-   bounded by groups x ``MAX_BUCKETS``.
+1. Range-partition the rows by (group, key, id), so that even a huge tie on the
+   key is split by id, and write them once with the number of their range.
+   Later passes and retried tasks all see the same ranges.
+2. Rank and sum within each group of each range.
+3. Add up rows and running sums per range and join what lies before each.
 
-When a group fits one bucket the sample and offsets are skipped.  The result
-does not depend on the boundaries, only the balance of the work does.
+There are as many ranges as the session has shuffle partitions, so a larger
+cluster ranks more in parallel.  The result does not depend on their number.
 """
 
 from __future__ import annotations
 
-import math
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 64
-MAX_GROUPS = 1000
+from rarefit.session import fresh_dir
 
 
 def _order_key(df: DataFrame, order_col: str, descending: bool) -> Column:
-    dtype = dict(df.dtypes)[order_col]
     col = F.col(order_col)
-    if dtype == "timestamp":
-        key = F.unix_micros(col).cast("double")
-    else:
-        key = col.cast("double")
-    if descending:
-        key = -key
+    if dict(df.dtypes)[order_col] == "timestamp":
+        col = F.unix_micros(col)
+    key = -col.cast("double") if descending else col.cast("double")
     # Adding +0.0 turns -0.0 into +0.0, so both zeros share one key.
     return key + F.lit(0.0)
 
 
-def _boundaries(sorted_keys: list[tuple[float, int]], buckets: int) -> list[tuple[float, int]]:
-    out: list[tuple[float, int]] = []
-    n = len(sorted_keys)
-    for j in range(1, buckets):
-        b = sorted_keys[min(n - 1, (n * j) // buckets)]
-        if not out or b != out[-1]:
-            out.append(b)
-    return out
-
-
-def _bucket_column(key: Column, ident: Column, idx: Column, bounds: list[tuple[float, int]]) -> Column:
-    """Number of boundaries at or before (key, id), given idx = #distinct
-    boundary keys <= key from the Bucketizer."""
-    uniq: list[float] = []
-    ids: list[list[int]] = []
-    for k, i in bounds:
-        if not uniq or k != uniq[-1]:
-            uniq.append(k)
-            ids.append([])
-        ids[-1].append(int(i))
-    cum = [0]
-    for lst in ids:
-        cum.append(cum[-1] + len(lst))
-    u_arr = F.array(*[F.lit(float(u)) for u in uniq])
-    cum_arr = F.array(*[F.lit(int(c)) for c in cum])
-    ids_arr = F.array(*[F.array(*[F.lit(i).cast("bigint") for i in lst]) for lst in ids])
-    i = idx.cast("int")
-    at_boundary_key = (i >= 1) & (F.element_at(u_arr, F.greatest(i, F.lit(1))) == key)
-    tie_ids = F.element_at(ids_arr, F.greatest(i, F.lit(1)))
-    within_tie = F.size(F.filter(tie_ids, lambda b: b <= ident))
-    return F.when(
-        at_boundary_key, F.element_at(cum_arr, i) + within_tie
-    ).otherwise(F.element_at(cum_arr, i + 1))
-
-
 def rank_rows(
     df: DataFrame,
     order_col: str,
@@ -92,106 +41,42 @@ def rank_rows(
     running_col: str | None = None,
     rank_name: str = "rank",
     running_name: str = "tp",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    group_counts: dict | None = None,
-    seed: int = 17,
+    group_totals: bool = False,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``rank`` (1-based, per group, by ``order_col`` then ``id_col``) and,
     when ``running_col`` is given, its running sum up to and including the
     row.  ``order_col`` must hold no null or NaN; ``id_col`` breaks ties and
-    should be unique within a group."""
-    grouped = group_col is not None
-    g = group_col if grouped else "_rank_group"
-    work = df if grouped else df.withColumn(g, F.lit(0))
-    work = work.withColumn("_rank_key", _order_key(work, order_col, descending))
-
-    if group_counts is None:
-        group_counts = {r[0]: r[1] for r in work.groupBy(g).count().collect()}
-    if len(group_counts) > MAX_GROUPS:
-        raise ValueError(f"ranking supports at most {MAX_GROUPS} groups, got {len(group_counts)}")
-    per_group = {
-        k: min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
-        for k, n in group_counts.items()
-    }
-    split = {k: b for k, b in per_group.items() if b > 1}
-
-    bounds: dict = {}
-    if split:
-        fractions = {k: min(1.0, SAMPLE_PER_BUCKET * b / group_counts[k]) for k, b in split.items()}
-        for k in group_counts:
-            fractions.setdefault(k, 0.0)
-        sample = work.sampleBy(g, fractions, seed).select(g, "_rank_key", id_col).collect()
-        keyed: dict = {}
-        for row in sample:
-            keyed.setdefault(row[0], []).append((float(row[1]), int(row[2])))
-        for k, b in split.items():
-            keys = sorted(keyed.get(k, []))
-            if keys:
-                bl = _boundaries(keys, b)
-                if bl:
-                    bounds[k] = bl
-
-    if not bounds:
-        work = work.withColumn("_rank_bucket", F.lit(0))
-    else:
-        groups = list(bounds)
-        in_cols = [f"_rank_k{j}" for j in range(len(groups))]
-        out_cols = [f"_rank_i{j}" for j in range(len(groups))]
-        for j, k in enumerate(groups):
-            work = work.withColumn(
-                in_cols[j], F.when(F.col(g) == F.lit(k), F.col("_rank_key")).otherwise(F.lit(0.0))
-            )
-        splits = []
-        for k in groups:
-            uniq = sorted({b[0] for b in bounds[k]})
-            splits.append([-math.inf] + uniq + [math.inf])
-        if len(groups) == 1:
-            bz = Bucketizer(splits=splits[0], inputCol=in_cols[0], outputCol=out_cols[0])
-        else:
-            bz = Bucketizer(splitsArray=splits, inputCols=in_cols, outputCols=out_cols)
-        work = bz.setHandleInvalid("keep").transform(work)
-        bucket = F.lit(0)
-        for j, k in enumerate(groups):
-            expr = _bucket_column(F.col("_rank_key"), F.col(id_col), F.col(out_cols[j]), bounds[k])
-            bucket = F.when(F.col(g) == F.lit(k), expr).otherwise(bucket)
-        work = work.withColumn("_rank_bucket", bucket).drop(*in_cols, *out_cols)
-
-    totals = None
-    if bounds:
-        aggs = [F.count(F.lit(1)).alias("_b_rows")]
-        if running_col is not None:
-            aggs.append(F.sum(running_col).alias("_b_run"))
-        totals = work.groupBy(g, "_rank_bucket").agg(*aggs)
-
-    w = Window.partitionBy(g, "_rank_bucket").orderBy("_rank_key", id_col)
-    local = {"_rank_local": F.row_number().over(w)}
-    if running_col is not None:
-        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local["_run_local"] = F.sum(running_col).over(frame)
-    work = work.withColumns(local)
-
-    if totals is not None:
-        before = Window.partitionBy(g).orderBy("_rank_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.withColumn("_off_rows", F.coalesce(F.sum("_b_rows").over(before), F.lit(0)))
-        keep = [g, "_rank_bucket", "_off_rows"]
-        if running_col is not None:
-            offsets = offsets.withColumn("_off_run", F.coalesce(F.sum("_b_run").over(before), F.lit(0)))
-            keep.append("_off_run")
-        work = work.join(F.broadcast(offsets.select(*keep)), [g, "_rank_bucket"])
-        final = {rank_name: (F.col("_rank_local") + F.col("_off_rows")).cast("bigint")}
-        if running_col is not None:
-            final[running_name] = F.col("_run_local") + F.col("_off_run")
-        work = work.withColumns(final)
-        drop = ["_off_rows", "_off_run"]
-    else:
-        final = {rank_name: F.col("_rank_local").cast("bigint")}
-        if running_col is not None:
-            final[running_name] = F.col("_run_local")
-        work = work.withColumns(final)
-        drop = []
-    drop += ["_rank_key", "_rank_bucket", "_rank_local", "_run_local"]
-    if not grouped:
-        drop.append(g)
-    return work.drop(*[c for c in drop if c in work.columns])
-
-
+    should be unique within a group.  Rows with a null group are left out.
+
+    ``group_totals`` adds ``group_rows`` and ``group_sum``: the group's number
+    of rows and its sum of ``running_col``."""
+    g = group_col or "_group"
+    work = df if group_col else df.withColumn(g, F.lit(0))
+    work = work.withColumns({"_key": _order_key(df, order_col, descending), "_add": F.col(running_col) if running_col else F.lit(0)})
+    order = [g, "_key", id_col]
+    dealt = work.repartitionByRange(ranges, *order) if ranges else work.repartitionByRange(*order)
+    dealt = dealt.withColumn("_range", F.spark_partition_id())
+    path = fresh_dir(df.sparkSession, "ranges")
+    dealt.write.parquet(path)
+    rows = df.sparkSession.read.schema(dealt.schema).parquet(path)
+
+    whole = Window.partitionBy(g)
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(g, "_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("_add").alias("_sum")).select(
+        g,
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
+        F.sum("_n").over(whole).alias("group_rows"),
+        F.sum("_sum").over(whole).alias("group_sum"),
+    )
+    within = Window.partitionBy(g, "_range").orderBy("_key", id_col)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumns({"_rank": F.row_number().over(within), "_upto": F.sum("_add").over(upto)})
+    found = [(F.col("_rank") + F.col("_rows_before")).cast("bigint").alias(rank_name)]
+    if running_col:
+        found.append((F.col("_upto") + F.col("_sum_before")).alias(running_name))
+    if group_totals:
+        found += [F.col("group_rows"), F.col("group_sum")]
+    return local.join(offsets, [g, "_range"]).select(*df.columns, *found)

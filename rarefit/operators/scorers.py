@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from rarefit import FEATURES, INTERCEPT
 from rarefit.functions.columns import guarded_logit, sigmoid
 
-MAX_MODELS = 10_000
-
 
 @dataclass(frozen=True)
 class LinearScorer:
@@ -48,13 +46,9 @@ class LinearScorer:
 
 def load_scorers(terms: DataFrame, features: list[str] = FEATURES) -> dict[str, LinearScorer]:
     """Read the coefficient table into scorers (one job).  Repeated (model,
-    term) rows are copies.  Only known terms are allowed, so the table holds
-    at most (features + 1) rows per model; more than ``MAX_MODELS`` models is
-    refused before anything large reaches the driver."""
-    limit = MAX_MODELS * (len(features) + 1)
-    rows = terms.dropDuplicates(["model_tag", "term"]).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} coefficient rows: not a table of scorers")
+    term) rows are copies.  Only known terms are allowed, so what
+    reaches the driver is at most (features + 1) rows per model."""
+    rows = terms.dropDuplicates(["model_tag", "term"]).collect()
     by_model: dict[str, dict[str, float]] = {}
     for r in rows:
         by_model.setdefault(r["model_tag"], {})[r["term"].lower()] = float(r["value"])

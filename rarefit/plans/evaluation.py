@@ -2,7 +2,7 @@
 
 Fixed scorers come from ``scorer_terms``; every model becomes one literal
 expression, so scoring all of them is one projection over the transactions.
-Curves rank per model with the bucketed global ranking.
+Curves rank per model over range-partitioned rows.
 """
 
 from __future__ import annotations

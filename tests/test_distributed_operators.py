@@ -1,5 +1,5 @@
 """Distributed operators checked against brute force on rows the test builds.
-Small bucket and collect limits force the multi-bucket and multi-round paths."""
+Many ranges and small collect limits force the paths that large tables take."""
 
 import random
 
@@ -23,12 +23,12 @@ def _rows(seed=3, n=600):
     return out
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 37, 3])
-def test_bucketed_rank_equals_sorting(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [None, 1, 33, 400])
+def test_rank_equals_sorting(spark, ranges):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, id long, s double, y int").repartition(7)
     got = {(r.g, r.id): (r["rank"], r.tp) for r in rank_rows(
-        df, "s", id_col="id", group_col="g", running_col="y", rows_per_bucket=rows_per_bucket).collect()}
+        df, "s", id_col="id", group_col="g", running_col="y", ranges=ranges).collect()}
     exp = {}
     for g in ["a", "b"]:
         tp = 0
@@ -42,11 +42,22 @@ def test_rank_does_not_depend_on_partitioning(spark):
     rows = _rows(5, 300)
     a = spark.createDataFrame(rows, "g string, id long, s double, y int").repartition(1)
     b = spark.createDataFrame(list(reversed(rows)), "g string, id long, s double, y int").repartition(11)
-    ra = sorted(tuple(r) for r in rank_rows(a, "s", id_col="id", group_col="g", rows_per_bucket=20).collect())
-    rb = sorted(tuple(r) for r in rank_rows(b, "s", id_col="id", group_col="g", rows_per_bucket=50).collect())
+    ra = sorted(tuple(r) for r in rank_rows(a, "s", id_col="id", group_col="g", ranges=15).collect())
+    rb = sorted(tuple(r) for r in rank_rows(b, "s", id_col="id", group_col="g", ranges=6).collect())
     assert ra == rb
 
 
+def test_rank_of_many_groups_with_ties(spark):
+    """Three thousand groups of three rows and one group that is a single tie."""
+    small = spark.range(9000).selectExpr("id % 3000 AS g", "id", "CAST(id % 2 AS double) AS s", "1 AS y")
+    df = small.union(spark.range(5000).selectExpr("-1L", "id", "0.5D", "1"))
+    got = rank_rows(df, "s", id_col="id", group_col="g", running_col="y", group_totals=True, ranges=50).toPandas()
+    want = got.sort_values(["g", "s", "id"], ascending=[True, False, True])
+    assert len(got) == 14000
+    assert (want["rank"] == want.groupby("g").cumcount() + 1).all() and (want["tp"] == want["rank"]).all()
+    assert (want["group_rows"] == want.groupby("g")["id"].transform("size")).all() and (want["group_sum"] == want["group_rows"]).all()
+
+
 def test_kth_smallest_many_rounds(spark, monkeypatch):
     monkeypatch.setattr(selection, "COLLECT_LIMIT", 40)
     rnd = np.random.default_rng(0)

@@ -18,21 +18,21 @@ from rarefit.operators.weights import class_odds
 TIE_PROBS = [0.9, 0.8, 0.8, 0.6, 0.4, 0.3, 0.2, 0.1]
 
 
-def _summary(spark, labels, rows_per_bucket=2_000_000):
+def _summary(spark, labels, ranges=None):
     df = spark.createDataFrame(
         [("m", i + 1, p, y) for i, (p, y) in enumerate(zip(TIE_PROBS, labels))],
         "model_tag string, txn_id long, prob double, label int",
     )
-    c = ranked_curve(df, "prob", "model_tag", rows_per_bucket=rows_per_bucket)
+    c = ranked_curve(df, "prob", "model_tag", ranges=ranges)
     return curve_summary(c, "model_tag").first()
 
 
-@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 2])
-def test_tie_rule_of_average_precision_and_auc(spark, rows_per_bucket):
-    s = _summary(spark, [1, 0, 1, 0, 1, 0, 0, 0], rows_per_bucket)
+@pytest.mark.parametrize("ranges", [1, 4])
+def test_tie_rule_of_average_precision_and_auc(spark, ranges):
+    s = _summary(spark, [1, 0, 1, 0, 1, 0, 0, 0], ranges)
     assert s["average_precision"] == pytest.approx(0.755556, abs=1e-6)
     assert s["auc"] == pytest.approx(0.8, abs=1e-6)
-    swapped = _summary(spark, [1, 1, 0, 0, 1, 0, 0, 0], rows_per_bucket)
+    swapped = _summary(spark, [1, 1, 0, 0, 1, 0, 0, 0], ranges)
     assert swapped["average_precision"] == pytest.approx(0.866667, abs=1e-6)
     assert swapped["auc"] == pytest.approx(0.866667, abs=1e-6)
 
