@@ -20,6 +20,8 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 PIECE = 4096
 #: Below this margin the text's distinct words are encoded once more, with shorter matches allowed.
 LOOK_AGAIN = 0.01
+#: Parts in which each language's samples are picked first, so that no task sees a whole language.
+PARTS = 256
 #: Texts with fewer bytes of letters hardly compress, so a narrow margin says nothing against them.
 TOO_SHORT = 100
 
@@ -46,7 +48,9 @@ def fit_dictionaries(
         F.col("lang").cast("string").alias("lang"), order.alias("order"), F.col("text").substr(start, F.lit(sample_chars)).alias("piece")
     )
     first = Window.partitionBy("lang").orderBy("order", "piece")
+    first_of_part = Window.partitionBy("lang", F.pmod("order", F.lit(PARTS))).orderBy("order", "piece")
     frequent = {r.lang: -r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("n", F.row_number().over(first_of_part)).where(F.col("n") <= samples)
     picked = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= samples).select("lang", "piece", "n").collect()
     out: dict[str, list[bytes]] = {}
     for r in sorted(picked, key=lambda r: (frequent[r.lang], r.lang, r.n)):
