@@ -17,8 +17,6 @@ from rarefit.llm.common import keep_written, text_key
 #: Words in a passage.  The search takes one from every half passage on, so the two halves add up.
 PASSAGE, HALF = 32, 16
 MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
-#: Words in more than this share of passages say nothing about the topic.
-COMMON = 0.05
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -85,28 +83,25 @@ def _informative(texts: list[np.ndarray], weight: np.ndarray, length: int) -> tu
 
 def inverse_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """The weight of each word number: the root of its inverse document frequency
-    over all passages, 0 for common words.  With this weight rare and frequent words
-    spread the passages equally, so no few frequent words fill the latent space."""
+    over the distinct passages, so that copies of a text do not make its words frequent.
+    With this weight rare and frequent words spread the passages equally, so no few
+    frequent words fill the latent space, and every word keeps some weight."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, passages = np.zeros(size + 1, np.int64), 0
+        seen = np.zeros(size + 1, np.int64)
         for b in batches:
-            for raw in b["words"]:
-                w = np.frombuffer(raw, np.int32)
-                some = np.flatnonzero(w)
-                key = np.unique(some // PASSAGE * (size + 1) + w[some])
-                seen += np.bincount(key % (size + 1), minlength=size + 1)
-                passages += -(-len(w) // PASSAGE)
-        seen[0] = passages
+            words = np.frombuffer(b"".join(p.ljust(4 * PASSAGE, b"\0") for p in b["passage"]), np.int32)
+            words = np.sort(words.reshape(-1, PASSAGE), axis=1)
+            seen += np.bincount(words[np.diff(words, axis=1, prepend=0) > 0], minlength=size + 1)
+            seen[0] += len(b)
         yield pd.DataFrame({"n": [seen]})
 
+    cut = f"explode(transform(sequence(1, octet_length(words), {4 * PASSAGE}), i -> substring(words, i, {4 * PASSAGE})))"
+    passages = texts.where("octet_length(words) > 0").select(F.expr(cut).alias("passage")).distinct()
     total = np.zeros(size + 1)
-    for r in texts.select("words").mapInPandas(run, "n array<long>").select(F.posexplode("n")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+    for r in passages.mapInPandas(run, "n array<long>").select(F.posexplode("n")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         total[r.pos] = r.n
-    passages = max(total[0], 1.0)
-    weight = np.sqrt(passages / (total + 20))
-    if passages > 20 / COMMON:
-        weight[total > COMMON * passages] = 0
+    weight = np.sqrt(max(total[0], 1.0) / (total + 20))
     weight[0] = 0
     return weight.astype(np.float32)
 

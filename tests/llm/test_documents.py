@@ -190,6 +190,16 @@ def test_leaks_word_for_word_and_reworded(spark, docs):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(every, benchmark).collect()} == {(5000, 7), (5001, 7)}
 
 
+def test_leaks_that_fill_much_of_the_corpus(spark):
+    """Made-up texts: one item is copied into a fifth of all documents, the other has only words that every document uses."""
+    rng = random.Random(6)
+    copied, frequent = _text(rng, 24), " ".join(rng.choice(WORDS["en"]) for _ in range(24))
+    rows = [(i, copied) for i in range(200)] + [(200 + i, " ".join(rng.choices(WORDS["en"], k=32))) for i in range(800)] + [(1000, frequent)]
+    items = spark.createDataFrame([(1, copied), (2, frequent)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert found >= {(i, 1) for i in range(200)} | {(1000, 2)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert sharding.shard_documents(none).count() == 0
