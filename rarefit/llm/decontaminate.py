@@ -16,6 +16,8 @@ from rarefit.llm.common import keep_written, text_key
 
 #: Words in a passage.  The search takes one from every half passage on, so the two halves add up.
 PASSAGE, HALF = 32, 16
+#: Words in a row that are also looked up exactly, whatever the latent space says.
+RUN = 8
 MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -53,20 +55,51 @@ def _places(words: list[int]) -> dict[int, int]:
     return out
 
 
-def read_items(rows: list[tuple[int, str]], least_words: int) -> tuple[dict[bytes, int], list[Item]]:
-    """Word numbers (from 1) of all items' words, and the items with enough words."""
+def read_items(rows: list[tuple[int, str]]) -> tuple[dict[bytes, int], list[Item]]:
+    """Word numbers (from 1) of all items' words, and the items that have words."""
     vocabulary: dict[bytes, int] = {}
     items = []
     for item_id, text in rows:
         ids = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in plain_words(text)]
-        if len(ids) < least_words:
+        if not ids:
             continue
         sentences = [s for s in text.replace("?", ".").replace("!", ".").replace("\n", ".").split(".") if plain_words(s)]
         answer = ids[-max(3, min(len(plain_words(sentences[-1])), len(ids) // 2)) :]
-        items.append(Item(item_id, np.array(ids), _places(ids), len(answer), _places(answer)))
+        items.append(Item(item_id, np.array(ids, np.int32), _places(ids), len(answer), _places(answer)))
     return vocabulary, items
 
 
+class Runs:
+    """Finds runs of up to ``RUN`` words: short items as a whole, longer ones by each of their runs."""
+
+    def __init__(self, items: list[Item]):
+        self.factor = np.random.default_rng(3).integers(1, 1 << 62, RUN).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+        owners: list[dict[int, set[int]]] = [{} for _ in range(RUN + 1)]
+        for i, item in enumerate(items):
+            length = min(RUN, len(item.words))
+            for at in range(0, len(item.words) - length + 1, RUN):
+                key = int((item.words[at : at + length].astype(np.uint64) * self.factor[:length]).sum())
+                owners[length].setdefault(key, set()).add(i)
+        self.owners = owners
+        self.keys = [np.array(sorted(o), np.uint64) for o in owners]
+
+    def find(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where a run begins in ``words`` and the item that has it; word 0 is in none."""
+        at = np.flatnonzero(words)
+        key = np.zeros(len(at), np.uint64)
+        for length in range(1, RUN + 1):
+            if length > 1:
+                inside = at + length <= len(words)
+                at, key = at[inside], key[inside]
+                known = words[at + length - 1] > 0
+                at, key = at[known], key[known]
+            key = key + words[at + length - 1].astype(np.uint64) * self.factor[length - 1]
+            if len(keys := self.keys[length]):
+                hit = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key)
+                for p, k in zip(at[hit].tolist(), key[hit].tolist()):
+                    yield from ((p, i) for i in self.owners[length][k])
+
+
 def _informative(texts: list[np.ndarray], weight: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words with a weight, each once for every piece of ``length`` words that it
     is in: word numbers and pieces, sorted by piece.  Pieces count on over the
@@ -147,29 +180,37 @@ def find_leaks(
 ) -> DataFrame:
     """Benchmark items that a document holds, word for word or reworded.
 
-    Returns one row per pair: doc_id, text_key, item_id, cosine (in latent space)
-    and common (share of the item's words, in order, that the best passage has).
-
-    All documents' passages are compared with all items in a latent semantic
-    space; candidates count if the longest common subsequence covers
-    ``least_common`` of the item and ``least_answer`` of its last sentence.
-    Items go in blocks of ``items_at_once``, which bounds what is sent to the
-    tasks.  Null and empty texts match nothing; so do items of fewer than ``least_words`` words.
+    Returns one row per pair: doc_id, text_key, item_id, cosine (in latent space,
+    of the best passage and the part of the item most like it) and common (share
+    of the item's words, in order, that the document has there).
+
+    Items are cut into parts of at most a passage.  All documents' passages are
+    compared with all parts in a latent semantic space, and runs of words are
+    looked up exactly; candidates count if the longest common subsequence covers
+    ``least_common`` of the whole item and ``least_answer`` of its last sentence.
+    Items of fewer than ``least_words`` words have to be there word for word.
+    Items go in blocks of ``items_at_once``, fewer if they are long, which bounds what is
+    sent to the tasks.  Null and empty texts match nothing.
     """
     rows = benchmark.select("item_id", "text").where("text is not null").distinct().orderBy("item_id", "text")
-    held, found = [], []
+    held, size, found = [], 0, []
     for r in rows.toLocalIterator():
         held.append((r.item_id, r.text))
-        if len(held) == items_at_once:
+        size += 1 + len(r.text) // 500
+        if size >= items_at_once:
             found.append(_find(docs, held, least_cosine, least_common, least_answer, least_words))
-            held = []
+            held, size = [], 0
     if held or not found:
         found.append(_find(docs, held, least_cosine, least_common, least_answer, least_words))
     return reduce(DataFrame.union, found)
 
 
+def _contains(words: np.ndarray, item: np.ndarray) -> bool:
+    return item.tobytes() in {words[k : k + len(item)].tobytes() for k in range(len(words) - len(item) + 1)}
+
+
 def _find(docs: DataFrame, rows: list, least_cosine: float, least_common: float, least_answer: float, least_words: int) -> DataFrame:
-    vocabulary, items = read_items(rows, least_words)
+    vocabulary, items = read_items(rows)
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number_of = vocabulary.get
@@ -184,8 +225,12 @@ def _find(docs: DataFrame, rows: list, least_cosine: float, least_common: float,
     texts = keep_written(plain.mapInPandas(number, "doc_id long, text_key long, words binary"), "numbered-words")
     weight = inverse_frequencies(texts, len(vocabulary))
     axes = latent_axes(texts, weight) * weight[:, None]
-    latent = np.array([axes[i.words].sum(axis=0) for i in items]).reshape(len(items), axes.shape[1])
+    parts = [(i, p) for i, item in enumerate(items) for p in np.array_split(item.words, -(-len(item.words) // PASSAGE))]
+    owner = np.array([i for i, _ in parts], np.int64)
+    latent = np.array([axes[p].sum(axis=0) for _, p in parts]).reshape(len(parts), axes.shape[1])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    first_part = np.searchsorted(owner, np.arange(len(items) + 1))
+    runs = Runs(items)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -200,17 +245,32 @@ def _find(docs: DataFrame, rows: list, least_cosine: float, least_common: float,
                 halves[some] = np.add.reduceat(axes[word], start, axis=0)
                 passages = halves[:-1] + halves[1:]
                 passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                near = passages @ latent.T
-                for p, i in zip(*np.nonzero(near >= least_cosine)):
+                near: dict[tuple[int, int], float] = {}
+                for top in range(0, len(passages), 4096):
+                    cosine = passages[top : top + 4096] @ latent.T
+                    p, k = np.nonzero(cosine >= least_cosine)
+                    for place, c in zip(zip((p + top).tolist(), owner[k].tolist()), cosine[p, k].tolist()):
+                        near[place] = max(near.get(place, 0.0), c)
+                for doc, words in enumerate(each):
+                    for begin, i in runs.find(words):
+                        p = int(first[doc]) + begin // HALF
+                        if (p, i) not in near:
+                            near[p, i] = float((latent[first_part[i] : first_part[i + 1]] @ passages[p]).max())
+                for (p, i), cosine in sorted(near.items(), key=lambda n: -n[1]):
                     doc = int(np.searchsorted(first, p, side="right")) - 1
-                    item, size, begin = items[i], len(items[i].words), (int(p) - int(first[doc])) * HALF
+                    if best.get((at + doc, i), (0.0, 0.0))[0] == 1:
+                        continue  # the whole item is there, at a passage no less alike
+                    item, size, begin = items[i], len(items[i].words), (p - int(first[doc])) * HALF
                     region = each[doc][max(0, begin - size) : begin + PASSAGE + size]
                     there = set(region.tolist())
                     if sum(map(there.__contains__, item.words.tolist())) < least_common * size:
                         continue  # no order of these words could be long enough
-                    common = common_length(item.places, size, region) / size
+                    if size < least_words:
+                        common = float(_contains(region, item.words))
+                    else:
+                        common = common_length(item.places, size, region) / size
                     if common >= least_common and common_length(item.answer, item.answer_size, region) >= least_answer * item.answer_size:
-                        best[at + doc, i] = max(best.get((at + doc, i), (0.0, 0.0)), (common, float(near[p, i])))
+                        best[at + doc, i] = max(best.get((at + doc, i), (0.0, -1.0)), (common, cosine))
             ids, keys = b["doc_id"].tolist(), b["text_key"].tolist()
             out = [(ids[d], keys[d], items[i].id, cosine, common) for (d, i), (common, cosine) in best.items()]
             yield pd.DataFrame(out, columns=["doc_id", "text_key", "item_id", "cosine", "common"])

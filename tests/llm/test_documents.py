@@ -200,6 +200,17 @@ def test_leaks_that_fill_much_of_the_corpus(spark):
     assert found >= {(i, 1) for i in range(200)} | {(1000, 2)}
 
 
+def test_long_and_short_leaks(spark, docs):
+    """Made-up items of 300 and 3 words, copied word for word; the last text has the short one's words in another order."""
+    rng = random.Random(8)
+    long, short = _text(rng, 300), "seven blue whales"
+    rows = [(5000 + i, f"{_text(rng, 100 + i)} {long} {_text(rng, 100)}") for i in range(16)]
+    rows += [(6000, f"{_text(rng, 50)} Seven blue whales! {_text(rng, 50)}"), (6001, f"{_text(rng, 50)} blue seven whales")]
+    every = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    benchmark = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(every, benchmark).collect()} == {(5000 + i, 1) for i in range(16)} | {(6000, 2)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert sharding.shard_documents(none).count() == 0
