@@ -10,6 +10,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,18 +66,10 @@ def _position(keys: np.ndarray, level: int, probe: int, bits: np.ndarray | np.ui
     return (h + np.uint64(probe) * ((h >> np.uint64(33)) | np.uint64(1))) % bits
 
 
-def build_segment(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
-    """The filter of some n-grams: one of count c enters once for each level up to c.
-
-    If the bytes would pass ``most_bytes``, the rarest n-grams stay out, for
-    which the model then falls back on single words.
-    """
+def build_segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The filter of some n-grams: one of count c enters once for each level up to c."""
     level = np.searchsorted(LEVELS, counts, side="right")
-    least = 1
-    while (size := int(level.sum()) * BITS_PER_ENTRY // 8 + 8) > most_bytes and len(keys):
-        least += 1
-        keep = level >= least
-        keys, level = keys[keep], level[keep]
+    size = int(level.sum()) * BITS_PER_ENTRY // 8 + 8
     filled = np.zeros(size * 8, bool)
     bits = np.uint64(size * 8)
     for k in range(1, int(level.max(initial=0)) + 1):
@@ -87,19 +80,23 @@ def build_segment(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> byte
 
 @dataclass(frozen=True)
 class CountFilter:
-    """All segments in one array; ``start`` has the byte at which each begins, and the end."""
+    """Neighbouring segments in one array; ``start`` has the byte at which each begins, and the end.
+    ``first`` is the number of the first one, ``segments`` how many there are in all (0: just these)."""
 
     data: np.ndarray
     start: np.ndarray
+    first: int = 0
+    segments: int = 0
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised counts of n-grams, 0 if unseen, by probing level after level
-        until one is missing.  Frequent n-grams have many levels, so each distinct one is probed once."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Levels of the n-grams' counts, 0 if unseen or in another segment, by probing level after
+        level until one is missing.  Frequent n-grams have many levels, so each distinct one is probed once."""
         ids, keys = pd.factorize(keys)
-        segment = (keys % np.uint64(len(self.start) - 1)).astype(np.int64)
+        segment = (keys % np.uint64(self.segments or len(self.start) - 1)).astype(np.int64) - self.first
+        level, left = np.zeros(len(keys), np.uint8), np.flatnonzero((segment >= 0) & (segment < len(self.start) - 1))
+        segment = np.clip(segment, 0, len(self.start) - 2)
         first = self.start[segment]
         bits = ((self.start[segment + 1] - first) * 8).astype(np.uint64)
-        level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for k in range(1, len(LEVELS) + 1):
             for probe in range(PROBES):
                 place = _position(keys[left], k, probe, bits[left])
@@ -108,7 +105,71 @@ class CountFilter:
             if not len(left):
                 break
             level[left] = k
-        return np.concatenate([[0], LEVELS])[level][ids]
+        return level[ids]
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """Quantised counts of n-grams."""
+        return np.concatenate([[0], LEVELS])[self.levels(keys)]
+
+    def of_tokens(self, block: np.ndarray) -> np.ndarray:
+        """Two rows: the level of every token, and of its pair with the one before it."""
+        ids, distinct = pd.factorize(block)
+        return np.stack([self.levels(word_key(distinct))[ids], self.levels(pair_key(np.concatenate([[END], block[:-1]]), block))])
+
+
+class StoredFilter:
+    """The filter of all n-grams, in a table (segment, bits).  It is sent to the
+    workers in groups of segments of up to ``most_bytes``, one after the other."""
+
+    def __init__(self, table: DataFrame, segments: int, most_bytes: int):
+        self.table, self.segments = table, segments
+        size = dict(table.select("segment", F.octet_length("bits")).collect())
+        self.size = [size.get(s, 1) for s in range(segments)]
+        self.groups, held = [0], 0
+        for s, n in enumerate(self.size):
+            if held and held + n > most_bytes:
+                self.groups.append(s)
+                held = 0
+            held += n
+        self.groups.append(segments)
+        self.sent: tuple[int, Broadcast] | None = None
+
+    def send(self, group: int) -> Broadcast:
+        """Broadcast a group; the last one sent is kept."""
+        if self.sent is None or self.sent[0] != group:
+            low, high = self.groups[group : group + 2]
+            data, start = np.zeros(sum(self.size[low:high]), np.uint8), np.concatenate([[0], np.cumsum(self.size[low:high])]).astype(np.int64)
+            for r in self.table.where(F.col("segment").between(low, high - 1)).select("segment", "bits").toLocalIterator():
+                data[start[r.segment - low] : start[r.segment - low + 1]] = np.frombuffer(r.bits, np.uint8)
+            self.sent = group, self.table.sparkSession.sparkContext.broadcast(CountFilter(data, start, low, self.segments))
+        return self.sent[1]
+
+    def prepare(self, texts: DataFrame) -> tuple[DataFrame, Broadcast]:
+        """``texts`` with ``levels``, what all groups but the last tell of each text's tokens
+        (null if there is just one group), and the last group."""
+        texts = texts.withColumn("levels", F.lit(None).cast("binary"))
+        for group in range(len(self.groups) - 2):
+            shared = self.send(group)
+
+            def run(batches: Iterator[pd.DataFrame], shared: Broadcast = shared) -> Iterator[pd.DataFrame]:
+                for b in batches:
+                    for rows, block, starts in _blocks(b["text"]):
+                        part = b.iloc[rows].copy()
+                        found = token_levels(shared.value, part["levels"], block)
+                        part["levels"] = [found[:, s:e].tobytes() for s, e in zip(starts, np.append(starts[1:], len(block)))]
+                        yield part
+
+            texts = keep_written(texts.mapInPandas(run, texts.schema), "token-levels")
+            shared.unpersist()
+        return texts, self.send(len(self.groups) - 2)
+
+
+def token_levels(table: CountFilter, before: pd.Series, block: np.ndarray) -> np.ndarray:
+    """The levels of a block's tokens and pairs in ``table``, with those found ``before`` in other segments."""
+    found = table.of_tokens(block)
+    if before.notna().all():
+        found += np.concatenate([np.frombuffer(v, np.uint8).reshape(2, -1) for v in before], axis=1)
+    return found
 
 
 @dataclass(frozen=True)
@@ -117,7 +178,6 @@ class LanguageModel:
     ``unseen``: for each level of a history's count, the share of its successors
     that are new; that share of the probability goes to single words."""
 
-    filter: CountFilter
     words: np.ndarray
     word_counts: np.ndarray
     n_tokens: int
@@ -130,17 +190,14 @@ class LanguageModel:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, self.word_counts[at], 0)
 
-    def token_scores(self, all_tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of every token after the one before it."""
-        ids, distinct = pd.factorize(all_tokens)
-        single = self.filter.counts(word_key(distinct))
-        alone = ((single + 1) / (self.n_tokens + self.n_types + 1))[ids]
-        before = np.concatenate([[END], all_tokens[:-1]])
-        start = self.filter.counts(word_key(np.array([END])))
-        history = np.concatenate([start, single[ids[:-1]]])
-        pair = np.minimum(self.filter.counts(pair_key(before, all_tokens)), history)
-        share = self.unseen[np.searchsorted(LEVELS, history, side="right")]
-        return np.log10(np.where(history > 0, (1 - share) * pair / np.maximum(history, 1) + share * alone, alone))
+    def token_scores(self, levels: np.ndarray) -> np.ndarray:
+        """log10 probability of every token after the one before it, from the levels
+        of whole texts; before a text's first token stands an end, as at the block's end."""
+        single, pair = np.concatenate([[0], LEVELS])[levels]
+        alone = (single + 1) / (self.n_tokens + self.n_types + 1)
+        history = np.roll(single, 1)
+        share = self.unseen[np.roll(levels[0], 1)]
+        return np.log10(np.where(history > 0, (1 - share) * np.minimum(pair, history) / np.maximum(history, 1) + share * alone, alone))
 
 
 def _count(texts: Iterator[pd.Series], segments: int) -> Iterator[pd.DataFrame]:
@@ -179,22 +236,20 @@ def _merge(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_language_model(
     docs: DataFrame, learn: Column, most_filter_bytes: int = 256 << 20, frequent_words: int = 4_000_000, weight_texts: int = 2_000
-) -> tuple[LanguageModel, DataFrame]:
+) -> tuple[tuple[LanguageModel, StoredFilter], DataFrame]:
     """Count every word and word pair of the texts in ``learn``.
 
-    Returns the model, which is small enough to broadcast, and a table (word,
-    n) with the exact counts of the words that are not among its up to
+    Returns the model with its filter, and a table (word, n) with the exact counts of the words that are not among its up to
     ``frequent_words`` most frequent ones (16 bytes each).
 
-    The filter grows with the n-grams up to ``most_filter_bytes``; past that
-    the rarest pairs are left to the single-word part.  All counts are gathered by segments
+    The filter holds every n-gram; past ``most_filter_bytes`` it is looked up
+    in several passes over the texts.  All counts are gathered by segments
     of the hash, so no task holds more than a few MB of them.  Only the shares
     ``unseen`` come from a sample, the whole texts of ``weight_texts``
     documents that a hash of the id picks.
     """
     train = docs.where(learn).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     segments = int(16 + (train.agg(F.sum(F.length("text"))).first()[0] or 0) // TEXT_PER_SEGMENT)
-    most_bytes = most_filter_bytes // segments
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _count((b["text"] for b in batches), segments)
@@ -202,7 +257,7 @@ def fit_language_model(
     def build(parts: pd.DataFrame) -> pd.DataFrame:
         words, counts = _merge(parts[parts["kind"] == 0])
         pairs, pair_counts = _merge(parts[parts["kind"] == 1])
-        bits = build_segment(np.concatenate([word_key(words), pairs]), np.concatenate([counts, pair_counts]), most_bytes)
+        bits = build_segment(np.concatenate([word_key(words), pairs]), np.concatenate([counts, pair_counts]))
         return pd.DataFrame(
             {"segment": parts["segment"].iloc[:1], "bits": [bits], "words": [words.tobytes()], "counts": [counts.tobytes()], "types": [len(words)], "tokens": [int(counts.sum())]}
         )
@@ -241,39 +296,34 @@ def fit_language_model(
     known = [(np.frombuffer(r.words, np.uint64), np.frombuffer(r.counts, np.int64)) for r in stored.mapInPandas(packed, "words binary, counts binary").toLocalIterator()]
     words, counts = (np.concatenate([np.empty(0, kind), *v]) for kind, v in zip((np.uint64, np.int64), zip(*known))) if known else (np.empty(0, np.uint64), np.empty(0, np.int64))
     order = np.argsort(words)
-    pieces = dict(built.select("segment", "bits").toLocalIterator())
-    sizes = [len(pieces.get(s, b"\0")) for s in range(segments)]
-    data = np.frombuffer(b"".join(pieces.get(s, b"\0") for s in range(segments)), np.uint8)
-    del pieces
-    table = CountFilter(data, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
-    model = LanguageModel(table, words[order], counts[order], int(n_tokens), int(n_types), np.full(len(LEVELS) + 1, 0.5))
-    return LanguageModel(**{**vars(model), "unseen": _unseen_shares(train, model, weight_texts)}), stored.mapInPandas(others, "word long, n long")
+    table = StoredFilter(built.select("segment", "bits"), segments, most_filter_bytes)
+    model = LanguageModel(words[order], counts[order], int(n_tokens), int(n_types), _unseen_shares(train, table, weight_texts))
+    return (model, table), stored.mapInPandas(others, "word long, n long")
 
 
-def _unseen_shares(train: DataFrame, model: LanguageModel, weight_texts: int) -> np.ndarray:
+def _unseen_shares(train: DataFrame, table: StoredFilter, weight_texts: int) -> np.ndarray:
     """For each level of a history's count, how many of the pairs after it occur just once (Good and Turing's estimate of new ones)."""
-    shared = train.sparkSession.sparkContext.broadcast(model)
     picked = train.orderBy(F.xxhash64("doc_id", F.lit("weights"))).select("doc_id").limit(weight_texts)
 
+    texts, shared = table.prepare(train.join(F.broadcast(picked), "doc_id").select("text"))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value.filter
         for b in batches:
-            for _, block, _ in _blocks(b["text"]):
-                before = np.concatenate([[END], block[:-1]])
-                level = np.searchsorted(LEVELS, table.counts(word_key(before)), side="right")
-                once = table.counts(pair_key(before, block)) <= 1
+            for rows, block, _ in _blocks(b["text"]):
+                single, pair = token_levels(shared.value, b["levels"].iloc[rows], block)
+                level, once = np.roll(single, 1), pair <= 1
                 n = np.bincount(level)
                 some = np.flatnonzero(n)
                 yield pd.DataFrame({"level": some, "n": n[some], "once": np.bincount(level, once)[some].astype(np.int64)})
 
-    rows = train.join(F.broadcast(picked), "doc_id").select("text").mapInPandas(run, "level int, n long, once long")
+    rows = texts.mapInPandas(run, "level int, n long, once long")
     share = np.full(len(LEVELS) + 1, 0.5)
     for r in rows.groupBy("level").agg(F.sum("n").alias("n"), F.sum("once").alias("once")).collect():
         share[r.level] = (r.once + 1) / (r.n + 2)
     return share
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, other_words: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, fitted: tuple[LanguageModel, StoredFilter], other_words: DataFrame) -> DataFrame:
     """Score every whole text; null counts as empty, which still has its end.
 
     Returns one row per row of ``docs``: doc_id, n_tokens (words and one end),
@@ -282,12 +332,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, other_words: DataFrame) -
     (log10 probability under the model).  Words outside the model's frequent
     ones get their exact counts by a join with ``other_words``.
     """
+    model, table = fitted
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows, last = table.prepare(rows)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lm = shared.value
         for b in batches:
             for rows, block, starts in _blocks(b["text"]):
+                levels = token_levels(last.value, b["levels"].iloc[rows], block)
                 ids, distinct = pd.factorize(block)
                 exact = lm.exact(distinct)
                 ends = np.append(starts[1:], len(block))
@@ -295,11 +349,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, other_words: DataFrame) -
                 yield pd.DataFrame({
                     "row": b["row"].iloc[rows].to_numpy(), "doc_id": b["doc_id"].iloc[rows].to_numpy(), "n_tokens": ends - starts,
                     "n_known": np.add.reduceat((~other).astype(np.int64), starts),
-                    "base": np.add.reduceat(np.log10(exact + 1.0)[ids], starts), "score": np.add.reduceat(lm.token_scores(block), starts),
+                    "base": np.add.reduceat(np.log10(exact + 1.0)[ids], starts), "score": np.add.reduceat(lm.token_scores(levels), starts),
                     "others": [block[s:e][other[s:e]].view(np.int64) for s, e in zip(starts, ends)],
                 })
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     kinds = "row long, doc_id long, n_tokens long, n_known long, base double, score double, others array<long>"
     scored = keep_written(rows.mapInPandas(run, kinds), "text-scores")
     rare = scored.select("row", F.explode("others").alias("word")).join(other_words, "word")

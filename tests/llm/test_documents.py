@@ -170,10 +170,19 @@ def test_language_model_counts(docs, frequent):
         assert got[i].score < 0
 
 
+def test_filter_in_several_passes_scores_alike(docs):
+    rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    scores = []
+    for most_bytes in (256 << 20, 20_000):
+        fitted, others = bloom_lm.fit_language_model(rows, F.lit(True), most_filter_bytes=most_bytes)
+        scores.append({r.doc_id: r.score for r in bloom_lm.score_texts(rows, fitted, others).collect()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_filter_never_misses_and_rarely_invents():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 20_000).astype(np.uint64), rng.integers(1, 50, 20_000)
-    data = np.frombuffer(bloom_lm.build_segment(keys, counts, 1 << 30), np.uint8)
+    data = np.frombuffer(bloom_lm.build_segment(keys, counts), np.uint8)
     table = bloom_lm.CountFilter(data, np.array([0, len(data)]))
     assert (table.counts(keys) >= bloom_lm.LEVELS[np.searchsorted(bloom_lm.LEVELS, counts, side="right") - 1]).all()
     assert (table.counts(rng.integers(0, 1 << 63, 20_000).astype(np.uint64)) > 0).mean() < 0.05
