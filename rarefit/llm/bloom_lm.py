@@ -235,7 +235,7 @@ def _merge(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_language_model(
-    docs: DataFrame, learn: Column, most_filter_bytes: int = 256 << 20, frequent_words: int = 4_000_000, weight_texts: int = 2_000
+    docs: DataFrame, learn: Column, most_filter_bytes: int = 256 << 20, frequent_words: int = 4_000_000
 ) -> tuple[tuple[LanguageModel, StoredFilter], DataFrame]:
     """Count every word and word pair of the texts in ``learn``.
 
@@ -244,9 +244,8 @@ def fit_language_model(
 
     The filter holds every n-gram; past ``most_filter_bytes`` it is looked up
     in several passes over the texts.  All counts are gathered by segments
-    of the hash, so no task holds more than a few MB of them.  Only the shares
-    ``unseen`` come from a sample, the whole texts of ``weight_texts``
-    documents that a hash of the id picks.
+    of the hash, so no task holds more than a few MB of them.  The shares ``unseen``
+    come from all texts in ``learn``.
     """
     train = docs.where(learn).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     segments = int(16 + (train.agg(F.sum(F.length("text"))).first()[0] or 0) // TEXT_PER_SEGMENT)
@@ -297,15 +296,13 @@ def fit_language_model(
     words, counts = (np.concatenate([np.empty(0, kind), *v]) for kind, v in zip((np.uint64, np.int64), zip(*known))) if known else (np.empty(0, np.uint64), np.empty(0, np.int64))
     order = np.argsort(words)
     table = StoredFilter(built.select("segment", "bits"), segments, most_filter_bytes)
-    model = LanguageModel(words[order], counts[order], int(n_tokens), int(n_types), _unseen_shares(train, table, weight_texts))
+    model = LanguageModel(words[order], counts[order], int(n_tokens), int(n_types), _unseen_shares(train, table))
     return (model, table), stored.mapInPandas(others, "word long, n long")
 
 
-def _unseen_shares(train: DataFrame, table: StoredFilter, weight_texts: int) -> np.ndarray:
+def _unseen_shares(train: DataFrame, table: StoredFilter) -> np.ndarray:
     """For each level of a history's count, how many of the pairs after it occur just once (Good and Turing's estimate of new ones)."""
-    picked = train.orderBy(F.xxhash64("doc_id", F.lit("weights"))).select("doc_id").limit(weight_texts)
-
-    texts, shared = table.prepare(train.join(F.broadcast(picked), "doc_id").select("text"))
+    texts, shared = table.prepare(train.select("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

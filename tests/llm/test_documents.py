@@ -179,6 +179,13 @@ def test_filter_in_several_passes_scores_alike(docs):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_shares_of_new_pairs_come_from_all_texts(spark):
+    """Only one of 20,000 texts has the word that occurs 30 times, each time before a new one."""
+    rows = [(i, "same words") for i in range(20_000)] + [(20_000, " ".join(f"rare new{i}" for i in range(30)))]
+    (model, _), _ = bloom_lm.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True))
+    assert model.unseen[np.searchsorted(bloom_lm.LEVELS, 30, side="right")] > 0.9
+
+
 def test_filter_never_misses_and_rarely_invents():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 20_000).astype(np.uint64), rng.integers(1, 50, 20_000)
