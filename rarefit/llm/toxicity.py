@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: Steps between the four characters of a subsequence; every skipped character counts times DECAY.
 STEPS = ((1, 1, 1), (1, 1, 2), (1, 2, 1), (2, 1, 1), (1, 1, 3), (1, 3, 1), (1, 2, 2), (2, 1, 2), (2, 2, 1), (2, 2, 2))
 DECAY = 0.6
-#: Letters of a word that are looked at; real words are shorter.
+#: Letters that are looked at together; real words are shorter.
 LONGEST = 40
 #: Words with a lower decision value count as harmless.
 SUSPECT = 0.8
@@ -39,6 +39,16 @@ def plain_words(text: str) -> list[str]:
     return words
 
 
+def parts_of_words(text: str) -> list[str]:
+    """What stands between punctuation marks and digits, so that 'you,idiot' has 'idiot'."""
+    return NOT_LETTERS.sub(" ", text.lower()).split()
+
+
+def pieces(word: str) -> list[str]:
+    """A word of up to ``LONGEST`` letters as it is, a longer one in pieces that overlap by half."""
+    return [word[at : at + LONGEST] for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2)]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All gapped subsequences of the words, edges included: the word's number,
     the subsequence's code and its weight, scaled so that the weights of a word have length 1."""
@@ -89,8 +99,16 @@ class ToxicityModel:
     logit: np.ndarray
 
     def decide(self, words: list[str]) -> np.ndarray:
-        owner, keys, weights = subsequences(words)
-        return np.bincount(owner, self.by_code[keys] * weights, len(words))
+        """Decision value of each word, of a long one that of its most toxic piece."""
+        each = [pieces(w) for w in words]
+        flat, values = [p for own in each for p in own], []
+        for at in range(0, len(flat), 20_000):
+            part = flat[at : at + 20_000]
+            owner, keys, weights = subsequences(part)
+            values.append(np.bincount(owner, self.by_code[keys] * weights, len(part)))
+        if not values:
+            return np.zeros(0)
+        return np.maximum.reduceat(np.concatenate(values), np.cumsum([0, *map(len, each[:-1])]))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(evidence @ self.logit[:-1] + self.logit[-1], -50, 50)))
@@ -107,7 +125,7 @@ class Reader:
     def evidence(self, texts: Iterator[str | None]) -> np.ndarray:
         """For each text the decision value of its most toxic word (0 at least),
         and the sum of what the toxic words after it have above 1."""
-        words = [set(plain_words(t or "")) for t in texts]
+        words = [{*plain_words(t or ""), *parts_of_words(t or "")} for t in texts]
         if len(self.seen) > self.most_words:
             self.seen, self.marked = set(), {}
         new = list(set().union(*words) - self.seen)

@@ -155,6 +155,17 @@ def test_quality_and_toxicity_of_held_out_texts(spark):
     assert found[9002].score > 0.7 and found[9003].score > 0.7 and found[9000].score == found[9001].score < 0.3
 
 
+def test_toxic_parts_of_long_words():
+    """Made-up words; the insult stands behind the 40th letter, or between punctuation marks."""
+    owner, keys, weights = toxicity.subsequences(["idiot"])
+    model = toxicity.ToxicityModel(np.bincount(keys, 5 * weights, 1 << 20), np.array([5.0, 0.0, -4.0]))
+    filler = "zwvzwv" * 10
+    assert model.decide([filler + "idiot" + filler, filler])[0] > 0.8 > model.decide([filler])[0]
+    assert len(model.decide([])) == 0
+    evidence = toxicity.Reader(model).evidence([f"{filler},idiot/{filler}", f"{filler},{filler}", "idiot"])
+    assert evidence[0, 0] == evidence[2, 0] > 0.8 > evidence[1, 0]
+
+
 @pytest.mark.parametrize("frequent", [10, 1_000_000])
 def test_language_model_counts(docs, frequent):
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
