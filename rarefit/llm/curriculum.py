@@ -88,8 +88,8 @@ def mix_documents(
     Returns one row per row of ``docs``: doc_id, text_key, source, size (words), source_size,
     target (words the mix wants of its source), copies, taken (size times
     copies), demand (the share of the source's words before the middle of the
-    first copy) and position (0 to 1, the training time of the first copy; null
-    if not taken).  A source of weight ``cycle[i]`` follows ``schedules[i]``.
+    first copy), position (0 to 1, the training time of the first copy; null
+    if not taken) and schedule (the number of its source's schedule).  A source of weight ``cycle[i]`` follows ``schedules[i]``.
 
     Each source's documents are put in an order that a hash of the id fixes.
     Whole passes over the source come first; the rest of its target takes the
@@ -134,11 +134,13 @@ def mix_documents(
     copies = F.least(F.lit(most_repeats), passes + F.when((middle < rest) & (size > 0), 1).otherwise(0)).cast("int")
     demand = F.when(F.col("target") > 0, F.least(F.lit(1.0), middle / F.col("target"))).otherwise(F.lit(0.0))
     timed = joined.withColumn("copies", copies).withColumn("demand", demand)
-    segments = F.element_at(kinds, F.col("kind") % len(schedules) + 1)
+    schedule = (F.col("kind") % len(schedules)).cast("int")
+    segments = F.element_at(kinds, schedule + 1)
     return timed.select(
         "doc_id", "text_key", "source", "size", F.col("source_size").cast("long").alias("source_size"), F.col("target").cast("double").alias("target"),
         "copies", (F.col("copies") * size).cast("long").alias("taken"), "demand",
         F.when(F.col("copies") > 0, training_time(F.col("demand"), segments)).alias("position"),
+        schedule.alias("schedule"),
     )
 
 
@@ -147,15 +149,18 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
     return mixed.orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
-def training_copies(docs: DataFrame, **mix) -> DataFrame:
+def training_copies(docs: DataFrame, schedules: tuple[tuple[tuple[float, float], ...], ...] = (EARLY, STEADY, LATE), **mix) -> DataFrame:
     """The rows of ``docs`` as the mix trains on them, in training order: once
     per copy, at that copy's own position, without the rows it never takes.
     The columns are those of ``docs``."""
-    mixed = mix_documents(docs, **mix)
+    mixed = mix_documents(docs, schedules=schedules, **mix)
     # Repeated rows share their number of copies evenly, so joining on the distinct keys is enough.
     plan = mixed.groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("source").alias("__source")).agg(
         F.max("copies").alias("__copies"), F.min("demand").alias("__demand"), F.max(F.col("source_size") / F.col("target")).alias("__pass"),
+        F.max("schedule").alias("__schedule"),
     )
     same = docs["doc_id"].eqNullSafe(plan["__id"]) & (text_key(docs["text"]) == plan["__key"]) & docs["source"].eqNullSafe(plan["__source"])
     rows = docs.join(plan, same).where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
-    return rows.orderBy(F.col("__demand") + F.col("__copy") * F.col("__pass"), "doc_id").select(*(docs[c] for c in docs.columns))
+    segments = F.element_at(F.array(*(_segments(s) for s in schedules)), F.col("__schedule") + 1)
+    time = training_time(F.col("__demand") + F.col("__copy") * F.col("__pass"), segments)
+    return rows.withColumn("__time", time).orderBy("__time", "doc_id").select(*(docs[c] for c in docs.columns))

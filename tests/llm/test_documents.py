@@ -82,6 +82,13 @@ def test_mix_meets_targets(docs):
     assert copies.columns == docs.columns
 
 
+def test_copies_follow_the_schedules(spark):
+    rows = [(i, "one two three four", "abc"[i % 3]) for i in range(900)]
+    copies = curriculum.training_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"), cycle=(1.0, 1.0, 1.0)).collect()
+    early, steady, late = (np.mean([k for k, r in enumerate(copies) if r.source == s]) / len(copies) for s in "abc")
+    assert early + 0.05 < steady < late - 0.05
+
+
 def test_training_time_inverts_the_schedule(spark):
     segments = curriculum._segments(((0.0, 2.0), (0.5, 1.0), (1.0, 0.0)))
     rows = spark.range(0, 101).select((F.col("id") / 100).alias("q")).select("q", curriculum.training_time(F.col("q"), segments).alias("t")).collect()
