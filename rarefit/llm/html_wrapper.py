@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +37,27 @@ BESIDE_NAMES = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: Beside these, a name tells how the page is laid out ('has-sidebar', 'no-comments').
+LAYOUT = frozenset("has no with without".split())
 
 
 class Element:
     """An element of a page: ``kids`` holds elements and texts in page order."""
 
-    __slots__ = ("tag", "sign", "beside", "kids")
+    __slots__ = ("tag", "sign", "beside", "named", "kids")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = sorted({w for m in NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", "".join(filter(None, m.groups())).lower())}) if "=" in attributes else []
         self.tag, self.kids = tag, []
         self.sign = ".".join([tag, *names])
-        self.beside = tag in BESIDE_TAGS or (
-            tag not in ("html", "body", "article", "main") and (not BESIDE_NAMES.isdisjoint(names) or bool(attributes and HIDDEN.search(attributes)))
-        )
+        hidden = tag not in ("html", "body", "article", "main") and bool(attributes and HIDDEN.search(attributes))
+        self.beside = tag in BESIDE_TAGS or hidden
+        self.named = not self.beside and _named(tag, names)
+
+
+def _named(tag: str, names: list[str]) -> bool:
+    """Whether the names of an element say that it stands beside the article."""
+    return tag not in ("html", "body", "article", "main") and not BESIDE_NAMES.isdisjoint(names) and LAYOUT.isdisjoint(names)
 
 
 def parse(page: str | None) -> Element:
@@ -91,13 +99,17 @@ def parse(page: str | None) -> Element:
 
 # A wrapper is a nested list [sign, repeated, optional, pages, text, link text, fixed text, parts]:
 # an expression for one element.  Text slots are summed into text (characters
-# outside links) and link text; fixed text is what all pages have in the
-# slot, or null once two pages differ.
+# outside links) and link text; fixed text is a hash of what all pages have in the
+# slot, or null once two pages differ.  Pages has up to three different pages, by hash.
 SIGN, REPEATED, OPTIONAL, PAGES, TEXT, LINKED, FIXED, PARTS = range(8)
 
 
-def wrapper_of(element: Element) -> list:
-    """The expression that matches just this element."""
+def wrapper_of(element: Element, page: str = "") -> list:
+    """The expression that matches just this element of a page."""
+    return _wrapper(element, xxhash.xxh64_intdigest(page.encode("utf-8", "replace")))
+
+
+def _wrapper(element: Element, page: int) -> list:
     text, linked, parts, own = 0, 0, [], []
 
     def inline(node: Element, in_link: bool) -> None:
@@ -110,13 +122,15 @@ def wrapper_of(element: Element) -> list:
                     linked += size
                 else:
                     text += size
-            elif kid.tag in INLINE and not kid.beside:
+            elif kid.tag in INLINE and not kid.beside and not kid.named:
                 inline(kid, in_link or kid.tag == "a")
             elif kid.tag not in VOID:
-                parts.append(wrapper_of(kid))
+                parts.append(_wrapper(kid, page))
 
     inline(element, element.tag == "a")
-    return [element.sign, False, False, 1, text, linked, " ".join("".join(own).split())[:200], fold(parts)]
+    whole = " ".join("".join(own).split())
+    fixed = xxhash.xxh64_hexdigest(whole.encode("utf-8", "replace")) if whole else ""
+    return [element.sign, False, False, [page], text, linked, fixed, fold(parts)]
 
 
 def fold(parts: list) -> list:
@@ -141,7 +155,8 @@ def fold(parts: list) -> list:
 def join(a: list, b: list) -> list:
     """The least general expression for two elements of the same sign."""
     fixed = a[FIXED] if a[FIXED] == b[FIXED] else None
-    head = [a[SIGN], a[REPEATED] or b[REPEATED], a[OPTIONAL] or b[OPTIONAL], a[PAGES] + b[PAGES], a[TEXT] + b[TEXT], a[LINKED] + b[LINKED], fixed]
+    pages = a[PAGES] if a[PAGES] == b[PAGES] else sorted({*a[PAGES], *b[PAGES]})[:3]
+    head = [a[SIGN], a[REPEATED] or b[REPEATED], a[OPTIONAL] or b[OPTIONAL], pages, a[TEXT] + b[TEXT], a[LINKED] + b[LINKED], fixed]
     return [*head, align(a[PARTS], b[PARTS])]
 
 
@@ -169,61 +184,101 @@ def align(a: list, b: list) -> list:
     return fold(out) if len(out) > 40 else out
 
 
-def _beside(part: list) -> bool:
+def _beside(part: list, opened: frozenset | set = frozenset()) -> bool:
+    """Whether a part stands beside the article, by its tag or by a name that is not in ``opened``."""
     tag, *names = part[SIGN].split(".")
-    return tag in BESIDE_TAGS or tag not in ("html", "body", "article", "main") and not BESIDE_NAMES.isdisjoint(names)
+    return tag in BESIDE_TAGS or part[SIGN] not in opened and _named(tag, names)
 
 
-def _mass(part: list) -> tuple[int, int]:
+def _mass(part: list, opened: frozenset | set = frozenset()) -> tuple[int, int]:
     """Characters outside and inside links in all of a part that may belong to an article."""
     text, linked = part[TEXT], part[LINKED]
     for p in part[PARTS]:
-        if not _beside(p):
-            t, k = _mass(p)
+        if not _beside(p, opened):
+            t, k = _mass(p, opened)
             text, linked = text + t, linked + k
     return text, linked
 
 
+def _opened(wrapper: list) -> set[str]:
+    """Signs whose names mislead: of elements around the only articles, and of
+    those that hold most of the text while little is left without them."""
+    around: set[str] = set()
+    opened: set[str] = set()
+    free = False
+
+    def walk(part: list, named: tuple[str, ...]) -> None:
+        nonlocal free
+        for p in part[PARTS]:
+            tag, *names = p[SIGN].split(".")
+            if tag in BESIDE_TAGS:
+                continue
+            inside = (*named, p[SIGN]) if _named(tag, names) else named
+            if tag in ARTICLE and sum(_mass(p)):
+                free = free or not inside
+                around.update(inside)
+            walk(p, inside)
+
+    walk(wrapper, ())
+    if not free:
+        opened |= around
+
+    def largest(part: list) -> None:
+        for p in part[PARTS]:
+            tag, *names = p[SIGN].split(".")
+            if tag not in BESIDE_TAGS:
+                if _named(tag, names) and p[SIGN] not in opened and _mass(p, opened)[0] > 4 * _mass(wrapper, opened)[0]:
+                    opened.add(p[SIGN])
+                largest(p)
+
+    largest(wrapper)
+    return opened
+
+
+def _template(part: list, opened: set[str]) -> bool:
+    """Mostly links, or a text that stays the same on three different pages."""
+    text, linked = _mass(part, opened)
+    return linked > text or (len(part[PAGES]) >= 3 and not part[REPEATED] and bool(part[FIXED]) and not part[PARTS])
+
+
 def content_rules(wrapper: list) -> dict[str, list[str]]:
-    """Where the article lies in pages of this wrapper, as paths of signs:
-    ``keep`` has its elements, ``drop`` the template's own parts inside them.
+    """Where the article lies in pages of this wrapper: ``keep`` has the paths of
+    its elements, ``drop`` those of the template's own parts inside them, and
+    ``open`` the signs that count although their names speak against it.
 
     An article or main element is taken whole.  Without one, the search goes
     down from the body as long as one part holds most of the text, and leaves
     out lists of links and texts that stay the same on every page.
     """
     keep: list[str] = []
+    opened = _opened(wrapper)
 
     def articles(part: list, path: str) -> None:
         for p in part[PARTS]:
-            if not _beside(p):
+            if not _beside(p, opened):
                 here = f"{path}/{p[SIGN]}"
-                if p[SIGN].split(".")[0] in ARTICLE and sum(_mass(p)):
+                if p[SIGN].split(".")[0] in ARTICLE and sum(_mass(p, opened)):
                     keep.append(here)
                 else:
                     articles(p, here)
 
     articles(wrapper, wrapper[SIGN])
     if keep:
-        return {"keep": sorted(set(keep)), "drop": []}
+        return {"keep": sorted(set(keep)), "drop": [], "open": sorted(opened)}
     part, path = wrapper, wrapper[SIGN]
     while True:
-        parts = [p for p in part[PARTS] if not _beside(p)]
-        whole, best = _mass(part)[0], max(parts, key=lambda p: _mass(p)[0], default=None)
-        if best is None or best[REPEATED] or best[SIGN].split(".")[0] in ("p", "pre", "td", "li") or _mass(best)[0] <= 0.6 * whole:
+        parts = [p for p in part[PARTS] if not _beside(p, opened)]
+        whole, best = _mass(part, opened)[0], max(parts, key=lambda p: _mass(p, opened)[0], default=None)
+        if best is None or best[REPEATED] or best[SIGN].split(".")[0] in ("p", "pre", "td", "li") or _mass(best, opened)[0] <= 0.6 * whole:
             break
         part, path = best, f"{path}/{best[SIGN]}"
-    drop = []
-    for p in part[PARTS]:
-        text, linked = _mass(p)
-        if linked > text or (p[PAGES] >= 3 and not p[REPEATED] and p[FIXED] and not p[PARTS]):
-            drop.append(f"{path}/{p[SIGN]}")
-    return {"keep": [path], "drop": sorted(set(drop))}
+    drop = {f"{path}/{p[SIGN]}" for p in part[PARTS] if _template(p, opened)}
+    return {"keep": [path], "drop": sorted(drop), "open": sorted(opened)}
 
 
 def extract(root: Element, rules: dict[str, list[str]]) -> str | None:
     """The text that the rules keep, blocks joined by one space; None if the page lacks the rules' elements."""
-    keep, drop, out, found = set(rules["keep"]), set(rules["drop"]), [], False
+    keep, drop, opened, out, found = set(rules["keep"]), set(rules["drop"]), set(rules["open"]), [], False
 
     def walk(node: Element, path: str, inside: bool) -> None:
         nonlocal found
@@ -233,8 +288,8 @@ def extract(root: Element, rules: dict[str, list[str]]) -> str | None:
             if isinstance(kid, str):
                 if inside:
                     out.append(html.unescape(kid))
-            elif not kid.beside:
-                flat = kid.tag in INLINE
+            elif not kid.beside and (not kid.named or kid.sign in opened):
+                flat = kid.tag in INLINE and not kid.named
                 here = path if flat else f"{path}/{kid.sign}"
                 if here in drop and not flat:
                     continue
@@ -264,7 +319,7 @@ def infer_wrappers(pages: DataFrame, hosts_at_once: int = 2_000) -> DataFrame:
         wrappers: dict[str, list] = {}
         for b in batches:
             for host, page in zip(b["host"], b["html"]):
-                new = wrapper_of(parse(page))
+                new = wrapper_of(parse(page), page)
                 wrappers[host] = join(wrappers[host], new) if host in wrappers else new
             if len(wrappers) > hosts_at_once:
                 yield _dump(wrappers)

@@ -26,6 +26,22 @@ def test_article_text(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def _texts(pages):
+    whole = None
+    for page in pages:
+        new = html_wrapper.wrapper_of(html_wrapper.parse(page), page)
+        whole = html_wrapper.join(whole, new) if whole else new
+    return [html_wrapper.extract(html_wrapper.parse(p), html_wrapper.content_rules(whole)) for p in pages]
+
+
+def test_names_of_layout_boxes():
+    """Made-up pages; the box around the article is named after what stands beside it."""
+    for name in ("content has-sidebar", "sidebar-layout", "no-comments"):
+        for tag in ("article", "div"):
+            page = f'<body><div class="{name}"><{tag}><p>The text of page {{0}}.</p></{tag}><div class="comments">Nice!</div></div></body>'
+            assert _texts([page.format(i) for i in range(4)]) == [f"The text of page {i}." for i in range(4)]
+
+
 def test_wrapper_groups():
     one = html_wrapper.wrapper_of(html_wrapper.parse("<body><h2>a</h2><p>b</p><h2>c</h2><p>d</p></body>"))
     two = html_wrapper.wrapper_of(html_wrapper.parse("<body><h2>a</h2><p>b</p><hr><table><tr><td>x</table></body>"))
