@@ -246,9 +246,9 @@ def content_rules(wrapper: list) -> dict[str, list[str]]:
     its elements, ``drop`` those of the template's own parts inside them, and
     ``open`` the signs that count although their names speak against it.
 
-    An article or main element is taken whole.  Without one, the search goes
-    down from the body as long as one part holds most of the text, and leaves
-    out lists of links and texts that stay the same on every page.
+    An article or main element is taken whole.  Without one, all text is,
+    without lists of links and texts that stay the same on every page; these are
+    looked for from the body down as long as one part holds most of the text.
     """
     keep: list[str] = []
     opened = _opened(wrapper)
@@ -265,15 +265,16 @@ def content_rules(wrapper: list) -> dict[str, list[str]]:
     articles(wrapper, wrapper[SIGN])
     if keep:
         return {"keep": sorted(set(keep)), "drop": [], "open": sorted(opened)}
-    part, path = wrapper, wrapper[SIGN]
-    while True:
+    part, path, drop = wrapper, wrapper[SIGN], set()
+    while part is not None:
         parts = [p for p in part[PARTS] if not _beside(p, opened)]
         whole, best = _mass(part, opened)[0], max(parts, key=lambda p: _mass(p, opened)[0], default=None)
         if best is None or best[REPEATED] or best[SIGN].split(".")[0] in ("p", "pre", "td", "li") or _mass(best, opened)[0] <= 0.6 * whole:
-            break
-        part, path = best, f"{path}/{best[SIGN]}"
-    drop = {f"{path}/{p[SIGN]}" for p in part[PARTS] if _template(p, opened)}
-    return {"keep": [path], "drop": sorted(drop), "open": sorted(opened)}
+            best = None
+        own = {p[SIGN] for p in parts if p is best or sum(_mass(p, opened)) and not _template(p, opened)}
+        drop |= {f"{path}/{p[SIGN]}" for p in parts if p[SIGN] not in own}
+        part, path = best, f"{path}/{best[SIGN]}" if best else path
+    return {"keep": [wrapper[SIGN]], "drop": sorted(drop), "open": sorted(opened)}
 
 
 def extract(root: Element, rules: dict[str, list[str]]) -> str | None:

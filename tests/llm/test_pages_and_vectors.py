@@ -42,6 +42,15 @@ def test_names_of_layout_boxes():
             assert _texts([page.format(i) for i in range(4)]) == [f"The text of page {i}." for i in range(4)]
 
 
+def test_text_beside_the_largest_part():
+    """Made-up pages without an article element: a heading beside the text, copies, and texts with the same opening."""
+    page = "<body><h1>Head {0}</h1><div><p>Long text of page {0}, much longer than its head.</p><p>More {0}.</p></div><div class=imprint>Our site</div></body>"
+    assert _texts([page.format(i) for i in range(4)]) == [f"Head {i} Long text of page {i}, much longer than its head. More {i}." for i in range(4)]
+    assert _texts(["<body><p>One text.</p></body>"] * 4) == ["One text."] * 4
+    same = "same words " * 30
+    assert _texts([f"<body><p>{same}{i}</p></body>" for i in range(4)]) == [f"{same}{i}" for i in range(4)]
+
+
 def test_wrapper_groups():
     one = html_wrapper.wrapper_of(html_wrapper.parse("<body><h2>a</h2><p>b</p><h2>c</h2><p>d</p></body>"))
     two = html_wrapper.wrapper_of(html_wrapper.parse("<body><h2>a</h2><p>b</p><hr><table><tr><td>x</table></body>"))
