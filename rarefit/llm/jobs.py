@@ -6,10 +6,26 @@ Each job reads whole tables (``documents``, ``pages``, ``embeddings``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarefit.llm import bloom_lm, curriculum, decontaminate, embedding_dedup, html_wrapper, language, quality, sharding, simhash, toxicity
+from rarefit.llm import (
+    bloom_lm,
+    centroids,
+    curriculum,
+    decontaminate,
+    embedding_dedup,
+    html_wrapper,
+    language,
+    manifest,
+    quality,
+    rule_ledger,
+    sharding,
+    simhash,
+    toxicity,
+)
 from rarefit.llm.common import fold, keep_written, table
 
 
@@ -87,3 +103,39 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     docs, part = table(spark, folder, "documents"), fold(F.col("doc_id"), 5)
     found = language.predict_language(docs, language.fit_dictionaries(docs, part != 0))
     return found.select("doc_id", (part == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of 64 components in 40 clusters after five rounds: vec_id, cluster,
+    distance (squared, of the scaled vectors), cluster_inertia, inertia, centroid_sha256."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"), k=40, size=64, rounds=5, seed=2)
+    digests = [(i, centroids.centroid_digest(c)) for i, c in enumerate(found.history[-1])]
+    digests = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    sums = found.rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(F.broadcast(digests), "cluster")
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row a cluster
+    return found.rows.join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality rules over every document: doc_id, the measurements, failed (one bit
+    a rule), base_failed (policy 1) and kept (policy 2)."""
+    ledger = keep_written(rule_ledger.rule_ledger(table(spark, folder, "documents")), "rule-ledger")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return ledger.select("doc_id", *counts, (~rule_ledger.keeps(1)).alias("base_failed"), rule_ledger.keeps(2).alias("kept"), "failed", "n_lines", "n_letters", "n_capitals")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle tree over the documents of every source, and each document's proof
+    checked against the root: doc_id, leaf, subroot, root, proof_sha256, folded_root, verified.
+    In one document of five, drawn by its id, capitals A to Z are lowered first to show that the proof then fails."""
+    docs = table(spark, folder, "documents")
+    fields = [docs[c] for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(fold(F.col("doc_id"), 5) == 0, manifest.row_digest(*fields, lowered))
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*fields, docs["text"]).alias("node"), changed.alias("changed"))
+    proofs = manifest.prove_rows(leaves, "source", ["doc_id"], keep=["doc_id", "changed"])
+    folded = proofs.select(
+        "doc_id", F.col("node").alias("leaf"), "subroot", "root", manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+        manifest.fold(F.coalesce("changed", "node"), F.col("path")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
