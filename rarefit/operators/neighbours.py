@@ -1,147 +1,243 @@
-"""Nearest positive neighbours (the search inside SMOTE).
-
-Exact search without comparing every pair:
-
-1. Points get integer cells of a common width ``w`` on the two features with
-   the widest range (distance is Euclidean over raw features, so the widest
-   features dominate it).  ``w`` is chosen so a cell holds about
-   ``target_occupancy`` points on average, but no smaller than the distance at
-   which a few sampled points have their k neighbours, so that the number of
-   cells to search stays the same however many points there are.
-2. Each point is paired, by an equi-join on the cell, with the points in the
-   cells within its search radius R (R = 1 at first).  The best k per point
-   are kept with ``row_number() <= k``, which Spark plans as a partial group
-   limit before the shuffle.
-3. A point's list is exact when it has k neighbours and the k-th distance is
-   no larger than the distance from the point to the edge of its searched
-   box: nothing outside the box can be closer.  Other points search again
-   with a radius that covers their k-th distance (or a doubled radius when
-   they had fewer than k candidates).  Rounds repeat until every point is
-   exact; each round's result is checkpointed to cut the lineage.
-
-Ties in distance are broken by the smaller neighbour id; a point never lists
-itself (compared by id, not by zero distance).  ``approximate=True`` stops
-searching for a point once it has k neighbours, without proof that they are the nearest.
+"""Nearest neighbours of every point among the others, exact and without comparing all pairs.
+
+1. **Cells.**  Points drawn by hash serve as pivots, and every point goes to the
+   pivot it is nearest to: about ``CELL_ROWS`` a cell.  The points of a cell are cut into rings of about
+   ``RING_ROWS`` by their distance to its centre.  A summary of each ring (its least
+   and greatest distance to the centre, and the range of every feature) is all
+   that is sent to every task, and there are ``MOST_CELLS`` pivots at most.
+2. **First look.**  Each point is compared with the cell around it.  Its k-th
+   nearest neighbour there gives the distance beyond which nothing matters.
+3. **Second look.**  By the triangle inequality a ring holds nothing nearer than the
+   difference between the point's distance to the centre and the ring's, nor
+   nearer than its feature ranges allow.  The point visits only rings that may hold something nearer.
+
+How many rings a point visits depends on how the points lie, not on how many
+there are; only where all distances are much alike, as in noise over dozens of
+equally wide features, does every exact search visit a large share.  Of points with equal features
+only the k + 1 smallest ids can be neighbours, so any number of copies fills no
+cell.  Points travel in packs that lie close together, and a pack meets a ring as
+one matrix product; products only preselect, and distances are then summed feature by feature.
+
+Ties in distance go to the smaller neighbour id; a point never lists itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarefit.session import work_dir
-
-TARGET_OCCUPANCY = 32
-PROBES = 32
-
-
-def _distance(a: str, b: str):
-    sq = F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
-
-
-def _typical_reach(points: DataFrame, features: Sequence[str], k: int, id_col: str) -> float:
-    """A distance within which three quarters of the points have k neighbours,
-    measured from ``PROBES`` points to all others (0 if there are too few points)."""
-    every = points.select(F.col(id_col).alias("_nid"), F.array(*[F.col(f).cast("double") for f in features]).alias("_nv"))
-    probes = every.orderBy(F.xxhash64("_nid")).limit(PROBES).select(F.col("_nid").alias("_id"), F.col("_nv").alias("_v"))
-    pairs = every.join(F.broadcast(probes), F.col("_nid") != F.col("_id")).select("_id", _distance("_v", "_nv").alias("distance"))
-    kth = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("_id").orderBy("distance"))).where(F.col("rank") == k)
-    return kth.agg(F.percentile("distance", F.lit(0.75))).first()[0] or 0.0
-
-
-def minority_knn(
-    points: DataFrame,
-    features: Sequence[str],
-    k: int = 5,
-    id_col: str = "txn_id",
-    target_occupancy: int = TARGET_OCCUPANCY,
-    approximate: bool = False,
-) -> DataFrame:
-    """``txn_id, rank, neighbour_id, distance`` for the k nearest other points."""
-    features = list(features)
+from rarefit.session import keep_written
+
+CELL_ROWS = 512
+RING_ROWS = 128
+MOST_CELLS = 65_536
+#: Entries of one distance matrix.
+MATRIX = 4_000_000
+#: Relative error allowed for distances that come from a matrix product.
+ROUNDING = 1e-12
+
+#: Points packed into one row, with the cell and the ring they are to be compared with (ring -1: the whole cell).
+PACK = "cell int, ring int, ids array<long>, x array<double>"
+FOUND = "id long, neighbour_id long, distance double"
+
+
+@dataclass
+class Summaries:
+    """Cells by number, and of each ring its cell, number in it, distances to the centre and feature ranges."""
+
+    centre: np.ndarray
+    rows: np.ndarray
+    cell: np.ndarray
+    ring: np.ndarray
+    inner: np.ndarray
+    outer: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def _products(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances of the rows of ``a`` and ``b`` by a matrix product, and by how much each row's may be wrong."""
+    a2, b2 = (a * a).sum(axis=1), (b * b).sum(axis=1)
+    return a2[:, None] - 2 * (a @ b.T) + b2, ROUNDING * (a2 + b2.max(initial=0))
+
+
+def _nearest_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    step = max(1, MATRIX // len(centres))
+    return np.concatenate([_products(x[i : i + step], centres)[0].argmin(axis=1) for i in range(0, len(x), step)])
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distance of each row of ``a`` to the same row of ``b``, summed in the order of the features."""
+    total = np.zeros(len(a))
+    for p, q in zip(a.T, b.T):
+        total += (p - q) ** 2
+    return np.sqrt(total)
+
+
+def nearest_among(
+    ids: np.ndarray, x: np.ndarray, near_ids: np.ndarray, near: np.ndarray, k: int, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``k`` nearest others among the near ones for each point, none beyond its ``reach``:
+    the point's row, the neighbour's id and the distance, in order."""
+    centre, parts = near.mean(axis=0), []
+    for at in range(0, len(x), max(1, MATRIX // len(near))):
+        part = slice(at, at + max(1, MATRIX // len(near)))
+        squared, error = _products(x[part] - centre, near - centre)
+        last = min(k, len(near) - 1)  # one more than k, as the point itself may be there
+        limit = np.minimum(np.partition(squared, last, axis=1)[:, last], reach[part] ** 2)
+        i, j = np.nonzero(squared <= (limit * (1 + ROUNDING) + 2 * error)[:, None])
+        parts.append((i + at, j))
+    i, j = (np.concatenate(p) for p in zip(*parts))
+    other = ids[i] != near_ids[j]
+    i, j = i[other], j[other]
+    distance = _distances(x[i], near[j])
+    within = distance <= reach[i]
+    i, found, distance = i[within], near_ids[j[within]], distance[within]
+    order = np.lexsort((found, distance, i))
+    i, found, distance = i[order], found[order], distance[order]
+    rank = np.arange(len(i)) - np.searchsorted(i, i)
+    return i[rank < k], found[rank < k], distance[rank < k]
+
+
+def rings_within(x: np.ndarray, reach: np.ndarray, s: Summaries) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a point and a ring that may hold something within the point's reach."""
+    parts, step = [], max(1, MATRIX // len(s.cell))
+    for at in range(0, len(x), step):
+        squared, error = _products(x[at : at + step], s.centre)
+        near = np.sqrt(np.maximum(0, squared - error[:, None]))[:, s.cell]
+        far = np.sqrt(np.maximum(0, squared + error[:, None]))[:, s.cell]
+        limit = reach[at : at + step, None]
+        i, j = np.nonzero((near - s.outer <= limit) & (s.inner - far <= limit))
+        parts.append((i + at, j))
+    i, j = (np.concatenate(p) for p in zip(*parts))
+    outside = np.zeros(len(i))
+    for f in range(x.shape[1]):
+        v = x[i, f]
+        outside += np.maximum(0, np.maximum(s.low[j, f] - v, v - s.high[j, f])) ** 2
+    inside = np.sqrt(outside) * (1 - ROUNDING) <= reach[i]
+    return i[inside], j[inside]
+
+
+def rings_of(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The centre of a cell, each point's distance to it, and the points of each ring from the inside out."""
+    centre = x.mean(axis=0)
+    distance = _distances(x, np.broadcast_to(centre, x.shape))
+    return centre, distance, np.array_split(np.argsort(distance), -(-len(x) // RING_ROWS))
+
+
+def _matrix(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return np.asarray(values, np.float64).reshape(len(ids), -1)
+
+
+def _in_cells(candidates: DataFrame, drawn: np.ndarray) -> tuple[DataFrame, Summaries]:
+    """The candidates packed by cell and by ring around the drawn pivots, and the rings' summaries."""
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                yield b.assign(pivot=_nearest_centre(np.stack(b["x"]), drawn))
+
+    placed = keep_written(candidates.mapInPandas(assign, "id long, x array<double>, pivot int"), "neighbour-pivots")
+    # A pivot with far more points than most gets several cells, which overlap.
+    parts = [(r.pivot, -(-r["count"] // (8 * CELL_ROWS))) for r in placed.groupBy("pivot").count().collect()]
+    first = np.cumsum([0] + [p for _, p in parts]).tolist()
+    table = candidates.sparkSession.createDataFrame([(v, p, at) for (v, p), at in zip(parts, first)], "pivot int, parts long, first long")
+    cell = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))).cast("int")
+
+    def pack(b: pd.DataFrame) -> pd.DataFrame:
+        ids, x = b["id"].to_numpy(), np.stack(b["x"])
+        centre, distance, rings = rings_of(x)
+        every = [np.arange(len(x)), *rings]
+        return pd.DataFrame({
+            "cell": b["cell"].iloc[0], "ring": np.arange(-1, len(rings)), "ids": [ids[r] for r in every], "x": [x[r].ravel() for r in every],
+            "centre": [centre] * len(every), "inner": [distance[r].min() * (1 - ROUNDING) for r in every],
+            "outer": [distance[r].max() * (1 + ROUNDING) for r in every], "low": [x[r].min(axis=0) for r in every], "high": [x[r].max(axis=0) for r in every],
+        })
+
+    kind = PACK + ", centre array<double>, inner double, outer double, low array<double>, high array<double>"
+    dealt = placed.join(F.broadcast(table), "pivot").select(cell.alias("cell"), "id", "x")
+    packed = keep_written(dealt.groupBy("cell").applyInPandas(pack, kind), "neighbour-cells")
+    whole = packed.where("ring < 0").select("cell", "centre", F.size("ids").alias("rows")).toPandas().sort_values("cell").set_index("cell")
+    whole = whole.reindex(range(first[-1]), fill_value=0)  # a part of a cell may have no rows
+    whole["centre"] = [c if np.ndim(c) else np.full(drawn.shape[1], np.inf) for c in whole["centre"]]
+    s = packed.where("ring >= 0").select("cell", "ring", "inner", "outer", "low", "high").toPandas()
+    columns = [s[c].to_numpy() for c in ("cell", "ring", "inner", "outer")] + [np.stack(s[c]) for c in ("low", "high")]
+    summaries = Summaries(np.stack(whole["centre"]), whole["rows"].to_numpy(), *columns)
+    return packed.select("cell", "ring", F.col("ids").alias("near_ids"), F.col("x").alias("near_x")), summaries
+
+
+def nearest_neighbours(points: DataFrame, k: int, approximate: bool = False) -> DataFrame:
+    """``id, rank, neighbour_id, distance`` for the ``k`` nearest other points (all others if there are fewer).
+
+    ``points`` has ``id`` (unique) and ``x``, an array of finite numbers.
+    ``approximate`` leaves out the second look: lists are as long, but may miss nearer points in other cells.
+    """
     spark = points.sparkSession
-    work_dir(spark)
+    points = keep_written(points.select("id", "x"), "neighbour-points")
+    copies = Window.partitionBy("x").orderBy("id")
+    candidates = points.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "x")
     n = points.count()
-    if n <= 1:
-        return spark.createDataFrame([], f"{id_col} bigint, rank int, neighbour_id bigint, distance double")
-    stats = points.agg(
-        *[F.min(f).alias(f"lo_{f}") for f in features], *[F.max(f).alias(f"hi_{f}") for f in features]
-    ).first()
-    ranges = sorted(features, key=lambda f: -(stats[f"hi_{f}"] - stats[f"lo_{f}"]))
-    dims = ranges[: min(2, len(features))]
-    widest = stats[f"hi_{dims[0]}"] - stats[f"lo_{dims[0]}"]
-    width = widest * min(1.0, target_occupancy / n) if widest > 0 else 1.0
-    # Narrower cells than the neighbours' distance would only mean more cells to search.
-    width = max(width, min(widest, _typical_reach(points, features, k, id_col)), 1e-12)
-    lows = [float(stats[f"lo_{d}"]) for d in dims]
-
-    base = points.select(
-        F.col(id_col).alias("_id"),
-        F.array(*[F.col(f).cast("double") for f in features]).alias("_v"),
-        *[F.floor((F.col(d) - F.lit(lo)) / F.lit(width)).cast("bigint").alias(f"_c{j}") for j, (d, lo) in enumerate(zip(dims, lows))],
-        *[F.col(d).cast("double").alias(f"_x{j}") for j, d in enumerate(dims)],
-    )
-    cells = [f"_c{j}" for j in range(len(dims))]
-    targets = base.select(
-        F.col("_id").alias("_nid"), F.col("_v").alias("_nv"), *[F.col(c).alias("_t" + c) for c in cells]
-    )
-
-    pending = base.withColumn("_r", F.lit(1).cast("bigint"))
-    finished: list[DataFrame] = []
-    rounds = 0
-    while True:
-        rounds += 1
-        probe = pending
-        for j, c in enumerate(cells):
-            probe = probe.withColumn(
-                "_t" + c, F.explode(F.sequence(F.col(c) - F.col("_r"), F.col(c) + F.col("_r")))
-            )
-        pairs = probe.join(targets, ["_t" + c for c in cells]).filter(F.col("_nid") != F.col("_id"))
-        pairs = pairs.withColumn("distance", _distance("_v", "_nv"))
-        w = Window.partitionBy("_id").orderBy("distance", "_nid")
-        best = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-            "_id", "_nid", "rank", "distance"
-        ).checkpoint()
-        margin = None
-        for j, lo in enumerate(lows):
-            c, x = F.col(cells[j]), F.col(f"_x{j}")
-            left = x - (F.lit(lo) + (c - F.col("_r")) * F.lit(width))
-            right = F.lit(lo) + (c + F.col("_r") + 1) * F.lit(width) - x
-            m = F.least(left, right)
-            margin = m if margin is None else F.least(margin, m)
-        per_point = best.groupBy("_id").agg(
-            F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth")
-        )
-        everyone = pending.select("_id", "_v", *cells, *[f"_x{j}" for j in range(len(dims))], "_r")
-        status = everyone.join(per_point.select("_id", "_found", "_kth"), "_id", "left").withColumn(
-            "_exact",
-            F.coalesce(
-                (F.lit(approximate) & (F.col("_found") == F.lit(min(k, n - 1))))
-                | ((F.col("_found") == F.lit(min(k, n - 1))) & (F.col("_kth") <= margin - F.lit(width * 1e-9)))
-                | (F.col("_r") * F.lit(width) > F.lit(widest + width)),
-                F.lit(False),
-            ),
-        ).checkpoint()
-        done_ids = status.filter("_exact").select("_id")
-        finished.append(
-            best.join(done_ids, "_id", "left_semi").select(
-                F.col("_id").alias(id_col), F.col("rank").cast("int"), F.col("_nid").alias("neighbour_id"), "distance"
-            )
-        )
-        left_over = status.filter(~F.col("_exact"))
-        if left_over.count() == 0:
-            break
-        grow = F.when(
-            F.col("_found").isNull() | (F.col("_found") < F.lit(min(k, n - 1))), F.col("_r") * 2
-        ).otherwise(F.greatest(F.col("_r") + 1, F.ceil(F.col("_kth") / F.lit(width)).cast("bigint") + 1))
-        pending = left_over.withColumn("_r", grow.cast("bigint")).select("_id", "_v", *cells, *[f"_x{j}" for j in range(len(dims))], "_r")
-        if rounds > 64:
-            raise RuntimeError("neighbour search did not settle")
-    out = finished[0]
-    for extra in finished[1:]:
-        out = out.unionByName(extra)
-    return out
-
+    if n < 2:
+        return spark.createDataFrame([], "id long, rank int, neighbour_id long, distance double")
+    pivots = points.orderBy(F.xxhash64("id")).limit(min(MOST_CELLS, -(-n // CELL_ROWS)))
+    cells, summaries = _in_cells(candidates, np.array([r.x for r in pivots.collect()]))
+    shared = spark.sparkContext.broadcast(summaries)
+
+    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        s = shared.value
+        full = np.flatnonzero(s.rows >= min(k + 1, s.rows.max()))
+        for b in batches:
+            if len(b):
+                yield b.assign(cell=full[_nearest_centre(np.stack(b["x"]), s.centre[full])])
+
+    def packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for cell, part in b.groupby("cell"):
+                yield pd.DataFrame({"cell": [cell], "ring": [-1], "ids": [part["id"].to_numpy()], "x": [np.concatenate(part["x"].to_numpy())]})
+
+    def first_look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for r in (r for b in batches for r in b.itertuples()):
+            x, reach = _matrix(r.x, r.ids), np.full(len(r.ids), np.inf)
+            i, found, distance = nearest_among(r.ids, x, r.near_ids, _matrix(r.near_x, r.near_ids), k, reach)
+            reach[np.bincount(i, minlength=len(x)) == k] = 0
+            np.maximum.at(reach, i, distance)
+            yield pd.DataFrame({"cell": [r.cell], "ids": [r.ids], "x": [r.x], "reach": [reach], "of": [r.ids[i]], "found": [found], "distance": [distance]})
+
+    def requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        s = shared.value
+        for r in (r for b in batches for r in b.itertuples()):
+            x = _matrix(r.x, r.ids)
+            i, j = rings_within(x, r.reach, s)
+            i, j = i[s.cell[j] != r.cell], j[s.cell[j] != r.cell]
+            order = np.argsort(j, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(j[order])) + 1) if len(order) else []:
+                to, asking = j[rows[0]], i[rows]
+                yield pd.DataFrame({"cell": [s.cell[to]], "ring": [s.ring[to]], "ids": [r.ids[asking]], "x": [x[asking].ravel()], "reach": [r.reach[asking]]})
+
+    def second_look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for r in (r for b in batches for r in b.itertuples()):
+            i, found, distance = nearest_among(r.ids, _matrix(r.x, r.ids), r.near_ids, _matrix(r.near_x, r.near_ids), k, r.reach)
+            yield pd.DataFrame({"id": r.ids[i], "neighbour_id": found, "distance": distance})
+
+    placed = points.mapInPandas(around, "id long, x array<double>, cell int").repartitionByRange("cell", "id").sortWithinPartitions("cell")
+    asked = placed.mapInPandas(packs, PACK).join(cells, ["cell", "ring"])
+    kind = "cell int, ids array<long>, x array<double>, reach array<double>, of array<long>, found array<long>, distance array<double>"
+    looked = keep_written(asked.mapInPandas(first_look, kind), "neighbour-first-look")
+    near = looked.select(F.inline(F.arrays_zip("of", "found", "distance"))).toDF("id", "neighbour_id", "distance")
+    if not approximate and len(summaries.rows) > 1:
+        more = looked.select("cell", "ids", "x", "reach").mapInPandas(requests, PACK + ", reach array<double>").join(cells, ["cell", "ring"])
+        near = near.unionByName(more.mapInPandas(second_look, FOUND))
+    best = Window.partitionBy("id").orderBy("distance", "neighbour_id")
+    return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("id", "rank", "neighbour_id", "distance")
+
+
+def minority_knn(points: DataFrame, features: Sequence[str], k: int = 5, id_col: str = "txn_id", approximate: bool = False) -> DataFrame:
+    """``txn_id, rank, neighbour_id, distance`` for the k nearest other points by the named features."""
+    x = F.array(*[F.col(f).cast("double") for f in features])
+    found = nearest_neighbours(points.select(F.col(id_col).alias("id"), x.alias("x")), k, approximate)
+    return found.withColumnRenamed("id", id_col)

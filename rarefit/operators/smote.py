@@ -5,8 +5,8 @@ neighbour q = entry ``H('nbr', id:r) mod K`` of x's K nearest positives
 (ordered by distance, then id), gap g = ``H('gap', id:r) / 2^52`` in [0, 1),
 and features x + g * (q - x), one g for all features.  The neighbour lists
 (K rows per positive) are joined to the neighbours' features and gathered
-into one array per positive, so the s copies are generated by an ``explode``
-with no join on the expanded rows.
+into one array per positive, so the s copies are generated in place, in ranges
+dealt out over the tasks, with no join on the expanded rows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefit.functions.columns import TWO_POW_52, draw_hash
+from rarefit.operators.expand import expand_numbers
 from rarefit.operators.neighbours import minority_knn
 from rarefit.operators.sampling import class_totals
 
@@ -66,7 +67,7 @@ def smote_synthetic(
             )
             .select(*out_schema_cols)
         )
-    src = pos.join(lists, id_col).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(s - 1))))
+    src = expand_numbers(pos.join(lists, id_col), F.lit(0), F.lit(s - 1), "copy")
     pick = F.pmod(draw_hash("nbr", F.col(id_col), F.col("copy")), F.lit(k)) + 1
     gap = draw_hash("gap", F.col(id_col), F.col("copy")).cast("double") / F.lit(TWO_POW_52)
     src = src.withColumn("_q", F.element_at(F.col("_nbrs"), pick.cast("int"))).withColumn("gap", gap)

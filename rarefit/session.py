@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rarefit") -> SparkSession:
@@ -53,3 +53,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def keep_written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared working folder and read it back, so that
+    later passes and lost executors do not compute it again."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared working folder."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()

@@ -49,11 +49,16 @@ TXN_SCORES = T.StructType(
     ]
 )
 
+FRAUD_CASES = T.StructType(
+    [T.StructField("case_id", T.LongType())] + [T.StructField(name.lower(), T.DoubleType()) for name in RAW_FEATURES]
+)
+
 SCHEMAS = {
     "card_txn": CARD_TXN,
     "txn_lines": TXN_LINES,
     "scorer_terms": SCORER_TERMS,
     "txn_scores": TXN_SCORES,
+    "fraud_cases": FRAUD_CASES,
 }
 
 
@@ -80,3 +85,7 @@ def read_txn_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_txn_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_lines")
+
+
+def read_fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "fraud_cases")

@@ -4,11 +4,11 @@ Many ranges and small collect limits force the paths that large tables take."""
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rarefit.operators import selection
-from rarefit.operators.neighbours import minority_knn
+from rarefit.operators import expand, neighbours, selection
 from rarefit.operators.ranking import rank_rows
 from rarefit.operators.sampling import sample_with_replacement, smallest_by_hash
 
@@ -86,20 +86,61 @@ def _brute_knn(pts, k):
     return out
 
 
-@pytest.mark.parametrize("occupancy", [32, 2])
-def test_exact_knn_matches_brute_force(spark, occupancy):
+@pytest.mark.parametrize("cell_rows", [512, 16])
+def test_exact_knn_matches_brute_force(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
     rnd = np.random.default_rng(7)
-    a = rnd.normal(0, 1, (150, 4)) * np.array([1000.0, 50.0, 1.0, 0.1])
-    a[20:30] = a[20]  # a cluster of identical points
-    a[140:] = a[140:] * 40  # far outliers
+    a = rnd.normal(0, 1, (240, 4)) * np.array([1000.0, 50.0, 1.0, 0.1])
+    a[20:90] = a[20]  # many equal points
+    a[140:150] = a[140:150] * 40  # far outliers
     pts = {100 + i: tuple(float(x) for x in row) for i, row in enumerate(a)}
     df = spark.createDataFrame([(i, *p) for i, p in pts.items()], "txn_id long, f0 double, f1 double, f2 double, f3 double")
     got = {}
-    for r in minority_knn(df, ["f0", "f1", "f2", "f3"], k=5, target_occupancy=occupancy).collect():
+    for r in neighbours.minority_knn(df, ["f0", "f1", "f2", "f3"], k=5).collect():
         got.setdefault(r.txn_id, []).append((r["rank"], r.neighbour_id))
     assert {i: [n for _, n in sorted(v)] for i, v in got.items()} == _brute_knn(pts, 5)
 
 
+def test_knn_of_few_points(spark):
+    points = spark.createDataFrame([(1, [0.0]), (2, [3.0]), (3, [3.0])], "id long, x array<double>")
+    got = sorted(tuple(r) for r in neighbours.nearest_neighbours(points, 5).collect())
+    assert got == [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (2, 1, 3, 0.0), (2, 2, 1, 3.0), (3, 1, 2, 0.0), (3, 2, 1, 3.0)]
+    assert neighbours.nearest_neighbours(points.limit(1), 5).count() == 0
+
+
+def test_approximate_knn_gives_full_lists_of_near_points(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 64)
+    x = np.random.default_rng(8).normal(0, 1, (1500, 3))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, x array<double>")
+    exact = {(r.id, r.neighbour_id) for r in neighbours.nearest_neighbours(points, 5).collect()}
+    near = {(r.id, r.neighbour_id) for r in neighbours.nearest_neighbours(points, 5, approximate=True).collect()}
+    assert len(near) == len(exact) == 5 * len(x) and len(near & exact) > 0.6 * len(exact)
+
+
+def test_knn_compares_as_many_points_at_any_size(spark):
+    """Thirty features, made-up campaigns that grow in number: rows of the rings that a point has to visit."""
+    compared = {}
+    for n in (4_000, 40_000):
+        rng = np.random.default_rng(9)
+        centres = rng.normal(0, 5, (n // 400, 30))
+        x = centres[rng.integers(0, len(centres), n)] + rng.normal(0, 0.3, (n, 30))
+        points = spark.createDataFrame(pd.DataFrame({"id": range(n), "x": list(x)}))
+        _, s = neighbours._in_cells(points, x[rng.choice(n, -(-n // neighbours.CELL_ROWS), replace=False)])
+        some = x[:200]
+        fifth = np.array([np.partition(np.sqrt(((v - x) ** 2).sum(axis=1)), 5)[5] for v in some])
+        point, ring = neighbours.rings_within(some, fifth, s)
+        compared[n] = len(ring) * neighbours.RING_ROWS / len(some)
+    assert compared[40_000] < 2 * compared[4_000]
+
+
+def test_long_runs_are_written_out_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(expand, "RANGE_ROWS", 100)
+    runs = spark.createDataFrame([("a", 5, 2004), ("b", 7, 7), ("c", 3, 2)], "run string, first long, last long")
+    rows = expand.expand_numbers(runs, F.col("first"), F.col("last"), "n").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.run, r.n) for r in rows) == [("a", n) for n in range(5, 2005)] + [("b", 7)]
+    assert len({r.task for r in rows}) > 3
+
+
 def test_sampling_counts_are_exact_and_repeat(spark):
     df = spark.createDataFrame([(i * 5, float(i)) for i in range(97)], "txn_id long, x double")
     draws = sample_with_replacement(df, 1000, "over", "txn_id")
