@@ -15,7 +15,7 @@ repeat:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.functions.columns import draw_hash
@@ -54,22 +54,19 @@ def sample_with_replacement(
     return picks.join(numbered, "_pick").select("draw", *rows.columns)
 
 
+def among_smallest(rows: DataFrame, m: int, seed: str = "under", id_col: str = "txn_id", size: int | None = None) -> Column:
+    """Whether a row is one of the ``m`` of ``rows`` with the smallest ``(H(seed, id), id)``:
+    a condition on the id, for which exact selection finds the last such pair."""
+    total = rows.count() if size is None else size
+    if m <= 0 or m >= total:
+        return F.lit(m > 0)
+    draw = draw_hash(seed, F.col(id_col))
+    cut_hash, cut_id = kth_smallest_pair(rows.select(id_col, draw.alias("_draw")), F.col("_draw").cast("double"), F.col(id_col), m, total)
+    return (draw < F.lit(int(cut_hash))) | ((draw == F.lit(int(cut_hash))) & (F.col(id_col) <= F.lit(cut_id)))
+
+
 def smallest_by_hash(
     rows: DataFrame, m: int, seed: str = "under", id_col: str = "txn_id", size: int | None = None
 ) -> DataFrame:
-    """The ``m`` rows with the smallest ``(H(seed, id), id)``, with the hash
-    as ``draw_hash``.  Exact selection finds the cut-off pair; the rows are
-    then kept by a filter."""
-    hashed = rows.withColumn("draw_hash", draw_hash(seed, F.col(id_col)))
-    if m <= 0:
-        return hashed.limit(0)
-    total = hashed.count() if size is None else size
-    if m >= total:
-        return hashed
-    cut_hash, cut_id = kth_smallest_pair(
-        hashed, F.col("draw_hash").cast("double"), F.col(id_col), m, total
-    )
-    keep = (F.col("draw_hash") < F.lit(int(cut_hash))) | (
-        (F.col("draw_hash") == F.lit(int(cut_hash))) & (F.col(id_col) <= F.lit(cut_id))
-    )
-    return hashed.filter(keep)
+    """The ``m`` rows with the smallest ``(H(seed, id), id)``, with the hash as ``draw_hash``."""
+    return rows.where(among_smallest(rows, m, seed, id_col, size)).withColumn("draw_hash", draw_hash(seed, F.col(id_col)))

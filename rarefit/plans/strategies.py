@@ -12,26 +12,28 @@ an intercept and the 30 features; they differ only in the training set:
 * ``smote``: the complete rows plus floor((N - P) / P) synthetic positives
   per positive (K = 5 nearest positives).
 
-All six models are evaluated on the complete rows (in-sample), ranked by
+A comparison fits all of them in shared passes over one table
+(``joint_training_rows``).  All six models are evaluated on the complete rows (in-sample), ranked by
 probability descending, then txn_id.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit import FEATURES
 from rarefit.operators.curves import curve_summary, ranked_curve, with_rates
-from rarefit.operators.logistic import FitDidNotConverge, LogisticFit, fit_logistic
+from rarefit.operators.logistic import FitDidNotConverge, LogisticFit, fit_logistic, fit_models
 from rarefit.operators.neighbours import minority_knn
 from rarefit.operators.profile import class_balance, missing_counts
-from rarefit.operators.sampling import class_totals, sample_with_replacement, smallest_by_hash
-from rarefit.operators.smote import copies_per_positive, smote_synthetic, smote_table
+from rarefit.operators.sampling import among_smallest, class_totals, sample_with_replacement, smallest_by_hash
+from rarefit.operators.smote import TooFewPositives, copies_per_positive, smote_synthetic, smote_table
 from rarefit.operators.weights import with_class_weights
 from rarefit.plans.common import load_complete, load_transactions, output_dir, write_table
 from rarefit.sources.tables import read_card_txn
@@ -91,15 +93,15 @@ def _prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, tuple[int, i
     return complete, class_totals(complete)
 
 
-def _train_counts(ts: TrainingSet, totals: tuple[int, int]) -> tuple[int, int]:
+def _train_counts(strategy: str, totals: tuple[int, int]) -> tuple[int, int]:
     """Rows and positives of a training set.  The draws are exact, so the
     sizes follow from P and N without counting the rows again."""
     p, n = totals
-    if ts.strategy == "oversample":
+    if strategy == "oversample":
         return (2 * n, n) if p else (n, 0)
-    if ts.strategy == "undersample":
+    if strategy == "undersample":
         return p + min(p, n), p
-    if ts.strategy == "smote":
+    if strategy == "smote":
         extra = p * copies_per_positive(p, n)
         return p + n + extra, p + extra
     return p + n, p
@@ -115,7 +117,7 @@ def strategy_job(spark: SparkSession, folder: str, strategy: str, out_dir: str |
     if ts.weight_col:
         write_table(ts.rows, f"{out}/training")
     fit = fit_strategy(ts)
-    n_train, p_train = _train_counts(ts, totals)
+    n_train, p_train = _train_counts(strategy, totals)
     scored = complete.select(F.lit(strategy).alias("type"), "txn_id", "label", fit.prob().alias("prob"))
     curve = ranked_curve(scored, "prob", "type")
     written = write_table(curve.select("type", "txn_id", "prob", "label", "rank", "tp", "_P", "_N"), f"{out}/curve")
@@ -147,12 +149,52 @@ strategy_undersample = _job("undersample")
 strategy_smote = _job("smote")
 
 
-def _all_fits(complete: DataFrame, totals, require_convergence=True) -> dict[str, tuple[TrainingSet, LogisticFit]]:
-    out = {}
-    for s in STRATEGIES:
-        ts = training_set(s, complete, totals)
-        out[s] = (ts, fit_strategy(ts, require_convergence))
-    return out
+def joint_training_rows(rows: DataFrame, totals: tuple[int, int], features=FEATURES) -> tuple[DataFrame, dict[str, str]]:
+    """One table that holds every strategy's training set: a strategy's weight
+    says how often, or how strongly, it uses a row.  Returns the table and, for
+    strategies that cannot be built, the reason.
+
+    Drawn positives weigh as often as they were drawn, and negatives that the undersample leaves out weigh
+    nothing.  Only synthetic positives are rows of their own."""
+    p, n = totals
+    if not (p and n):
+        return rows.limit(0), {s: "one class is missing" for s in STRATEGIES}
+    positive, one, none = F.col("label") == 1, F.lit(1.0), F.lit(0.0)
+    draws = sample_with_replacement(rows.where(positive).select("txn_id"), n, "over", "txn_id", size=p)
+    drawn = draws.groupBy(F.col("txn_id").alias("_drawn")).agg(F.count("*").cast("double").alias("_times"))
+    kept = among_smallest(rows.where(~positive), min(p, n), "under", "txn_id", size=n)
+    weighed = rows.join(drawn, rows["txn_id"] == drawn["_drawn"], "left").select(
+        *features, "label", one.alias("base"), F.when(positive, one).otherwise(p / n).alias("weight_down"),
+        F.when(positive, F.coalesce("_times", none)).otherwise(one).alias("oversample"),
+        F.when(positive | kept, one).otherwise(none).alias("undersample"), one.alias("smote"),
+    )
+    if p <= K_NEIGHBOURS:
+        return weighed, {"smote": f"{p} positives are too few for {K_NEIGHBOURS} neighbours"}
+    synthetic = smote_synthetic(rows, features, K_NEIGHBOURS, totals=totals)
+    others = [none.alias(s) for s in ("base", "weight_down", "oversample", "undersample")]
+    return weighed.unionByName(synthetic.select(*features, "label", *others, one.alias("smote"))), {}
+
+
+def strategy_fits(rows: DataFrame, totals: tuple[int, int]) -> tuple[dict[str, LogisticFit], dict[str, str]]:
+    """The models of all strategies that can be built, fitted in shared passes, and why others cannot.
+
+    Both weightings differ by a constant factor, so one fit serves both."""
+    table, left_out = joint_training_rows(rows, totals)
+    fitted = [s for s in STRATEGIES if s not in left_out and s != "weight_up"]
+    if not fitted:
+        return {}, left_out
+    fits = fit_models(table, FEATURES, {s: s for s in fitted})
+    p, n = totals
+    fits["weight_up"] = fits["weight_down"].with_weights_times(n / p)
+    return {s: fits[s] for s in STRATEGIES if s in fits}, left_out
+
+
+def _all_fits(complete: DataFrame, totals: tuple[int, int]) -> dict[str, LogisticFit]:
+    """Every strategy's model; fails if one cannot be built or does not converge."""
+    fits, left_out = strategy_fits(complete, totals)
+    for s, reason in left_out.items():
+        raise (TooFewPositives if s == "smote" else FitDidNotConverge)(f"strategy {s}: {reason}")
+    return {s: fit.require_convergence() for s, fit in fits.items()}
 
 
 def stacked_curves(complete: DataFrame, fits: dict[str, LogisticFit]) -> DataFrame:
@@ -169,7 +211,7 @@ CURVE_COLUMNS = ["type", "txn_id", "prob", "label", "rank", "tp", "recall", "pre
 def compare_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The six strategies' curves stacked and tagged."""
     complete, totals = _prepared(spark, folder)
-    fits = {s: f for s, (_, f) in _all_fits(complete, totals).items()}
+    fits = _all_fits(complete, totals)
     return stacked_curves(complete, fits).select(*CURVE_COLUMNS)
 
 
@@ -188,7 +230,7 @@ def fraud_strategy_comparison(spark: SparkSession, folder: str, out_dir: str | N
     write_table(class_balance(load_transactions(spark, folder)), f"{out}/class_balance")
     write_table(missing_counts(raw), f"{out}/missing_counts")
     complete, totals = _prepared(spark, folder)
-    fits = {s: f for s, (_, f) in _all_fits(complete, totals).items()}
+    fits = _all_fits(complete, totals)
     curves = write_table(stacked_curves(complete, fits).select(*CURVE_COLUMNS), f"{out}/curves")
     summary = curves.groupBy("type").agg(
         F.sum("ap_term").alias("average_precision"), F.sum("auc_term").alias("auc")
@@ -201,38 +243,23 @@ def fraud_strategy_comparison(spark: SparkSession, folder: str, out_dir: str | N
 def strategy_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of all six strategies' models in long form."""
     complete, totals = _prepared(spark, folder)
-    rows = [(s, t, float(v)) for s, (_, f) in _all_fits(complete, totals).items() for t, v in f.terms()]
+    rows = [(s, t, float(v)) for s, f in _all_fits(complete, totals).items() for t, v in f.terms()]
     complete.unpersist()
     return spark.createDataFrame(rows, "type string, term string, estimate double")
 
 
-def residual_deviance(rows: DataFrame, logit: Column, weight_col: str | None = None) -> float | None:
-    """-2 log likelihood of 0/1 labels, taken from the logit so that
-    probabilities next to 0 and 1 keep their exact weight."""
-    softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
-    weight = F.col(weight_col) if weight_col else F.lit(1.0)
-    return rows.agg(F.sum(2 * weight * (softplus - F.col("label") * logit))).first()[0]
-
-
 def fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Deviances, degrees of freedom, AIC and convergence of each strategy's fit.
     A fit that does not converge still reports, with ``converged`` false."""
     complete, totals = _prepared(spark, folder)
+    fits, _ = strategy_fits(complete, totals)
+    complete.unpersist()
     rows = []
     for s in STRATEGIES:
-        ts = training_set(s, complete, totals)
-        try:
-            fit = fit_strategy(ts, require_convergence=False)
-        except FitDidNotConverge:
-            fit = None
-        n_train, _ = _train_counts(ts, totals)
-        if fit is None:
-            rows.append((s, n_train, None, None, n_train - 1, n_train - 31, None, False))
-            continue
-        deviance = residual_deviance(ts.rows, fit.logit(), ts.weight_col)
-        aic = None if ts.weight_col or deviance is None else deviance + 2 * (len(FEATURES) + 1)
-        rows.append((s, n_train, fit.null_deviance, deviance, n_train - 1, n_train - len(FEATURES) - 1, aic, fit.converged))
-    complete.unpersist()
+        fit, (n_train, _) = fits.get(s), _train_counts(s, totals)
+        deviances = [None if fit is None or math.isnan(d) else d for d in (fit and fit.null_deviance, fit and fit.deviance)]
+        aic = None if s.startswith("weight") or deviances[1] is None else deviances[1] + 2 * (len(FEATURES) + 1)
+        rows.append((s, n_train, *deviances, n_train - 1, n_train - len(FEATURES) - 1, aic, fit is not None and fit.converged))
     return spark.createDataFrame(
         rows,
         "type string, rows bigint, null_deviance double, deviance double, df_null bigint, "
@@ -264,12 +291,9 @@ def logistic_fit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_fit_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients under down-weighting and up-weighting."""
-    complete, totals = _prepared(spark, folder)
-    rows = []
-    for s in ("weight_down", "weight_up"):
-        fit = fit_strategy(training_set(s, complete, totals))
-        rows += [(s, t, float(v)) for t, v in fit.terms()]
-    complete.unpersist()
+    weighed = with_class_weights(load_complete(spark, folder))
+    fits = fit_models(weighed, FEATURES, {s: s for s in ("weight_down", "weight_up")})
+    rows = [(s, t, float(v)) for s, fit in fits.items() for t, v in fit.require_convergence().terms()]
     return spark.createDataFrame(rows, "type string, term string, estimate double")
 
 

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.columns import draw_hash, sigmoid
 from rarefit.operators.curves import curve_summary, ranked_curve
-from rarefit.operators.logistic import FitDidNotConverge, LogisticFit
+from rarefit.operators.logistic import LogisticFit
 from rarefit.operators.sampling import class_totals
-from rarefit.operators.smote import TooFewPositives
 from rarefit.plans.common import output_dir, write_modelling_rows, write_table
-from rarefit.plans.strategies import STRATEGIES, fit_strategy, training_set
+from rarefit.plans.strategies import STRATEGIES, strategy_fits
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +27,11 @@ log = logging.getLogger(__name__)
 def converged_fits(rows: DataFrame) -> tuple[dict[str, LogisticFit], dict[str, str]]:
     """Models of the strategies that can be fitted on ``rows``, and for each
     other strategy the reason why it is left out."""
-    totals = class_totals(rows)
-    fits, left_out = {}, {}
-    for s in STRATEGIES:
-        try:
-            fits[s] = fit_strategy(training_set(s, rows, totals))
-        except (TooFewPositives, FitDidNotConverge) as exc:
-            left_out[s] = str(exc)
-            log.warning("strategy %s is left out: %s", s, exc)
-    return fits, left_out
+    fits, left_out = strategy_fits(rows, class_totals(rows))
+    left_out |= {s: fit.failure for s, fit in fits.items() if fit.failure}
+    for s, reason in left_out.items():
+        log.warning("strategy %s is left out: %s", s, reason)
+    return {s: fit for s, fit in fits.items() if fit.converged}, left_out
 
 
 def _write_left_out(spark: SparkSession, left_out: dict[str, str], path: str) -> None:
