@@ -61,8 +61,8 @@ def among_smallest(rows: DataFrame, m: int, seed: str = "under", id_col: str = "
     if m <= 0 or m >= total:
         return F.lit(m > 0)
     draw = draw_hash(seed, F.col(id_col))
-    cut_hash, cut_id = kth_smallest_pair(rows.select(id_col, draw.alias("_draw")), F.col("_draw").cast("double"), F.col(id_col), m, total)
-    return (draw < F.lit(int(cut_hash))) | ((draw == F.lit(int(cut_hash))) & (F.col(id_col) <= F.lit(cut_id)))
+    cut_hash, cut_id = kth_smallest_pair(rows, draw, F.col(id_col), m)
+    return (draw < F.lit(cut_hash)) | ((draw == F.lit(cut_hash)) & (F.col(id_col) <= F.lit(cut_id)))
 
 
 def smallest_by_hash(

@@ -1,18 +1,14 @@
 """Exact order statistics of large columns without a sort.
 
-``kth_smallest`` finds exact k-th smallest values of several numeric column
-expressions at once.  Each round narrows a bracket around every target:
-
-1. ``percentile_approx`` over the rows still inside the bracket proposes a
-   tighter bracket (rank error about rows/ACCURACY).
-2. One aggregate counts exactly how many values lie below and up to the
-   proposed ends; a proposal is kept only when it still holds the target.
-
-When all open brackets together hold at most ``COLLECT_LIMIT`` values,
-those values (and only those) are read to the driver and every answer is
-picked exactly; otherwise another round narrows them.  All targets share
-the same passes, so 120 quantiles cost what one does.  Large ties are
-handled: a bracket whose ends are equal has found its value.
+Values are counted by digits, most significant first.  The first pass counts
+values by sign and power of two, and the counts say in which of these buckets the
+wanted rank lies.  Each further pass cuts that bucket, from its least to
+its greatest value, into ``PARTS`` equal parts and counts again, until the bucket holds a single value.  A double has
+53 significant bits and a pass settles nine of them, so there are at most
+seven passes whatever the data.  Large ties need nothing special.
+
+Many ranks of many columns share their passes.  What reaches the driver
+is ``PARTS`` counts for each of them, never rows.
 """
 
 from __future__ import annotations
@@ -24,155 +20,91 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Accuracy of the approximate quantiles that some reports offer.
 ACCURACY = 10_000
-COLLECT_LIMIT = 1_000_000
-MAX_ROUNDS = 12
+PARTS = 512
 
 
 @dataclass
-class _Target:
-    col: int
-    k: int  # 1-based rank among the non-null values of the column
-    lo: float = -math.inf
-    hi: float = math.inf
-    below: int = 0  # exact count of values < lo
-    upto: int = 0  # exact count of values <= hi
-    answer: float | None = None
-    pair: tuple[float, int] | None = None
-
+class _Rank:
+    """A wanted rank: it is the ``k``-th of ``key``'s values between ``low`` and ``high``."""
+
+    key: int
+    k: int
+    low: float | int | None = None
+    high: float | int | None = None
+
+    @property
+    def found(self) -> bool:
+        return self.low is not None and self.low == self.high
+
+
+def _power_of_two(v: Column) -> Column:
+    """A whole number that rises with the value's sign and power of two.  Only the order matters, so rounding in the logarithm does no harm."""
+    size = F.floor(F.log2(F.abs(v.cast("double")))) + 1100  # 1 or more for every double but 0
+    size = F.when(F.abs(v.cast("double")) == math.inf, 3000).otherwise(size)
+    return F.when(v > 0, size).when(v < 0, -size).otherwise(0).cast("int")
+
+
+def _settle(long: DataFrame, key: str, value: str, ranks: list[_Rank]) -> None:
+    """Narrow all ``ranks`` until each has found its value.  Afterwards ``k`` is the rank among equal values."""
+    spark, v, kind = long.sparkSession, F.col(value), dict(long.dtypes)[value]
+    # Generated rows keep a long expression behind the value from being copied into every use of it.
+    pair = F.struct(F.col(key).cast("bigint").alias("_key"), v.alias("_v"))
+    values = long.select(F.inline(F.array(pair))).where("_v IS NOT NULL")
+    counts = values.groupBy(F.col("_key").alias("_of"), _power_of_two(F.col("_v")).alias("_bucket"))
+    asked = {r.key: [s for s in ranks if s.key == r.key] for r in ranks}
+    while asked:
+        buckets: dict[int, list] = {}
+        for b in counts.agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).toArrow().to_pylist():
+            buckets.setdefault(b["_of"], []).append(b)
+        for of, waiting in asked.items():
+            inside = sorted(buckets.get(of, []), key=lambda b: b["_bucket"])
+            for r in waiting:
+                for b in inside:
+                    if r.k <= b["n"]:
+                        r.low, r.high = b["low"], b["high"]
+                        break
+                    r.k -= b["n"]
+                else:
+                    raise ValueError("a rank is beyond the number of values")
+        spans = sorted({(r.key, r.low, r.high) for r in ranks if not r.found})
+        asked = {i: [r for r in ranks if (r.key, r.low, r.high) == span] for i, span in enumerate(spans)}
+        table = spark.createDataFrame([(i, *span) for i, span in enumerate(spans)], f"_of bigint, _key bigint, _low {kind}, _high {kind}")
+        part = F.floor((F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low")) * (PARTS - 1)).cast("int")
+        within = values.join(F.broadcast(table), "_key").where("_v BETWEEN _low AND _high")
+        counts = within.groupBy("_of", part.alias("_bucket"))
 
-def _inside(c: Column, t: _Target) -> Column:
-    cond = c.isNotNull()
-    if t.lo != -math.inf:
-        cond = cond & (c >= F.lit(t.lo))
-    if t.hi != math.inf:
-        cond = cond & (c <= F.lit(t.hi))
-    return cond
 
-
-def kth_smallest(
-    df: DataFrame,
-    columns: Sequence[Column],
-    targets: Sequence[tuple[int, int]],
-    counts: Sequence[int] | None = None,
+def kth_smallest_by_key(
+    long: DataFrame, key_col: str, value_col: str, targets: Sequence[tuple[int, int]], counts: dict[int, int] | None = None
 ) -> list[float]:
-    """Exact k-th smallest value (1-based k) of ``columns[i]`` for each
-    ``(i, k)`` in ``targets``.  Nulls are ignored; values must not be NaN.
-    ``counts`` (non-null values per column), when known, saves a pass."""
-    return [t.answer for t in _settle(df, list(columns), targets, counts)]
-
-
-def _settle(df, cols, targets, counts=None, pairs_id: Column | None = None) -> list[_Target]:
-    if counts is None:
-        row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-        counts = [int(row[f"n{i}"]) for i in range(len(cols))]
-    ts: list[_Target] = []
-    for i, k in targets:
-        n = int(counts[i])
-        if not 1 <= k <= n:
-            raise ValueError(f"rank {k} is outside 1..{n}")
-        ts.append(_Target(i, k, upto=n))
-
-    for _ in range(MAX_ROUNDS):
-        open_ts = [t for t in ts if t.answer is None]
-        if not open_ts:
-            break
-        brackets = {(t.col, t.lo, t.hi): t.upto - t.below for t in open_ts}
-        if sum(brackets.values()) <= COLLECT_LIMIT:
-            _collect(df, cols, open_ts, pairs_id)
-        else:
-            _narrow(df, cols, open_ts)
-    missing = [t for t in ts if t.answer is None]
-    if missing:
-        raise RuntimeError("order statistics did not settle; the data may hold NaN")
-    return ts
-
-
-def kth_smallest_pair(df: DataFrame, key: Column, ident: Column, k: int, n: int | None = None) -> tuple[float, int]:
-    """The k-th smallest ``(key, id)`` pair (ids unique).  A bracket on the key
-    is narrowed until it is small, then its pairs are read and ordered; a key
-    tie too large to read is settled by selecting among its ids."""
-    (t,) = _settle(df, [key], [(0, k)], None if n is None else [n], pairs_id=ident)
-    if t.pair is not None:
-        return t.pair
-    tied = df.filter(key == F.lit(t.answer))
-    below = df.filter(key < F.lit(t.answer)).count()
-    (cut_id,) = kth_smallest(tied, [ident.cast("double")], [(0, k - below)])
-    return t.answer, int(cut_id)
-
-
-def _collect(df: DataFrame, cols: list[Column], ts: list[_Target], pairs_id: Column | None = None) -> None:
-    brackets: dict[tuple[int, float, float], int] = {}
-    for t in ts:
-        brackets.setdefault((t.col, t.lo, t.hi), len(brackets))
-    picks = []
-    for (col, lo, hi), j in brackets.items():
-        probe = _Target(col, 1, lo, hi)
-        fields = [F.lit(j).alias("t"), cols[col].alias("v")]
-        if pairs_id is not None:
-            fields.append(pairs_id.alias("i"))
-        picks.append(F.when(_inside(cols[col], probe), F.struct(*fields)))
-    # The bracket values (a bounded number) travel as Arrow columns.
-    table = df.select(F.explode(F.array(*picks)).alias("p")).filter(F.col("p").isNotNull()).select("p.*").toArrow()
-    tags = table.column("t").to_pylist()
-    vals_col = table.column("v").to_pylist()
-    ids = table.column("i").to_pylist() if pairs_id is not None else None
-    values: dict[int, list] = {}
-    for j, tag in enumerate(tags):
-        values.setdefault(tag, []).append((float(vals_col[j]), int(ids[j])) if ids is not None else float(vals_col[j]))
-    for v in values.values():
-        v.sort()
-    for t in ts:
-        vals = values.get(brackets[(t.col, t.lo, t.hi)], [])
-        got = vals[t.k - t.below - 1]
-        if pairs_id is not None:
-            t.pair = got
-            t.answer = got[0]
-        else:
-            t.answer = got
-
-
-def _narrow(df: DataFrame, cols: list[Column], ts: list[_Target]) -> None:
-    props = []
-    for j, t in enumerate(ts):
-        size = t.upto - t.below
-        pos = (t.k - t.below - 0.5) / size
-        margin = 4.0 / ACCURACY + 2.0 / size
-        qs = [max(0.0, pos - margin), min(1.0, pos + margin)]
-        c = F.when(_inside(cols[t.col], t), cols[t.col])
-        props.append(F.percentile_approx(c, qs, ACCURACY).alias(f"q{j}"))
-    proposed = df.agg(*props).first()
-    checks = []
-    cand = []
-    for j, t in enumerate(ts):
-        lo, hi = (float(v) for v in proposed[f"q{j}"])
-        cand.append((lo, hi))
-        c = cols[t.col]
-        checks += [
-            F.count_if(c < F.lit(lo)).alias(f"b{j}"),
-            F.count_if(c <= F.lit(hi)).alias(f"u{j}"),
-            F.count_if(c <= F.lit(lo)).alias(f"bl{j}"),
-            F.count_if(c < F.lit(hi)).alias(f"uh{j}"),
-        ]
-    exact = df.agg(*checks).first()
-    for j, t in enumerate(ts):
-        lo, hi = cand[j]
-        _update(t, lo, hi, int(exact[f"b{j}"]), int(exact[f"u{j}"]), int(exact[f"bl{j}"]), int(exact[f"uh{j}"]))
-
-
-def _update(t: _Target, lo: float, hi: float, below: int, upto: int, upto_lo: int, below_hi: int) -> None:
-    """Keep the proposed ends that still hold the target; an end whose own
-    copies span the target rank is the answer (this settles large ties)."""
-    if below < t.k:
-        t.lo, t.below = lo, below
-        if upto_lo >= t.k:
-            t.answer = lo
-    if upto >= t.k:
-        t.hi, t.upto = hi, upto
-        if t.answer is None and below_hi < t.k:
-            t.answer = hi
-    if t.answer is None and t.lo == t.hi:
-        t.answer = t.lo
+    """Exact k-th smallest ``value_col`` (1-based k) among rows with ``key_col == key``
+    for each ``(key, k)`` in ``targets``, over a long table (one value per row).
+    Nulls are ignored; values must not be NaN.  ``counts``, if known, are checked first."""
+    for key, k in targets:
+        if k < 1 or (counts is not None and k > counts[key]):
+            raise ValueError(f"rank {k} is outside 1..{'n' if counts is None else counts[key]}")
+    ranks = [_Rank(key, k) for key, k in targets]
+    _settle(long, key_col, value_col, ranks)
+    return [r.low for r in ranks]
+
+
+def kth_smallest(df: DataFrame, columns: Sequence[Column], targets: Sequence[tuple[int, int]], counts: Sequence[int] | None = None) -> list[float]:
+    """Exact k-th smallest value of ``columns[i]`` for each ``(i, k)`` in ``targets``."""
+    values = [F.struct(F.lit(i).alias("_column"), c.cast("double").alias("_value")) for i, c in enumerate(columns)]
+    long = df.select(F.inline(F.array(*values)))
+    return kth_smallest_by_key(long, "_column", "_value", targets, None if counts is None else dict(enumerate(counts)))
+
+
+def kth_smallest_pair(df: DataFrame, key: Column, ident: Column, k: int) -> tuple[float | int, int]:
+    """The k-th smallest ``(key, id)`` pair (ids are unique whole numbers)."""
+    pairs = df.select(F.lit(0).alias("_all"), key.alias("_value"), ident.cast("bigint").alias("_id"))
+    first = _Rank(0, k)
+    _settle(pairs, "_all", "_value", [first])
+    second = _Rank(0, first.k)  # the rank among the ids that share the key
+    _settle(pairs.where(F.col("_value") == F.lit(first.low)), "_all", "_id", [second])
+    return first.low, second.low
 
 
 def quantile_positions(n: int, p: float) -> tuple[int, int, float]:
@@ -190,91 +122,6 @@ def exact_quantiles(df: DataFrame, col: Column, probs: Sequence[float], n: int |
         n = int(df.agg(F.count(col)).first()[0])
     if n == 0:
         return [None] * len(probs)
-    targets, weights = [], []
-    for p in probs:
-        a, b, w = quantile_positions(n, p)
-        targets += [(0, a), (0, b)]
-        weights.append(w)
-    vals = kth_smallest(df, [col], targets, [n])
-    out = []
-    for j, w in enumerate(weights):
-        a, b = vals[2 * j], vals[2 * j + 1]
-        out.append(a + w * (b - a))
-    return out
-
-
-GRID = 1000
-
-
-def kth_smallest_by_key(
-    long: DataFrame, key_col: str, value_col: str, targets: Sequence[tuple[int, int]], counts: dict[int, int]
-) -> list[float]:
-    """Exact k-th smallest ``value_col`` among rows with ``key_col == key`` for
-    each ``(key, k)`` in ``targets``, over a long table (one value per row).
-
-    Brackets live in a small table joined to the rows by key (broadcast; one
-    row per open bracket).  Narrowing reads a fixed grid of approximate
-    quantiles per bracket and keeps a proposal only after exact counts."""
-    spark = long.sparkSession
-    ts = [_Target(key, k, upto=int(counts[key])) for key, k in targets]
-    for t in ts:
-        if not 1 <= t.k <= t.upto:
-            raise ValueError(f"rank {t.k} is outside 1..{t.upto}")
-    v = F.col(value_col)
-    for _ in range(MAX_ROUNDS):
-        open_ts = [t for t in ts if t.answer is None]
-        if not open_ts:
-            break
-        brackets: dict[tuple[int, float, float], int] = {}
-        for t in open_ts:
-            brackets.setdefault((t.col, t.lo, t.hi), len(brackets))
-        table = spark.createDataFrame(
-            [(key, tag, lo, hi) for (key, lo, hi), tag in brackets.items()],
-            f"{key_col} bigint, _tag int, _lo double, _hi double",
-        )
-        inside = long.join(F.broadcast(table), key_col).filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
-        sizes = {brackets[(t.col, t.lo, t.hi)]: t.upto - t.below for t in open_ts}
-        if sum(sizes.values()) <= COLLECT_LIMIT:
-            got = inside.select("_tag", v.alias("_v")).toArrow()
-            values: dict[int, list[float]] = {}
-            for tag, val in zip(got.column("_tag").to_pylist(), got.column("_v").to_pylist()):
-                values.setdefault(tag, []).append(float(val))
-            for vals in values.values():
-                vals.sort()
-            for t in open_ts:
-                t.answer = values[brackets[(t.col, t.lo, t.hi)]][t.k - t.below - 1]
-            break
-        grid = [i / GRID for i in range(GRID + 1)]
-        approx = {
-            r["_tag"]: r["_q"]
-            for r in inside.groupBy("_tag").agg(F.percentile_approx(v, grid, ACCURACY).alias("_q")).collect()
-        }
-        cands = []
-        for j, t in enumerate(open_ts):
-            q = approx[brackets[(t.col, t.lo, t.hi)]]
-            size = t.upto - t.below
-            pos = (t.k - t.below - 0.5) / size
-            margin = 4.0 / ACCURACY + 2.0 / size
-            lo = float(q[max(0, math.floor((pos - margin) * GRID))])
-            hi = float(q[min(GRID, math.ceil((pos + margin) * GRID))])
-            cands.append((t.col, j, lo, hi))
-        ctable = spark.createDataFrame(cands, f"{key_col} bigint, _j int, _clo double, _chi double")
-        exact = {
-            r["_j"]: (int(r["_b"]), int(r["_u"]), int(r["_bl"]), int(r["_uh"]))
-            for r in long.join(F.broadcast(ctable), key_col)
-            .groupBy("_j")
-            .agg(
-                F.count_if(v < F.col("_clo")).alias("_b"),
-                F.count_if(v <= F.col("_chi")).alias("_u"),
-                F.count_if(v <= F.col("_clo")).alias("_bl"),
-                F.count_if(v < F.col("_chi")).alias("_uh"),
-            )
-            .collect()
-        }
-        for key, j, lo, hi in cands:
-            below, upto, upto_lo, below_hi = exact.get(j, (0, 0, 0, 0))
-            _update(open_ts[j], lo, hi, below, upto, upto_lo, below_hi)
-    missing = [t for t in ts if t.answer is None]
-    if missing:
-        raise RuntimeError("order statistics did not settle; the data may hold NaN")
-    return [float(t.answer) for t in ts]
+    places = [quantile_positions(n, p) for p in probs]
+    found = kth_smallest(df, [col], [(0, k) for a, b, _ in places for k in (a, b)], [n])
+    return [a + w * (b - a) for a, b, (_, _, w) in zip(found[::2], found[1::2], places)]

@@ -10,6 +10,7 @@ from rarefit.operators.logistic import fit_logistic
 from rarefit.operators.sampling import class_totals
 from rarefit.operators.scorers import load_scorers
 from rarefit.plans.common import load_complete, load_feature_rows, output_dir, write_table
+from rarefit.session import keep_written
 from rarefit.plans.evaluation import FULL_SCORER
 from rarefit.plans.strategies import undersampled
 from rarefit.sources.tables import read_scorer_terms
@@ -38,8 +39,9 @@ def pd_point_approx(spark: SparkSession, folder: str, feature: str = "time", val
 
 def _linear(spark, folder, explain, length, approximate=False):
     s = _full_scorer(spark, folder)
+    rows = keep_written(load_feature_rows(spark, folder).select(*FEATURES), "feature-rows")  # for the passes that follow
     return pd.linear_partial_dependence(
-        load_feature_rows(spark, folder), s.intercept, list(s.terms), explain, length, approximate
+        rows, s.intercept, list(s.terms), explain, length, approximate
     )
 
 
@@ -62,7 +64,7 @@ def partial_dependence_report(spark: SparkSession, folder: str, out_dir: str | N
     """Fit the base model (it must converge) and write the PD of every
     feature over the complete rows, ten grid values each."""
     out = output_dir(spark, out_dir, "partial_dependence")
-    complete = load_complete(spark, folder)
+    complete = keep_written(load_complete(spark, folder), "modelling-rows")
     fit = fit_logistic(complete, FEATURES)
     table = pd.linear_partial_dependence(complete, fit.intercept, list(zip(fit.features, fit.coefficients)), FEATURES, 10)
     return write_table(table, f"{out}/partial_dependence")

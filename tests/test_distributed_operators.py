@@ -1,12 +1,14 @@
 """Distributed operators checked against brute force on rows the test builds.
 Many ranges and small collect limits force the paths that large tables take."""
 
+import math
 import random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from rarefit.operators import expand, neighbours, selection
 from rarefit.operators.ranking import rank_rows
@@ -58,8 +60,7 @@ def test_rank_of_many_groups_with_ties(spark):
     assert (want["group_rows"] == want.groupby("g")["id"].transform("size")).all() and (want["group_sum"] == want["group_rows"]).all()
 
 
-def test_kth_smallest_many_rounds(spark, monkeypatch):
-    monkeypatch.setattr(selection, "COLLECT_LIMIT", 40)
+def test_kth_smallest_of_uneven_values(spark):
     rnd = np.random.default_rng(0)
     vals = np.concatenate([rnd.standard_t(2, 3000), np.full(500, 1.5), rnd.normal(0, 1e-9, 200)])
     df = spark.createDataFrame([(float(v), float(v) * 2) for v in vals], "v double, w double")
@@ -154,8 +155,22 @@ def test_sampling_counts_are_exact_and_repeat(spark):
     assert sorted((r.draw_hash, r.txn_id) for r in low) == all_h[:13]
 
 
-def test_kth_pair_inside_a_large_tie(spark, monkeypatch):
-    monkeypatch.setattr(selection, "COLLECT_LIMIT", 30)
+@pytest.mark.parametrize("kind", ["double", "long"])
+def test_kth_smallest_needs_few_passes(spark, monkeypatch, kind):
+    """Values whose gaps shrink by powers, extremes, both zeros and infinities, against sorting."""
+    if kind == "double":
+        vals = [s * (1 + 2.0**-e) for e in range(53) for s in (1, -1)] + [2.0**-e for e in range(1075)] + [0.0, -0.0, math.inf, -math.inf, 1.7e308, -1.7e308]
+    else:
+        vals = [(1 << 62) + (1 << e) for e in range(62)] + [-(1 << e) for e in range(63)] + [0, (1 << 63) - 1, -(1 << 63) + 1]
+    rows = spark.createDataFrame([(7, v) for v in vals], f"key int, v {kind}").cache()
+    passes, made = [], DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "toArrow", lambda df: passes.append(1) or made(df))
+    ks = range(1, len(vals) + 1, 1 if len(vals) < 200 else 9)
+    assert selection.kth_smallest_by_key(rows, "key", "v", [(7, k) for k in ks]) == [sorted(vals)[k - 1] for k in ks]
+    assert len(passes) <= 8
+
+
+def test_kth_pair_inside_a_large_tie(spark):
     rows = [(i, 5.0 if i % 3 else float(i)) for i in range(600)]
     df = spark.createDataFrame(rows, "id long, key double")
     expected = sorted((k, i) for i, k in rows)
@@ -164,8 +179,7 @@ def test_kth_pair_inside_a_large_tie(spark, monkeypatch):
         assert got == expected[k - 1]
 
 
-def test_keyed_selection_narrows_exactly(spark, monkeypatch):
-    monkeypatch.setattr(selection, "COLLECT_LIMIT", 50)
+def test_keyed_selection_narrows_exactly(spark):
     rnd = np.random.default_rng(4)
     data = {0: rnd.standard_t(3, 2000), 1: np.round(rnd.normal(0, 1, 1500), 1), 2: np.full(700, -2.0)}
     rows = [(k, float(v)) for k, vs in data.items() for v in vs]
