@@ -177,7 +177,8 @@ def prove_rows(rows: DataFrame, group: str, order: list[str], keep: list[str]) -
     ``group``, null first, and rows by ``order``, then by their hash; repeated rows
     are leaves of their own.  An empty table gives an empty result.
     """
-    leaves = number_rows(rows, group, [*order, "node"], "manifest-rows").withColumnRenamed(group, "tree")
+    hashed = keep_written(rows, "manifest-hashes")  # so that ordering the rows does not read and hash them twice
+    leaves = number_rows(hashed, group, [*order, "node"], "manifest-rows").withColumnRenamed(group, "tree")
     trees = build(leaves)
     subroots = trees.roots().select(F.col("tree").alias("group"), "node", F.lit(0).alias("tree"))
     top = build(number_rows(subroots, "tree", ["group"], "manifest-groups"))
