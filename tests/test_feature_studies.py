@@ -7,7 +7,9 @@ from test_fits import _newton
 from test_reports import _metrics, _transactions
 
 from rarefit import FEATURES
-from rarefit.plans import feature_studies, past_cases
+from rarefit.operators.sampling import class_totals
+from rarefit.plans import feature_studies, past_cases, strategies
+from rarefit.plans.common import load_complete
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +76,23 @@ def test_studies_of_separable_classes(spark, data_dir):
     assert [(r.converged, r.auc) for r in feature_studies.card_history_model(spark, folder).collect()] == [(False, None)] * 2
     parts = feature_studies.day_part_dependence(spark, folder).collect()
     assert len(parts) == 4 and all(r.rows and r.mean_prob is None for r in parts)
+
+
+def test_strategy_jobs_match_plain_metrics(spark, data_dir):
+    """The comparison and two single jobs, at a scale where every strategy has a model."""
+    folder = f"{data_dir}/sf0.1"
+    complete = load_complete(spark, folder).persist()
+    fits, _ = strategies.strategy_fits(complete, class_totals(complete))
+    rows = complete.toPandas()
+    complete.unpersist()
+    want = {}
+    for s, fit in fits.items():
+        prob = 1 / (1 + np.exp(-(fit.intercept + rows[FEATURES].to_numpy() @ np.array(fit.coefficients))))
+        want[s] = _ranked_metrics(rows, prob)
+    got = {r.type: (r.average_precision, r.auc) for r in strategies.fraud_strategy_comparison(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for s in got:
+        assert got[s] == pytest.approx(want[s], rel=1e-6)
+    for job in (strategies.strategy_undersample, strategies.strategy_weight_up):
+        (r,) = job(spark, folder).collect()
+        assert (r.average_precision, r.auc) == pytest.approx(want[r.type], rel=1e-6)
