@@ -79,11 +79,6 @@ def _double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """An array literal, written as one SQL expression."""
-    return F.expr(f"array({', '.join(map(_double, values))})")
-
-
 def _name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 

@@ -9,7 +9,6 @@ chunk its start, and a second pass adds up the metrics' terms.
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
@@ -17,27 +16,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarefit.functions.columns import TWO_POW_52
+from rarefit.functions.columns import TWO_POW_52, draw_hash
 
 CHUNK_ROWS = 50_000
 #: Cumulative probabilities of 0, 1, 2, ... copies.
 _UPTO = math.exp(-1) * np.cumsum([1 / math.factorial(i) for i in range(20)])
 
 
-def row_weights(row_id: int, replicates: int, seed: str = "boot") -> bytes:
-    """How often each replicate holds a row, one byte each."""
-    draws = [int(hashlib.md5(f"{seed}:{row_id}:{b}".encode()).hexdigest()[:13], 16) for b in range(replicates)]
-    return np.searchsorted(_UPTO, np.array(draws) / TWO_POW_52, side="right").astype(np.uint8).tobytes()
-
-
 def bootstrap_weights(id_col: str, replicates: int = 100, seed: str = "boot") -> Column:
-    """The weights of each row in all replicates, as a binary column."""
+    """How often each replicate holds a row, one byte each, as a binary column."""
+    draws = F.transform(F.sequence(F.lit(0), F.lit(replicates - 1)), lambda b: draw_hash(seed, F.col(id_col), b))
 
     @F.pandas_udf("binary")
-    def weights(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: row_weights(i, replicates, seed))
+    def weights(draws: pd.Series) -> pd.Series:
+        each = np.stack(draws) / TWO_POW_52
+        return pd.Series([w.tobytes() for w in np.searchsorted(_UPTO, each, side="right").astype(np.uint8)])
 
-    return weights(F.col(id_col))
+    return weights(draws)
 
 
 def _matrix(weights: pd.Series) -> np.ndarray:

@@ -17,20 +17,22 @@ All features' means come from one aggregate over the rows (one sigma per
 feature and grid value), and all order statistics come from one exact
 selection, instead of one pass over the data per grid point.
 
-Any other score (a Column of the rows) takes the general path: overwrite the
-column, rescore, and select the quantiles exactly.
+Any other score takes the general path: overwrite the column, rescore, and
+select the quantiles exactly.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefit.functions.columns import double_array, linear_logit, sigmoid
-from rarefit.operators.selection import ACCURACY, exact_quantiles, kth_smallest_by_key, quantile_positions
+from rarefit.functions.columns import linear_logit, sigmoid
+from rarefit.operators.histograms import Predict, count_scores
+from rarefit.operators.selection import ACCURACY, Rank, exact_quantiles, kth_smallest_by_key, quantile_positions, settle
 
 PD_SCHEMA = "var_name string, grid_index int, var_value double, mean_prob double, lower double, upper double"
 GRID_SCHEMA = "var_name string, grid_index int, mean double, sd double, var_value double"
@@ -165,22 +167,33 @@ def linear_partial_dependence(
     return spark.createDataFrame(out, PD_SCHEMA)
 
 
-def score_partial_dependence(rows: DataFrame, score: Column, explain: Sequence[str], length: int = 10) -> DataFrame:
-    """PD of any score (a Column over ``rows``) on every feature in ``explain``:
-    each row is scored once per feature and grid value, all in the same passes."""
-    spark, explain = rows.sparkSession, list(explain)
+def score_partial_dependence(rows: DataFrame, predict: Predict, explain: Sequence[str], length: int = 10) -> DataFrame:
+    """PD of any score on every feature in ``explain``.
+
+    ``predict`` gets a pandas DataFrame with the columns of ``rows`` and returns a
+    score for each of its rows, NaN for none.  It runs inside the tasks, once per
+    feature and grid value; only histograms of the scores leave them, and these are
+    refined where the quantiles lie.  ``rows`` are read in several passes.  A grid
+    value at which no row has a score gets nulls; a table without any gives no rows.
+    """
     stats = feature_stats(rows, explain)
     grid = [(f, i, g) for f in explain for i, g in enumerate(grid_values(*stats[f], length))]
-    if rows.isEmpty():
-        return spark.createDataFrame([], PD_SCHEMA)
-    placed = rows.select("*", F.posexplode(double_array(g for _, _, g in grid)).alias("_k", "_g"))
-    changed = [F.expr(f"IF(_k div {length} = {explain.index(c)}, _g, `{c}`)").alias(c) if c in explain else F.col(c) for c in rows.columns]
-    scored = placed.select(F.col("_k").cast("bigint").alias("_k"), *changed).select("_k", score.alias("_p"))
-    means = {r["_k"]: (r["m"], r["n"]) for r in scored.groupBy("_k").agg(F.avg("_p").alias("m"), F.count("_p").alias("n")).collect()}
-    places = [(k, quantile_positions(n, p)) for k, (_, n) in sorted(means.items()) for p in (LOWER, UPPER)]
-    found = kth_smallest_by_key(scored, "_k", "_p", [(k, at) for k, (a, b, _) in places for at in (a, b)], {k: n for k, (_, n) in means.items()})
-    ends = [a + w * (b - a) for a, b, (_, (_, _, w)) in zip(found[::2], found[1::2], places)]
-    return spark.createDataFrame([(*point, means[k][0], ends[2 * k], ends[2 * k + 1]) for k, point in enumerate(grid)], PD_SCHEMA)
+    changes = [(f, g) for f, _, g in grid]
+    counts = count_scores(rows, predict, changes)
+    sizes, totals = Counter(), Counter()
+    for b in counts:
+        sizes[b["_of"]] += b["n"]
+        totals[b["_of"]] += b["total"]
+    ranks, ends = [], {}
+    for k, n in sizes.items():
+        for p in (LOWER, UPPER):
+            a, b, w = quantile_positions(n, p)
+            ends[k, p] = (Rank(k, a), Rank(k, b), w)
+            ranks += ends[k, p][:2]
+    settle(ranks, counts, lambda spans: count_scores(rows, predict, changes, spans))
+    between = {at: a.low + w * (b.low - a.low) for at, (a, b, w) in ends.items()}
+    points = [(*point, totals[k] / sizes[k] if sizes[k] else None, between.get((k, LOWER)), between.get((k, UPPER))) for k, point in enumerate(grid)]
+    return rows.sparkSession.createDataFrame(points if sizes else [], PD_SCHEMA)
 
 
 def pd_point(

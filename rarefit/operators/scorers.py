@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ class LinearScorer:
     def prob(self) -> Column:
         return sigmoid(self.logit())
 
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        """The probabilities of a block of rows inside a task."""
+        logit = self.intercept + rows[self.used()].to_numpy(np.float64) @ np.array([value for _, value in self.terms])
+        with np.errstate(over="ignore"):  # e^-logit may be infinite; the probability is then 0
+            return 1.0 / (1.0 + np.exp(-logit))
+
     def used(self) -> list[str]:
         return [name for name, _ in self.terms]
 

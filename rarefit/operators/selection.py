@@ -14,7 +14,7 @@ is ``PARTS`` counts for each of them, never rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ PARTS = 512
 
 
 @dataclass
-class _Rank:
+class Rank:
     """A wanted rank: it is the ``k``-th of ``key``'s values between ``low`` and ``high``."""
 
     key: int
@@ -46,17 +46,16 @@ def _power_of_two(v: Column) -> Column:
     return F.when(v > 0, size).when(v < 0, -size).otherwise(0).cast("int")
 
 
-def _settle(long: DataFrame, key: str, value: str, ranks: list[_Rank]) -> None:
-    """Narrow all ``ranks`` until each has found its value.  Afterwards ``k`` is the rank among equal values."""
-    spark, v, kind = long.sparkSession, F.col(value), dict(long.dtypes)[value]
-    # Generated rows keep a long expression behind the value from being copied into every use of it.
-    pair = F.struct(F.col(key).cast("bigint").alias("_key"), v.alias("_v"))
-    values = long.select(F.inline(F.array(pair))).where("_v IS NOT NULL")
-    counts = values.groupBy(F.col("_key").alias("_of"), _power_of_two(F.col("_v")).alias("_bucket"))
+def settle(ranks: list[Rank], counts: list[dict], recount: Callable[[list[tuple]], list[dict]]) -> None:
+    """Narrow all ``ranks`` until each has found its value.  Afterwards ``k`` is the rank among equal values.
+
+    ``counts`` has for each key (``_of``) its buckets: ``_bucket`` rises with the values, of which there are ``n`` from ``low`` to ``high``.
+    ``recount`` gets spans (key, low, high) and returns their finer buckets, ``_of`` being the number of the span.
+    """
     asked = {r.key: [s for s in ranks if s.key == r.key] for r in ranks}
     while asked:
         buckets: dict[int, list] = {}
-        for b in counts.agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).toArrow().to_pylist():
+        for b in counts:
             buckets.setdefault(b["_of"], []).append(b)
         for of, waiting in asked.items():
             inside = sorted(buckets.get(of, []), key=lambda b: b["_bucket"])
@@ -70,10 +69,27 @@ def _settle(long: DataFrame, key: str, value: str, ranks: list[_Rank]) -> None:
                     raise ValueError("a rank is beyond the number of values")
         spans = sorted({(r.key, r.low, r.high) for r in ranks if not r.found})
         asked = {i: [r for r in ranks if (r.key, r.low, r.high) == span] for i, span in enumerate(spans)}
+        counts = recount(spans) if spans else []
+
+
+def _settle(long: DataFrame, key: str, value: str, ranks: list[Rank]) -> None:
+    """``settle`` for the values of a long table."""
+    spark, v, kind = long.sparkSession, F.col(value), dict(long.dtypes)[value]
+    # Generated rows keep a long expression behind the value from being copied into every use of it.
+    pair = F.struct(F.col(key).cast("bigint").alias("_key"), v.alias("_v"))
+    values = long.select(F.inline(F.array(pair))).where("_v IS NOT NULL")
+
+    def counted(rows: DataFrame, of: str, bucket: Column) -> list[dict]:
+        groups = rows.groupBy(F.col(of).alias("_of"), bucket.alias("_bucket"))
+        return groups.agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).toArrow().to_pylist()
+
+    def recount(spans: list[tuple]) -> list[dict]:
         table = spark.createDataFrame([(i, *span) for i, span in enumerate(spans)], f"_of bigint, _key bigint, _low {kind}, _high {kind}")
         part = F.floor((F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low")) * (PARTS - 1)).cast("int")
-        within = values.join(F.broadcast(table), "_key").where("_v BETWEEN _low AND _high")
-        counts = within.groupBy("_of", part.alias("_bucket"))
+        return counted(values.join(F.broadcast(table), "_key").where("_v BETWEEN _low AND _high"), "_of", part)
+
+    if ranks:
+        settle(ranks, counted(values, "_key", _power_of_two(F.col("_v"))), recount)
 
 
 def kth_smallest_by_key(
@@ -85,7 +101,7 @@ def kth_smallest_by_key(
     for key, k in targets:
         if k < 1 or (counts is not None and k > counts[key]):
             raise ValueError(f"rank {k} is outside 1..{'n' if counts is None else counts[key]}")
-    ranks = [_Rank(key, k) for key, k in targets]
+    ranks = [Rank(key, k) for key, k in targets]
     _settle(long, key_col, value_col, ranks)
     return [r.low for r in ranks]
 
@@ -100,9 +116,9 @@ def kth_smallest(df: DataFrame, columns: Sequence[Column], targets: Sequence[tup
 def kth_smallest_pair(df: DataFrame, key: Column, ident: Column, k: int) -> tuple[float | int, int]:
     """The k-th smallest ``(key, id)`` pair (ids are unique whole numbers)."""
     pairs = df.select(F.lit(0).alias("_all"), key.alias("_value"), ident.cast("bigint").alias("_id"))
-    first = _Rank(0, k)
+    first = Rank(0, k)
     _settle(pairs, "_all", "_value", [first])
-    second = _Rank(0, first.k)  # the rank among the ids that share the key
+    second = Rank(0, first.k)  # the rank among the ids that share the key
     _settle(pairs.where(F.col("_value") == F.lit(first.low)), "_all", "_id", [second])
     return first.low, second.low
 

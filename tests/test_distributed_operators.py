@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from rarefit.operators import expand, neighbours, selection
+from rarefit.operators import dependence, expand, neighbours, selection
 from rarefit.operators.ranking import rank_rows
 from rarefit.operators.sampling import sample_with_replacement, smallest_by_hash
 
@@ -187,3 +187,25 @@ def test_keyed_selection_narrows_exactly(spark):
     targets = [(0, 1), (0, 50), (0, 1999), (1, 700), (1, 1500), (2, 350)]
     got = selection.kth_smallest_by_key(long, "key", "v", targets, {k: len(v) for k, v in data.items()})
     assert got == [float(np.sort(data[k])[i - 1]) for k, i in targets]
+
+
+def test_partial_dependence_of_any_score(spark):
+    """A score that is neither linear nor monotone, with ties and rows that have none, against NumPy."""
+    rng = np.random.default_rng(5)
+    data = pd.DataFrame({"a": rng.normal(size=3000), "b": rng.exponential(size=3000)})
+
+    def predict(block):
+        score = np.round(np.sin(3 * block["a"]) * block["b"], 2).to_numpy()
+        return np.where(block["b"] > 4, np.nan, score)
+
+    got = dependence.score_partial_dependence(spark.createDataFrame(data).repartition(5), predict, ["a", "b"], 4).toPandas()
+    assert list(zip(got["var_name"], got["grid_index"])) == [(f, i) for f in "ab" for i in range(4)]
+    for r in got.itertuples():
+        scores = predict(data.assign(**{r.var_name: r.var_value}))
+        scores = scores[~np.isnan(scores)]
+        if len(scores):
+            assert (r.mean_prob, r.lower, r.upper) == pytest.approx((scores.mean(), *np.quantile(scores, [0.025, 0.975])), abs=1e-12)
+        else:
+            assert np.isnan([r.mean_prob, r.lower, r.upper]).all()
+    none = spark.createDataFrame([], "a double, b double")
+    assert dependence.score_partial_dependence(none, predict, ["a", "b"]).isEmpty()
