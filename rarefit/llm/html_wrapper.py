@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from rarefit.llm.common import keep_written
 
+#: As in browsers, a quote begins a value only after an equals sign.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -30,7 +31,7 @@ INLINE = frozenset(
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 ENDS_SAME = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Elements, and words in class, id or role, that stand for something other than the article.
-BESIDE_TAGS = frozenset("nav header footer aside form button select menu dialog object canvas head".split())
+BESIDE_TAGS = frozenset("nav header footer aside button select menu dialog object canvas head".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus discussion footer gdpr header login "
     "masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promotion recommended related replies reply search share sharing "
@@ -39,6 +40,20 @@ BESIDE_NAMES = frozenset(
 ARTICLE = frozenset(("article", "main"))
 #: Beside these, a name tells how the page is laid out ('has-sidebar', 'no-comments').
 LAYOUT = frozenset("has no with without".split())
+#: The id of one of these is an anchor in the text ('discussion'), unless it says that readers' comments follow.
+ANCHORED = frozenset("section h1 h2 h3 h4 h5 h6 p li dt dd figure table".split())
+COMMENTS = frozenset("comment comments disqus replies".split())
+#: Elements nested deeper than this are dissolved into the one around them; those beside the article only past twice this depth.
+DEPTH = 100
+
+
+def _names(tag: str, attributes: str) -> list[str]:
+    """The words in an element's class, id and role."""
+    names: set[str] = set()
+    for attribute, *values in NAMES.findall(attributes):
+        words = set(re.findall(r"[a-z]+", "".join(values).lower()))
+        names |= words & COMMENTS if tag in ANCHORED and attribute.lower() == "id" else words
+    return sorted(names)
 
 
 class Element:
@@ -47,7 +62,7 @@ class Element:
     __slots__ = ("tag", "sign", "beside", "named", "kids")
 
     def __init__(self, tag: str, attributes: str = ""):
-        names = sorted({w for m in NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", "".join(filter(None, m.groups())).lower())}) if "=" in attributes else []
+        names = _names(tag, attributes) if "=" in attributes else []
         self.tag, self.kids = tag, []
         self.sign = ".".join([tag, *names])
         hidden = tag not in ("html", "body", "article", "main") and bool(attributes and HIDDEN.search(attributes))
@@ -56,15 +71,21 @@ class Element:
 
 
 def _named(tag: str, names: list[str]) -> bool:
-    """Whether the names of an element say that it stands beside the article."""
-    return tag not in ("html", "body", "article", "main") and not BESIDE_NAMES.isdisjoint(names) and LAYOUT.isdisjoint(names)
+    """Whether an element is a form or has a name that says that it stands beside the article.  Both may mislead: some sites put a form around each page."""
+    return tag == "form" or tag not in ("html", "body", "article", "main") and not BESIDE_NAMES.isdisjoint(names) and LAYOUT.isdisjoint(names)
 
 
 def parse(page: str | None) -> Element:
-    """The tree of a page.  Scripts, styles and comments are left out; missing
-    and stray end tags are put up with."""
+    """The tree of a page, no deeper than twice ``DEPTH``.  Scripts, styles and
+    comments are left out; missing and stray end tags are put up with."""
     root = Element("html")
-    stack, at = [root], 0
+    stack, levels, at = [root], [0], 0  # dissolved elements stay on the level of the one around them
+
+    def close(depth: int) -> None:
+        if levels[-1] >= DEPTH and any(e.tag not in INLINE for e in stack[depth:]):
+            stack[-1].kids.append(" ")  # a dissolved block still ends here
+        del stack[depth:], levels[depth:]
+
     for m in TOKEN.finditer(page or ""):
         if m.start() > at:
             stack[-1].kids.append(page[at : m.start()])
@@ -75,7 +96,7 @@ def parse(page: str | None) -> Element:
         if m[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if tag in INLINE and stack[depth].tag not in INLINE:
                     break
@@ -83,14 +104,21 @@ def parse(page: str | None) -> Element:
         ended = ("p",) if tag in ENDS_PARAGRAPH else ENDS_SAME.get(tag, ())
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in ended:
-                del stack[depth:]
+                close(depth)
                 break
             if stack[depth].tag not in INLINE and stack[depth].tag not in ("td", "th"):
                 break
-        new = Element(tag, m[4] or "")
-        stack[-1].kids.append(new)
+        new, around, level = Element(tag, m[4] or ""), stack[-1].kids, levels[-1]
+        if level < DEPTH or (new.beside or new.named) and level < 2 * DEPTH:
+            around.append(new)
+            level += 1
+        else:
+            new.kids = around
+            if tag not in INLINE:
+                around.append(" ")
         if tag not in VOID:
             stack.append(new)
+            levels.append(level)
     if page and at < len(page):
         rest = page[at:]
         stack[-1].kids.append(rest[: rest.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*$", rest) else rest)

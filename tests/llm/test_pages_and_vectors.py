@@ -51,6 +51,27 @@ def test_text_beside_the_largest_part():
     assert _texts([f"<body><p>{same}{i}</p></body>" for i in range(4)]) == [f"{same}{i}" for i in range(4)]
 
 
+def test_unusual_markup():
+    """Made-up pages: a form around everything, anchors named like page furniture, stray quotes, custom elements, very deep nesting."""
+    whole = '<body><form id="aspnetForm"><nav>Menu</nav>{}<footer>Imprint</footer></form></body>'
+    article = "<article><h1>Head {0}</h1><p>The text of page {0}.</p></article>"
+    assert _texts([whole.format(article.format(i)) for i in range(4)]) == [f"Head {i} The text of page {i}." for i in range(4)]
+    plain = "<div><h1>Head {0}</h1><p>The text of page {0}, without an article element.</p></div>"
+    assert _texts([whole.format(plain.format(i)) for i in range(4)]) == [f"Head {i} The text of page {i}, without an article element." for i in range(4)]
+    cases = {
+        '<h2 id="search">Search</h2><section id="discussion"><p>We discuss.</p></section>': "Search We discuss.",
+        '<p>Text.</p><form><p>Your name</p></form><section id="comments"><p>Nice!</p></section>': "Text.",
+        '<p>One <img alt="5" tall"> two</p><p title="a > b">three "four"</p>': 'One two three "four"',
+        "<title-card>Card</title-card><p>Text.</p>": "Card Text.",
+        "<div>" * 3000 + "<p>a</p><p>b</p>" + "</div>" * 3000 + "c": "a b c",
+        "<b>" * 3000 + "a" + "</b>" * 3000 + "b": "ab",
+        "<nav>" * 3000 + "menu" + "</nav>" * 3000 + "<p>a</p>": "a",
+        "<div>" * 300 + "<p>a</p><nav>menu</nav><p>b</p>" + "</div>" * 300: "a b",
+    }
+    for page, text in cases.items():
+        assert _texts([f"<body><article>{page}</article></body>"]) == [text]
+
+
 def test_wrapper_groups():
     one = html_wrapper.wrapper_of(html_wrapper.parse("<body><h2>a</h2><p>b</p><h2>c</h2><p>d</p></body>"))
     two = html_wrapper.wrapper_of(html_wrapper.parse("<body><h2>a</h2><p>b</p><hr><table><tr><td>x</table></body>"))
