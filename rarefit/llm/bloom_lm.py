@@ -21,6 +21,8 @@ SEED = 42
 END = np.uint64(xxhash.xxh64_intdigest(b"", SEED))
 #: Counts that the filter tells apart: all small ones, then steps of about a fifth.
 LEVELS = np.unique(np.round(1.2 ** np.arange(0, 190)).astype(np.int64))
+#: The least and greatest count of each level; level 0 is an unseen n-gram.
+LEAST, GREATEST = np.concatenate([[0], LEVELS]), np.concatenate([[0], LEVELS[1:] - 1, [np.iinfo(np.int64).max]])
 PROBES, BITS_PER_ENTRY = 4, 10
 #: Characters of text turned into tokens at a time, and tokens counted before they are passed on.
 TEXT_BLOCK, TOKEN_BLOCK = 4_000_000, 2_000_000
@@ -109,7 +111,7 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Quantised counts of n-grams."""
-        return np.concatenate([[0], LEVELS])[self.levels(keys)]
+        return LEAST[self.levels(keys)]
 
     def of_tokens(self, block: np.ndarray) -> np.ndarray:
         """Two rows: the level of every token, and of its pair with the one before it."""
@@ -190,31 +192,41 @@ class LanguageModel:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, self.word_counts[at], 0)
 
-    def token_scores(self, levels: np.ndarray) -> np.ndarray:
+    def token_scores(self, levels: np.ndarray, exact: np.ndarray) -> np.ndarray:
         """log10 probability of every token after the one before it, from the levels
-        of whole texts; before a text's first token stands an end, as at the block's end."""
-        single, pair = np.concatenate([[0], LEVELS])[levels]
-        alone = (single + 1) / (self.n_tokens + self.n_types + 1)
-        history = np.roll(single, 1)
+        of whole texts and the ``exact`` counts of the tokens (0: not known); before a text's first
+        token stands an end, as at the block's end.
+
+        Where only levels are known, words and pairs count as the least and a
+        history as the greatest of its level, so what may follow a word adds up to 1 at most."""
+        single, pair = LEAST[levels]
+        alone = (np.where(exact > 0, exact, single) + 1) / (self.n_tokens + self.n_types + 1)
+        history = np.roll(np.where(exact > 0, exact, GREATEST[levels[0]]), 1)
         share = self.unseen[np.roll(levels[0], 1)]
         return np.log10(np.where(history > 0, (1 - share) * np.minimum(pair, history) / np.maximum(history, 1) + share * alone, alone))
 
 
 def _count(texts: Iterator[pd.Series], segments: int) -> Iterator[pd.DataFrame]:
-    """Counts of words (kind 0) and pairs (kind 1), packed for each segment."""
+    """Counts of words (kind 0) and pairs (kind 1, with the word each begins with), packed for each segment."""
 
     def packed(held: list[np.ndarray]) -> Iterator[pd.DataFrame]:
         words = np.concatenate(held)
-        pairs = np.concatenate([pair_key(np.concatenate([[END], t[:-1]]), t) for t in held])
-        for kind, keys in ((0, words), (1, pairs)):
+        before = np.concatenate([[END], words[:-1]])  # every block ends with an end
+        for kind, keys in ((0, words), (1, pair_key(before, words))):
             ids, distinct = pd.factorize(keys)
             counts = np.bincount(ids).astype(np.uint32)
+            begin = np.empty(len(distinct) if kind else 0, np.uint64)
+            if kind:
+                begin[ids] = before
             segment = ((word_key(distinct) if kind == 0 else distinct) % np.uint64(segments)).astype(np.int32)
             order = np.argsort(segment, kind="stable")
             some, first = np.unique(segment[order], return_index=True)
             parts = np.split(order, first[1:])
             yield pd.DataFrame(
-                {"segment": some, "kind": kind, "keys": [distinct[p].tobytes() for p in parts], "counts": [counts[p].tobytes() for p in parts]}
+                {
+                    "segment": some, "kind": kind, "keys": [distinct[p].tobytes() for p in parts], "counts": [counts[p].tobytes() for p in parts],
+                    "before": [begin[p].tobytes() if kind else b"" for p in parts],
+                }
             )
 
     held: list[np.ndarray] = []
@@ -228,10 +240,13 @@ def _count(texts: Iterator[pd.Series], segments: int) -> Iterator[pd.DataFrame]:
         yield from packed(held)
 
 
-def _merge(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _merge(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, their counts, and the first words of the pairs that occur just once."""
     keys = np.frombuffer(b"".join(parts["keys"]), np.uint64)
+    before = np.frombuffer(b"".join(parts["before"]), np.uint64)
     ids, distinct = pd.factorize(keys)
-    return distinct, np.bincount(ids, np.frombuffer(b"".join(parts["counts"]), np.uint32), len(distinct)).astype(np.int64)
+    counts = np.bincount(ids, np.frombuffer(b"".join(parts["counts"]), np.uint32), len(distinct)).astype(np.int64)
+    return distinct, counts, before[counts[ids] == 1] if len(before) else before
 
 
 def fit_language_model(
@@ -254,15 +269,21 @@ def fit_language_model(
         return _count((b["text"] for b in batches), segments)
 
     def build(parts: pd.DataFrame) -> pd.DataFrame:
-        words, counts = _merge(parts[parts["kind"] == 0])
-        pairs, pair_counts = _merge(parts[parts["kind"] == 1])
+        words, counts, _ = _merge(parts[parts["kind"] == 0])
+        pairs, pair_counts, before = _merge(parts[parts["kind"] == 1])
+        ids, begin = pd.factorize(before)
         bits = build_segment(np.concatenate([word_key(words), pairs]), np.concatenate([counts, pair_counts]))
         return pd.DataFrame(
-            {"segment": parts["segment"].iloc[:1], "bits": [bits], "words": [words.tobytes()], "counts": [counts.tobytes()], "types": [len(words)], "tokens": [int(counts.sum())]}
+            {
+                "segment": parts["segment"].iloc[:1], "bits": [bits], "words": [words.tobytes()], "counts": [counts.tobytes()], "types": [len(words)],
+                "tokens": [int(counts.sum())], "begin": [begin.tobytes()], "once": [np.bincount(ids, minlength=len(begin)).astype(np.int64).tobytes()],
+            }
         )
 
-    counted = train.select("text").mapInPandas(count, "segment int, kind int, keys binary, counts binary")
-    built = counted.groupBy("segment").applyInPandas(build, "segment int, bits binary, words binary, counts binary, types long, tokens long")
+    counted = train.select("text").mapInPandas(count, "segment int, kind int, keys binary, counts binary, before binary")
+    built = counted.groupBy("segment").applyInPandas(
+        build, "segment int, bits binary, words binary, counts binary, types long, tokens long, begin binary, once binary"
+    )
     built = keep_written(built, "ngram-counts")
     n_types, n_tokens = built.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
@@ -296,24 +317,32 @@ def fit_language_model(
     words, counts = (np.concatenate([np.empty(0, kind), *v]) for kind, v in zip((np.uint64, np.int64), zip(*known))) if known else (np.empty(0, np.uint64), np.empty(0, np.int64))
     order = np.argsort(words)
     table = StoredFilter(built.select("segment", "bits"), segments, most_filter_bytes)
-    model = LanguageModel(words[order], counts[order], int(n_tokens), int(n_types), _unseen_shares(train, table))
+    model = LanguageModel(words[order], counts[order], int(n_tokens), int(n_types), _unseen_shares(built))
     return (model, table), stored.mapInPandas(others, "word long, n long")
 
 
-def _unseen_shares(train: DataFrame, table: StoredFilter) -> np.ndarray:
+def _unseen_shares(built: DataFrame) -> np.ndarray:
     """For each level of a history's count, how many of the pairs after it occur just once (Good and Turing's estimate of new ones)."""
-    texts, shared = table.prepare(train.select("text"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def unpacked(words: str, numbers: str, name: str) -> DataFrame:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                for w, n in zip(b[words], b[numbers]):
+                    yield pd.DataFrame({"word": np.frombuffer(w, np.int64), name: np.frombuffer(n, np.int64)})
+
+        return built.select(words, numbers).mapInPandas(run, f"word long, {name} long")
+
+    def by_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((2, len(LEVELS) + 1), np.int64)
         for b in batches:
-            for rows, block, _ in _blocks(b["text"]):
-                single, pair = token_levels(shared.value, b["levels"].iloc[rows], block)
-                level, once = np.roll(single, 1), pair <= 1
-                n = np.bincount(level)
-                some = np.flatnonzero(n)
-                yield pd.DataFrame({"level": some, "n": n[some], "once": np.bincount(level, once)[some].astype(np.int64)})
-
-    rows = texts.mapInPandas(run, "level int, n long, once long")
+            level = np.searchsorted(LEVELS, b["n"], side="right")
+            for row, column in zip(total, ("n", "once")):
+                np.add.at(row, level, b[column])
+        yield pd.DataFrame({"level": np.arange(total.shape[1]), "n": total[0], "once": total[1]})
+
+    once = unpacked("begin", "once", "once").groupBy("word").agg(F.sum("once").alias("once"))
+    histories = unpacked("words", "counts", "n").join(once, "word", "left").select("n", F.coalesce("once", F.lit(0)).alias("once"))
+    rows = histories.mapInPandas(by_level, "level int, n long, once long")
     share = np.full(len(LEVELS) + 1, 0.5)
     for r in rows.groupBy("level").agg(F.sum("n").alias("n"), F.sum("once").alias("once")).collect():
         share[r.level] = (r.once + 1) / (r.n + 2)
@@ -346,7 +375,7 @@ def score_texts(docs: DataFrame, fitted: tuple[LanguageModel, StoredFilter], oth
                 yield pd.DataFrame({
                     "row": b["row"].iloc[rows].to_numpy(), "doc_id": b["doc_id"].iloc[rows].to_numpy(), "n_tokens": ends - starts,
                     "n_known": np.add.reduceat((~other).astype(np.int64), starts),
-                    "base": np.add.reduceat(np.log10(exact + 1.0)[ids], starts), "score": np.add.reduceat(lm.token_scores(levels), starts),
+                    "base": np.add.reduceat(np.log10(exact + 1.0)[ids], starts), "score": np.add.reduceat(lm.token_scores(levels, exact[ids]), starts),
                     "others": [block[s:e][other[s:e]].view(np.int64) for s, e in zip(starts, ends)],
                 })
 

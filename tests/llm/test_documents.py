@@ -204,6 +204,40 @@ def test_shares_of_new_pairs_come_from_all_texts(spark):
     assert model.unseen[np.searchsorted(bloom_lm.LEVELS, 30, side="right")] > 0.9
 
 
+@pytest.mark.parametrize("frequent", [4_000_000, 0])
+def test_likelihood_equals_counting(spark, frequent):
+    """Made-up texts: the probabilities against plain counts, and what may follow a word adds up to 1 at most."""
+    rng = random.Random(2)
+    vocabulary = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(60)], k=40)) for _ in range(30)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    (model, stored), others = bloom_lm.fit_language_model(rows, F.lit(True), frequent_words=frequent)
+    single, pairs = Counter(), Counter()
+    for t in texts:
+        words = [*t.split(), ""]
+        single.update(words)
+        pairs.update(zip(["", *words], words))
+    level = lambda n: int(np.searchsorted(bloom_lm.LEVELS, n, side="right"))
+    after, once = Counter(), Counter()
+    for (a, _), n in pairs.items():
+        after[level(single[a])] += n
+        once[level(single[a])] += n == 1
+    for k, n in after.items():
+        assert model.unseen[k] == pytest.approx((once[k] + 1) / (n + 2))
+
+    def probability(a, b):
+        share, known = model.unseen[level(single[a])], frequent > 0
+        history = single[a] if known else bloom_lm.GREATEST[level(single[a])]
+        alone = ((single[b] if known else bloom_lm.LEAST[level(single[b])]) + 1) / (sum(single.values()) + len(single) + 1)
+        return (1 - share) * bloom_lm.LEAST[level(pairs[a, b])] / history + share * alone
+
+    for a in single:
+        assert sum(probability(a, b) for b in [*single, "new"]) <= 1 + 1e-12
+    for r in bloom_lm.score_texts(rows, (model, stored), others).collect():
+        words = [*texts[r.doc_id].split(), ""]
+        assert r.score == pytest.approx(sum(np.log10(probability(a, b)) for a, b in zip(["", *words], words)), rel=0.01)
+
+
 def test_filter_never_misses_and_rarely_invents():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 20_000).astype(np.uint64), rng.integers(1, 50, 20_000)
