@@ -206,6 +206,14 @@ class LanguageModel:
         return np.log10(np.where(history > 0, (1 - share) * np.minimum(pair, history) / np.maximum(history, 1) + share * alone, alone))
 
 
+def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The segments that some keys belong to, and the places of each one's keys."""
+    segment = (keys % np.uint64(segments)).astype(np.int32)
+    order = np.argsort(segment, kind="stable")
+    some, first = np.unique(segment[order], return_index=True)
+    return some, np.split(order, first[1:])
+
+
 def _count(texts: Iterator[pd.Series], segments: int) -> Iterator[pd.DataFrame]:
     """Counts of words (kind 0) and pairs (kind 1, with the word each begins with), packed for each segment."""
 
@@ -218,10 +226,7 @@ def _count(texts: Iterator[pd.Series], segments: int) -> Iterator[pd.DataFrame]:
             begin = np.empty(len(distinct) if kind else 0, np.uint64)
             if kind:
                 begin[ids] = before
-            segment = ((word_key(distinct) if kind == 0 else distinct) % np.uint64(segments)).astype(np.int32)
-            order = np.argsort(segment, kind="stable")
-            some, first = np.unique(segment[order], return_index=True)
-            parts = np.split(order, first[1:])
+            some, parts = _by_segment(distinct if kind else word_key(distinct), segments)
             yield pd.DataFrame(
                 {
                     "segment": some, "kind": kind, "keys": [distinct[p].tobytes() for p in parts], "counts": [counts[p].tobytes() for p in parts],
@@ -317,32 +322,49 @@ def fit_language_model(
     words, counts = (np.concatenate([np.empty(0, kind), *v]) for kind, v in zip((np.uint64, np.int64), zip(*known))) if known else (np.empty(0, np.uint64), np.empty(0, np.int64))
     order = np.argsort(words)
     table = StoredFilter(built.select("segment", "bits"), segments, most_filter_bytes)
-    model = LanguageModel(words[order], counts[order], int(n_tokens), int(n_types), _unseen_shares(built))
+    model = LanguageModel(words[order], counts[order], int(n_tokens), int(n_types), _unseen_shares(built, segments))
     return (model, table), stored.mapInPandas(others, "word long, n long")
 
 
-def _unseen_shares(built: DataFrame) -> np.ndarray:
-    """For each level of a history's count, how many of the pairs after it occur just once (Good and Turing's estimate of new ones)."""
+def _unseen_shares(built: DataFrame, segments: int) -> np.ndarray:
+    """For each level of a history's count, how many of the pairs after it occur just once (Good and Turing's estimate of new ones).
 
-    def unpacked(words: str, numbers: str, name: str) -> DataFrame:
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                for w, n in zip(b[words], b[numbers]):
-                    yield pd.DataFrame({"word": np.frombuffer(w, np.int64), name: np.frombuffer(n, np.int64)})
+    Each history's pairs are spread over all segments.  Their numbers are added up
+    per task and sent, packed, to the segment that has the history's own count."""
 
-        return built.select(words, numbers).mapInPandas(run, f"word long, {name} long")
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        begin, once = map(np.concatenate, zip(*held))
+        ids, words = pd.factorize(begin)
+        once = np.bincount(ids, once, len(words)).astype(np.int64)
+        some, parts = _by_segment(word_key(words), segments)
+        return pd.DataFrame({"segment": some, "kind": 1, "words": [words[p].tobytes() for p in parts], "counts": [once[p].tobytes() for p in parts]})
 
-    def by_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, len(LEVELS) + 1), np.int64)
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for b in batches:
-            level = np.searchsorted(LEVELS, b["n"], side="right")
-            for row, column in zip(total, ("n", "once")):
-                np.add.at(row, level, b[column])
-        yield pd.DataFrame({"level": np.arange(total.shape[1]), "n": total[0], "once": total[1]})
-
-    once = unpacked("begin", "once", "once").groupBy("word").agg(F.sum("once").alias("once"))
-    histories = unpacked("words", "counts", "n").join(once, "word", "left").select("n", F.coalesce("once", F.lit(0)).alias("once"))
-    rows = histories.mapInPandas(by_level, "level int, n long, once long")
+            for begin, once in zip(b["begin"], b["once"]):
+                held.append((np.frombuffer(begin, np.uint64), np.frombuffer(once, np.int64)))
+                if sum(len(words) for words, _ in held) >= TOKEN_BLOCK:
+                    yield packed(held)
+                    held = []
+        if sum(len(words) for words, _ in held):
+            yield packed(held)
+
+    def by_level(rows: pd.DataFrame) -> pd.DataFrame:
+        (words, counts), (begin, once) = (
+            (np.frombuffer(b"".join(own["words"]), np.uint64), np.frombuffer(b"".join(own["counts"]), np.int64))
+            for own in (rows[rows["kind"] == 0], rows[rows["kind"] == 1])
+        )
+        level, order = np.searchsorted(LEVELS, counts, side="right"), np.argsort(words)
+        history = order[np.searchsorted(words, begin, sorter=order)]
+        n = np.bincount(level, counts, len(LEVELS) + 1).astype(np.int64)
+        some = np.flatnonzero(n)
+        return pd.DataFrame({"level": some, "n": n[some], "once": np.bincount(level[history], once, len(n)).astype(np.int64)[some]})
+
+    kinds = "segment int, kind int, words binary, counts binary"
+    sent = built.select("begin", "once").mapInPandas(send, kinds)
+    both = built.select("segment", F.lit(0).alias("kind"), "words", "counts").union(sent)
+    rows = both.groupBy("segment").applyInPandas(by_level, "level int, n long, once long")
     share = np.full(len(LEVELS) + 1, 0.5)
     for r in rows.groupBy("level").agg(F.sum("n").alias("n"), F.sum("once").alias("once")).collect():
         share[r.level] = (r.once + 1) / (r.n + 2)
