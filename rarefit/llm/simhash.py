@@ -78,12 +78,15 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     cut into so few segments that in a linked pair one segment differs by at
     most one bit (2 for 3 bits).  Equal variants are joined, then the whole
     distance is checked, so no link is lost.
+
+    The variants are dozens of times as many as the fingerprints, which Spark's size
+    estimates do not see; the merge hint keeps them from being broadcast.
     """
     segments = (max_bits + 1) // 2 if max_bits > 0 else 1
     left = _variants(prints, segments, True).withColumnsRenamed({"fp": "fa", "id": "a"})
     right = _variants(prints, segments, False).withColumnsRenamed({"fp": "fb", "id": "b"})
     distance = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb")))
-    return left.join(right, ["slot", "rest"]).where((distance <= max_bits) & (distance > 0)).select("a", "b")
+    return left.join(right.hint("merge"), ["slot", "rest"]).where((distance <= max_bits) & (distance > 0)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -127,6 +127,13 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert sorted(kept) == sorted(set(label.values()))
 
 
+def test_fingerprint_variants_are_not_broadcast(spark, capsys):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"), "id")
+    simhash.linked_fingerprints(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_language_of_held_out_texts(docs):
     learn = F.col("doc_id") % 4 != 0
     rows = language.predict_language(docs, language.fit_dictionaries(docs, learn)).join(docs.select("doc_id", "lang", "text").distinct(), "doc_id").collect()
