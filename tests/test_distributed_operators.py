@@ -118,6 +118,22 @@ def test_approximate_knn_gives_full_lists_of_near_points(spark, monkeypatch):
     assert len(near) == len(exact) == 5 * len(x) and len(near & exact) > 0.6 * len(exact)
 
 
+def test_knn_sends_no_copy_of_a_point_for_every_ring(spark, monkeypatch, capsys):
+    """Noise over twenty features rules out no ring, so points must not be shuffled once for each."""
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 32)
+    x = np.random.default_rng(10).normal(0, 1, (400, 20))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, x array<double>")
+    found = neighbours.nearest_neighbours(points, 5)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "SortMergeJoin" not in plan and "HashJoin" not in plan
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.id, []).append((r["rank"], r.neighbour_id))
+    assert {i: [n for _, n in sorted(v)] for i, v in got.items()} == _brute_knn(dict(enumerate(x)), 5)
+
+
 def test_knn_compares_as_many_points_at_any_size(spark):
     """Thirty features, made-up campaigns that grow in number: rows of the rings that a point has to visit."""
     compared = {}
