@@ -1,8 +1,8 @@
 """Histograms of a score for many changed versions of the same rows.
 
 The score may be anything that Python can compute on a block of rows.  Each task
-scores its blocks once per version and keeps only counts, so the changed
-rows never leave it.
+scores its blocks once per version and adds them to one table of counts, so the changed
+rows never leave it and its memory does not grow with the rows it reads.
 """
 
 from __future__ import annotations
@@ -18,22 +18,40 @@ from rarefit.operators.selection import PARTS
 
 #: One score for each row of a block; NaN where a row has none.
 Predict = Callable[[pd.DataFrame], np.ndarray]
-#: Buckets a task holds before it adds up equal ones.
-HELD = 2_000_000
-HOW = {"n": "sum", "low": "min", "high": "max", "total": "sum"}
+#: Bucket number of infinite scores, the farthest from 0.
+FARTHEST = 3000
 
 
-def _by_power_of_two(v: np.ndarray) -> np.ndarray:
-    """Bucket numbers that rise with sign and power of two."""
-    size = np.where(np.isinf(v), 3000, np.frexp(v)[1] + 1100)
-    return np.sign(v).astype(np.int64) * size
+class Buckets:
+    """What one task has counted: ``width`` buckets for each of ``keys`` histograms, however many values are added."""
+
+    def __init__(self, keys: int, width: int):
+        self.width = width
+        self.n = np.zeros(keys * width, np.int64)
+        self.low, self.high, self.total = (np.zeros(keys * width) for _ in range(3))
 
+    def add(self, of: int, v: np.ndarray, bucket: np.ndarray) -> None:
+        """Add the sorted values ``v`` to histogram ``of``; ``bucket`` rises with them from 0."""
+        start = np.flatnonzero(np.diff(bucket, prepend=-1))
+        n = np.diff(start, append=len(v))
+        low, high, at = v[start], v[start + n - 1], of * self.width + bucket[start]
+        new = self.n[at] == 0
+        self.low[at] = np.where(new, low, np.minimum(self.low[at], low))
+        self.high[at] = np.where(new, high, np.maximum(self.high[at], high))
+        self.n[at] += n
+        self.total[at] += np.add.reduceat(v, start)
 
-def _runs(of: int, v: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-    """One row for each bucket of the sorted values ``v``: of, bucket, n, low, high, total."""
-    start = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1))
-    n = np.diff(start, append=len(v))
-    return np.column_stack([np.full(len(start), of), bucket[start], n, v[start], v[start + n - 1], np.add.reduceat(v, start)])
+    def filled(self) -> pd.DataFrame:
+        """One row for each bucket with values."""
+        at = np.flatnonzero(self.n)
+        columns = {"_of": at // self.width, "_bucket": at % self.width}
+        return pd.DataFrame(columns | {name: getattr(self, name)[at] for name in ("n", "low", "high", "total")})
+
+
+def _by_power_of_two(v: np.ndarray) -> np.ndarray:
+    """Bucket numbers from 0 that rise with sign and power of two."""
+    size = np.where(np.isinf(v), FARTHEST, np.frexp(v)[1] + 1100)
+    return np.sign(v).astype(np.int64) * size + FARTHEST
 
 
 def count_scores(
@@ -49,31 +67,21 @@ def count_scores(
     for i, (k, low, high) in enumerate(spans or ()):
         wanted.setdefault(k, []).append((i, low, high))
 
-    def add_up(found: list[np.ndarray]) -> pd.DataFrame:
-        table = pd.DataFrame(np.concatenate(found) if found else np.empty((0, 6)), columns=["_of", "_bucket", *HOW])
-        return table.groupby(["_of", "_bucket"], as_index=False).agg(HOW)
-
     def per_task(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, held = [], 0
+        found = Buckets(len(changes), 2 * FARTHEST + 1) if spans is None else Buckets(len(spans), PARTS)
         for block in blocks:
             for k, inside in wanted.items():
                 column, value = changes[k]
                 scores = np.asarray(predict(block.assign(**{column: value})), dtype=np.float64)
                 scores = np.sort(scores[~np.isnan(scores)])
                 if spans is None and len(scores):
-                    found.append(_runs(k, scores, _by_power_of_two(scores)))
+                    found.add(k, scores, _by_power_of_two(scores))
                 for i, low, high in inside:
                     v = scores[np.searchsorted(scores, low) : np.searchsorted(scores, high, side="right")]
                     if len(v):
-                        found.append(_runs(i, v, np.floor((v - low) / (high - low) * (PARTS - 1))))
-            held += sum(map(len, found[-len(wanted) :]))
-            if held > HELD:
-                found = [add_up(found).to_numpy()]
-                held = 0
-        yield add_up(found)
-
-    parts = rows.mapInPandas(per_task, "_of double, _bucket double, n double, low double, high double, total double")
-    counts = parts.groupBy(F.col("_of").cast("bigint").alias("_of"), F.col("_bucket").cast("bigint").alias("_bucket")).agg(
-        F.sum("n").cast("bigint").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("total").alias("total")
-    )
+                        found.add(i, v, np.floor((v - low) / (high - low) * (PARTS - 1)).astype(np.int64))
+        yield found.filled()
+
+    parts = rows.mapInPandas(per_task, "_of bigint, _bucket bigint, n bigint, low double, high double, total double")
+    counts = parts.groupBy("_of", "_bucket").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("total").alias("total"))
     return counts.toArrow().to_pylist()

@@ -3,6 +3,7 @@ Many ranges and small collect limits force the paths that large tables take."""
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from rarefit.operators import dependence, expand, neighbours, selection
+from rarefit.operators import dependence, expand, histograms, neighbours, selection
 from rarefit.operators.ranking import rank_rows
 from rarefit.operators.sampling import sample_with_replacement, smallest_by_hash
 
@@ -225,3 +226,19 @@ def test_partial_dependence_of_any_score(spark):
             assert np.isnan([r.mean_prob, r.lower, r.upper]).all()
     none = spark.createDataFrame([], "a double, b double")
     assert dependence.score_partial_dependence(none, predict, ["a", "b"]).isEmpty()
+
+
+def test_score_counts_take_the_same_memory_however_many_rows():
+    rng = np.random.default_rng(6)
+    found, blocks = histograms.Buckets(2, selection.PARTS), [np.sort(rng.random(1000)) for _ in range(300)]
+    tracemalloc.start()
+    for v in blocks:
+        found.add(1, v, np.floor(v * (selection.PARTS - 1)).astype(np.int64))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 100_000  # lists of the blocks' buckets would take megabytes
+    values, got = pd.Series(np.concatenate(blocks)), found.filled()
+    expected = values.groupby(np.floor(values * (selection.PARTS - 1))).agg(["count", "min", "max", "sum"])
+    assert (got["_of"] == 1).all() and got["_bucket"].tolist() == expected.index.tolist()
+    assert got[["n", "low", "high"]].to_numpy().tolist() == expected[["count", "min", "max"]].to_numpy().tolist()
+    assert got["total"].to_numpy() == pytest.approx(expected["sum"].to_numpy())
