@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit import INTERCEPT
-from rarefit.functions.columns import as_col, guarded_logit, sigmoid
+from rarefit.functions.columns import as_col, guarded_logit, model_rows, sigmoid
 
 MAX_ITERATIONS = 50
 #: Squared length of the last step, in standard errors.
@@ -96,6 +96,17 @@ class LogisticFit:
         return spark.createDataFrame(rows, "term string, estimate double, std_error double, z_value double, p_value double")
 
 
+def score_models(rows: DataFrame, fits: Mapping[str, LogisticFit], keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``type`` (the model's name) and ``prob`` for each row and model.
+
+    The models share their features.  Their coefficients are columns, so one short expression scores
+    them all; one expression for each model adds up to more code than the JVM compiles."""
+    features = next(iter(fits.values())).features
+    models = model_rows({name: [v for _, v in fit.terms()] for name, fit in fits.items()}, "_type", "_b")
+    logit = guarded_logit("_b0", [(f, f"_b{i}") for i, f in enumerate(features, 1)])
+    return rows.select(*keep, *[f for f in features if f not in keep], models).select(*keep, F.col("_type").alias("type"), sigmoid(logit).alias("prob"))
+
+
 @dataclass
 class _Sums:
     """What one pass gathers for one model.  Partial results of any rows can be merged."""

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rarefit import FEATURES
 from rarefit.operators.curves import curve_summary, ranked_curve, with_rates
-from rarefit.operators.logistic import FitDidNotConverge, LogisticFit, fit_logistic, fit_models
+from rarefit.operators.logistic import FitDidNotConverge, LogisticFit, fit_logistic, fit_models, score_models
 from rarefit.operators.neighbours import minority_knn
 from rarefit.operators.profile import class_balance, missing_counts
 from rarefit.operators.sampling import among_smallest, class_totals, sample_with_replacement, smallest_by_hash
@@ -198,11 +198,8 @@ def _all_fits(complete: DataFrame, totals: tuple[int, int]) -> dict[str, Logisti
 
 
 def stacked_curves(complete: DataFrame, fits: dict[str, LogisticFit]) -> DataFrame:
-    """Every strategy's ranked curve with rates, one row per (type, txn_id).
-    Scores of all models come from one projection and an ``inline``."""
-    structs = [F.struct(F.lit(s).alias("type"), fit.prob().alias("prob")) for s, fit in fits.items()]
-    scored = complete.select("txn_id", "label", F.inline(F.array(*structs)))
-    return with_rates(ranked_curve(scored, "prob", "type"))
+    """Every strategy's ranked curve with rates, one row per (type, txn_id)."""
+    return with_rates(ranked_curve(score_models(complete, fits, ["txn_id", "label"]), "prob", "type"))
 
 
 CURVE_COLUMNS = ["type", "txn_id", "prob", "label", "rank", "tp", "recall", "precision", "fpr", "ap_term", "auc_term"]

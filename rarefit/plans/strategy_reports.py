@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.columns import draw_hash, sigmoid
 from rarefit.operators.curves import curve_summary, ranked_curve
-from rarefit.operators.logistic import LogisticFit
+from rarefit.operators.logistic import LogisticFit, score_models
 from rarefit.operators.sampling import class_totals
 from rarefit.plans.common import output_dir, write_modelling_rows, write_table
 from rarefit.plans.strategies import STRATEGIES, strategy_fits
@@ -39,8 +39,7 @@ def _write_left_out(spark: SparkSession, left_out: dict[str, str], path: str) ->
 
 
 def _ranked(rows: DataFrame, fits: dict[str, LogisticFit]) -> DataFrame:
-    structs = [F.struct(F.lit(s).alias("type"), fit.prob().alias("prob")) for s, fit in fits.items()]
-    return ranked_curve(rows.select("txn_id", "label", F.inline(F.array(*structs))), "prob", "type")
+    return ranked_curve(score_models(rows, fits, ["txn_id", "label"]), "prob", "type")
 
 
 def _with_metrics(types: DataFrame, rows: DataFrame, fits: dict[str, LogisticFit]) -> DataFrame:

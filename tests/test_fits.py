@@ -138,3 +138,15 @@ def test_training_set_sizes(spark, complete):
     assert counts["oversample"] == {0: n, 1: n}
     assert counts["undersample"] == {0: p, 1: p}
     assert counts["smote"] == {0: n, 1: p + p * ((n - p) // p)}
+
+
+def test_scoring_all_models_equals_each_on_its_own(spark):
+    """Bit for bit, with rows that miss a feature, and by an expression that is as long for many models as for one."""
+    fit = lambda a, b, c: logistic.LogisticFit(["x", "y"], a, [b, c], None, 1, 0.0, 0.0)
+    fits = {"one": fit(0.1, 0.7, -1.3), "it's \\ two": fit(-3.0, 1e-9, 0.3), "three": fit(800.0, 0.0, 5.0)}
+    rows = spark.createDataFrame([(1, 0.3, 7.1), (2, -1e3, 2.2), (3, None, 1.0), (4, 0.5, float("nan"))], "id long, x double, y double")
+    got = {(r.id, r.type): r.prob for r in logistic.score_models(rows, fits, ["id"]).collect()}
+    expected = {(r.id, name): r.prob for name, f in fits.items() for r in rows.select("id", f.prob().alias("prob")).collect()}
+    assert got == expected and len(got) == 12
+    exponentials = lambda some: logistic.score_models(rows, some, ["id"])._jdf.queryExecution().optimizedPlan().toString().lower().count("exp(")
+    assert exponentials(fits) == exponentials({"one": fits["one"]}) == 1
