@@ -47,19 +47,31 @@ def text_key(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(0)).otherwise(F.xxhash64(text))
 
 
-#: Rejected rows that may be broadcast: 16 bytes each.
-BROADCAST_ROWS = 2_000_000
+#: Listed rows that may be broadcast: each takes over 100 bytes of the driver's memory.
+BROADCAST_ROWS = 100_000
+
+
+def _listed(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with a list of (doc_id, text key); a null id equals a null id.
+
+    A short list is broadcast; a longer one is joined by a shuffle, whatever size
+    Spark estimates from its file, so the driver holds no more of it as tables grow.
+    """
+    r = rows.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct()
+    r = keep_written(r, "listed-rows")
+    r = r.hint("broadcast" if r.count() <= BROADCAST_ROWS else "merge")
+    return docs.join(r, docs["doc_id"].eqNullSafe(r["__id"]) & (text_key(docs["text"]) == r["__key"]), how)
 
 
 def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose (doc_id, text key) is in ``rejected``.
 
     ``rejected`` has the columns ``doc_id`` and ``text_key``.  A null id equals
-    a null id.  The columns of ``docs`` stay as they are.  A short list is
-    broadcast; a longer one is left to a shuffled join.
+    a null id.  The columns of ``docs`` stay as they are.
     """
-    r = rejected.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct()
-    r = keep_written(r, "rejected-rows")
-    if r.count() <= BROADCAST_ROWS:
-        r = F.broadcast(r)
-    return docs.join(r, docs["doc_id"].eqNullSafe(r["__id"]) & (text_key(docs["text"]) == r["__key"]), "left_anti")
+    return _listed(docs, rejected, "left_anti")
+
+
+def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``drop_rows`` would drop."""
+    return _listed(docs, wanted, "left_semi")

@@ -155,12 +155,13 @@ def training_copies(docs: DataFrame, schedules: tuple[tuple[tuple[float, float],
     The columns are those of ``docs``."""
     mixed = mix_documents(docs, schedules=schedules, **mix)
     # Repeated rows share their number of copies evenly, so joining on the distinct keys is enough.
+    # The plan has a row for nearly every document, too many to broadcast.
     plan = mixed.groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("source").alias("__source")).agg(
         F.max("copies").alias("__copies"), F.min("demand").alias("__demand"), F.max(F.col("source_size") / F.col("target")).alias("__pass"),
         F.max("schedule").alias("__schedule"),
     )
     same = docs["doc_id"].eqNullSafe(plan["__id"]) & (text_key(docs["text"]) == plan["__key"]) & docs["source"].eqNullSafe(plan["__source"])
-    rows = docs.join(plan, same).where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
+    rows = docs.join(plan.hint("merge"), same).where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
     segments = F.element_at(F.array(*(_segments(s) for s in schedules)), F.col("__schedule") + 1)
     time = training_time(F.col("__demand") + F.col("__copy") * F.col("__pass"), segments)
     return rows.withColumn("__time", time).orderBy("__time", "doc_id").select(*(docs[c] for c in docs.columns))

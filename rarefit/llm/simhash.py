@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefit.llm.common import drop_rows, keep_written, text_key
+from rarefit.llm.common import drop_rows, keep_written, pick_rows, text_key
 from rarefit.operators.components import connected_components
 
 SEED = 42
@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
         F.col("fp").alias("f"), F.coalesce("component", "id").alias("component_id")
     )
-    return prints.join(named, prints["fp"] == named["f"]).select("doc_id", "text_key", "fp", "component_id")
+    return prints.join(named.hint("merge"), prints["fp"] == named["f"]).select("doc_id", "text_key", "fp", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -113,15 +113,15 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> D
     smallest doc_id.  Of rows that share this id, the one with the smallest text
     key stays, once.  A group without any id keeps one row in the same way."""
     found = keep_written(near_duplicates(docs, shingle_words, max_bits), "near-duplicates")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    group = F.coalesce("component_id", "fp")
-    kept = found.groupBy(F.col("component_id").isNull(), group).agg(F.min(order).alias("k"))
-    kept = kept.select(F.col("k.doc_id").alias("__id"), F.col("k.text_key").alias("__key"))
-    same = found["doc_id"].eqNullSafe(kept["__id"]) & (found["text_key"] == kept["__key"])
-    rows = drop_rows(docs, found.join(kept, same, "left_anti"))
-    repeated = found.groupBy("doc_id", "text_key").count().where("count > 1").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    rows = found.groupBy("component_id", "fp", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "n")
+    kept = rows.groupBy(F.col("component_id").isNull(), F.coalesce("component_id", "fp")).agg(F.min(order).alias("k"))
+    kept = keep_written(kept.select("k.doc_id", "k.text_key", "k.n"), "kept-rows")
+    single = kept.where("n = 1").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    same = found["doc_id"].eqNullSafe(single["__id"]) & (found["text_key"] == single["__key"])
+    singles = drop_rows(docs, found.join(single.hint("merge"), same, "left_anti"))
+    repeated = kept.where("n > 1")
     if repeated.isEmpty():
-        return rows
-    twice = rows["doc_id"].eqNullSafe(repeated["__id"]) & (text_key(rows["text"]) == repeated["__key"])
-    once = rows.join(repeated, twice, "left_semi").withColumn("__key", text_key(F.col("text"))).dropDuplicates(["doc_id", "__key"])
-    return rows.join(repeated, twice, "left_anti").union(once.drop("__key"))
+        return singles
+    once = pick_rows(docs, repeated).withColumn("__key", text_key(F.col("text"))).dropDuplicates(["doc_id", "__key"])
+    return singles.union(once.drop("__key"))

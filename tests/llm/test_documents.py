@@ -89,6 +89,12 @@ def test_copies_follow_the_schedules(spark):
     assert early + 0.05 < steady < late - 0.05
 
 
+def test_plan_of_copies_is_not_broadcast(docs, capsys):
+    curriculum.training_copies(docs).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]
+
+
 def test_training_time_inverts_the_schedule(spark):
     segments = curriculum._segments(((0.0, 2.0), (0.5, 1.0), (1.0, 0.0)))
     rows = spark.range(0, 101).select((F.col("id") / 100).alias("q")).select("q", curriculum.training_time(F.col("q"), segments).alias("t")).collect()
@@ -134,6 +140,21 @@ def test_fingerprint_variants_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_kept_rows_are_not_broadcast(docs, monkeypatch, capsys):
+    monkeypatch.setattr(simhash, "drop_rows", lambda rows, rejected: rejected.explain() or rows)
+    simhash.one_of_each(docs)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_one_of_each_keeps_repeated_rows_once(spark):
+    """Made-up rows: ids and texts that repeat together or apart, with and without ids."""
+    texts = [f"{w} stone by the quiet river" for w in ("one", "two", "three", "four")]
+    rows = [(1, texts[0])] * 3 + [(2, texts[0]), (3, texts[1]), (3, texts[1]), (4, texts[2])] + [(None, texts[3])] * 2 + [(None, texts[2])]
+    got = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), max_bits=0).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, texts[0]), (3, texts[1]), (4, texts[2]), (None, texts[3])], key=str)
+
+
 def test_language_of_held_out_texts(docs):
     learn = F.col("doc_id") % 4 != 0
     rows = language.predict_language(docs, language.fit_dictionaries(docs, learn)).join(docs.select("doc_id", "lang", "text").distinct(), "doc_id").collect()
@@ -305,3 +326,11 @@ def test_drop_rows_keeps_null_ids_and_columns(docs):
     left = drop_rows(docs, rejected)
     assert left.columns == docs.columns and left.count() == docs.count() - 1
     assert zlib.crc32(b"1") % 5 == docs.select((F.crc32(F.lit("1").cast("binary")) % 5).alias("c")).first().c
+
+
+def test_long_lists_of_rejected_rows_are_not_broadcast(spark, capsys):
+    docs = spark.range(150_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    left = drop_rows(docs, docs.where("doc_id > 9").select("doc_id", text_key(F.col("text")).alias("text_key")))
+    left.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(r.doc_id for r in left.collect()) == list(range(10))
